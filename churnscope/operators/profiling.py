@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.functions.columns import is_binary_label, iso_date, ratio
+from churnscope.session import ship_package
 from churnscope.sources.snapshots import CatalogSpec
 from churnscope.sources.tables import ROLES, Roles
 
@@ -102,6 +103,7 @@ def category_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Rows are first reduced to distinct raw spellings with counts (a hash aggregate);
     the Python case folding then runs on that small vocabulary only.
     """
+    ship_package(df.sparkSession)
     spellings = (
         stacked(df, columns).filter(F.col("value").isNotNull())
         .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))

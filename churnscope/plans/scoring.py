@@ -143,15 +143,18 @@ def threshold_selection(spark: SparkSession, base_dir: str, grid=T.STANDARD_GRID
     inp = Inputs(spark, base_dir)
     runs = _selection_runs(inp)
     rows = inp.scored([]).join(runs.select("run_id"), "run_id", "left_semi")
-    best = T.select_threshold(T.threshold_sweep(rows, RUN, grid), RUN).join(runs, "run_id")
-    pref = F.when(F.col("model_name") == LOGISTIC, 0).otherwise(1)
-    # two candidate rows at most: a window over them is a window over a tiny table
-    ordered = Window.orderBy(F.desc("f1"), pref, "run_id")
-    ranked = best.withColumn("_r", F.row_number().over(ordered))
-    runner = ranked.filter(F.col("_r") == 2).select(F.col("f1").alias("runner_up_f1"))
-    chosen = ranked.filter(F.col("_r") == 1)
-    return chosen.join(runner, how="left").select(
-        "run_id", "model_name", "threshold", "f1", "precision", "recall", "runner_up_f1"
+    best = T.select_threshold(T.threshold_sweep(rows, RUN, grid), RUN).join(runs, "run_id").collect()
+    if not best:
+        raise ValueError("no validation logistic or boosting run has scored rows")
+    # at most one row per candidate reaches the driver; boosting must strictly beat logistic
+    ordered = sorted(best, key=lambda r: (-r["f1"], r["model_name"] != LOGISTIC, r["run_id"]))
+    pick = ordered[0]
+    runner = ordered[1]["f1"] if len(ordered) > 1 else None
+    return spark.createDataFrame(
+        [(pick["run_id"], pick["model_name"], pick["threshold"], pick["f1"], pick["precision"], pick["recall"],
+          runner)],
+        "run_id bigint, model_name string, threshold double, f1 double, precision double, recall double, "
+        "runner_up_f1 double",
     )
 
 

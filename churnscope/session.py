@@ -7,6 +7,11 @@ the cluster's session; the jobs only read ``spark.checkpoint.dir`` from it.
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
+import zipfile
+
 from pyspark.sql import SparkSession
 
 
@@ -41,12 +46,49 @@ def local_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and job state (``spark.checkpoint.dir``).
+    """The cluster-wide folder for checkpoints, saved models and job state.
 
-    Raises when the session names none: job state must live where every executor
-    and a restarted driver can reach it, never on one machine's local disk.
+    This is ``spark.checkpoint.dir``.  On a cluster it must be set: job state has
+    to live where every executor and a restarted driver can reach it.  Only a
+    local-mode session, where driver and executors share one machine, gets a
+    fresh temporary folder when none is set.
     """
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        d = tempfile.mkdtemp(prefix="churnscope-")
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir() or d
     return d.rstrip("/")
+
+
+def new_job_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the shared folder for one run of a job."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs that run Python on the executors (Pandas UDFs, ``mapInPandas``) need the
+    package there.  When it is not installed on the workers, a zip of it is built
+    on the driver and distributed with ``addPyFile``.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(root)
+    target = os.path.join(tempfile.mkdtemp(prefix="churnscope-code-"), "churnscope.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
