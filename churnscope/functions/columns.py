@@ -68,9 +68,12 @@ def join_on_keys(left, right, keys: list[str], how: str = "inner"):
     """
     if not keys:
         raise ValueError("join_on_keys needs at least one key")
+    renamed = right.select(
+        *[F.col(k).alias(f"_rkey{i}") for i, k in enumerate(keys)],
+        *[F.col(c) for c in right.columns if c not in keys],
+    )
     cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[k])
+    for i, k in enumerate(keys):
+        term = F.col(k).eqNullSafe(F.col(f"_rkey{i}"))
         cond = term if cond is None else cond & term
-    right_cols = [right[c] for c in right.columns if c not in keys]
-    return left.join(right, cond, how).select(*[left[c] for c in left.columns], *right_cols)
+    return left.join(renamed, cond, how).drop(*[f"_rkey{i}" for i in range(len(keys))])

@@ -160,13 +160,17 @@ def running_totals(
         *[F.coalesce(F.sum(f"_s_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
         *[F.sum(f"_s_{v}").over(whole).alias(f"_tot_{v}") for v in value_cols],
     )
+    # rename the keys on the small side so the join never depends on lineage-based column resolution
+    renamed = offsets.select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(part)],
+        *[F.col(c) for c in ["_off_n", "_group_n"] + [f"_off_{v}" for v in value_cols]
+          + [f"_tot_{v}" for v in value_cols]],
+    )
     cond = None
-    for k in part:
-        term = bucketed[k].eqNullSafe(offsets[k])
+    for i, k in enumerate(part):
+        term = F.col(k).eqNullSafe(F.col(f"_key{i}"))
         cond = term if cond is None else cond & term
-    joined = bucketed.join(offsets, cond, "inner").select(
-        bucketed["*"], *[offsets[c] for c in offsets.columns if c.startswith("_") and c != BUCKET]
-    )
+    joined = bucketed.join(renamed, cond, "inner").drop(*[f"_key{i}" for i in range(len(part))])
 
     order_exprs = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in order]
     w = Window.partitionBy(*[F.col(c) for c in part]).orderBy(*order_exprs)

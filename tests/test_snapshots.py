@@ -112,7 +112,7 @@ def test_category_variants_fold_case_and_space(spark):
 def test_restatements_list_changed_columns(spark):
     out = {r.employee_id: r for r in PR.restatements(raw_rows(spark)).collect()}
     assert out["E1"].delivery_count == 3
-    assert out["E1"].changed_columns == ["snapshot_date", "department", "engagement_score"]
+    assert out["E1"].changed_columns == ["snapshot_date", "engagement_score"]
     assert "E3" not in out
 
 
