@@ -16,7 +16,9 @@ sums are built here in three steps instead:
 
 Because the order keys are part of the cut points, a group whose rows all share
 one score (a constant scorer) still spreads over many buckets.  Inputs smaller
-than ``rows_per_bucket`` use a single bucket per group and skip the sample.
+than ``rows_per_bucket`` use a single bucket per group and skip the sample;
+larger inputs are first written to the shared folder, so the upstream plan runs
+once and a lost executor re-reads files instead of recomputing it.
 """
 
 from __future__ import annotations
@@ -95,6 +97,15 @@ def _bucket_expression(keys: list[tuple[Column, bool]], cuts: list[list]) -> Col
     return search(0, len(cuts))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared folder and read it back (cuts lineage)."""
+    from churnscope.session import new_job_dir
+
+    path = new_job_dir(df.sparkSession, "ranked-input")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def bucketize(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -108,6 +119,9 @@ def bucketize(
     n_buckets = max(1, math.ceil(total / max(1, rows_per_bucket)))
     if n_buckets == 1:
         return df.withColumn(BUCKET, F.lit(0))
+    # large input: write it once to the shared folder so the sample, the bucket totals
+    # and the final pass read files instead of recomputing the upstream plan
+    df = materialize(df)
     fraction = min(1.0, n_buckets * SAMPLE_PER_BUCKET / total)
     names = [k for k, _ in keys]
     sample = df.select(*names).sample(False, fraction, seed).collect()

@@ -330,11 +330,14 @@ def score_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_score_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Percentiles 1-99 per run from a quantile sketch whose rank error is at most 0.0001 N."""
     return A.approx_percentiles(Inputs(spark, base_dir).scored([]), RUN)
 
 
 def approx_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.approx_roc_auc(Inputs(spark, base_dir).scored([]), RUN)
+    """ROC-AUC per run from a bounded score histogram (error bound in the operator's ``max_error``)."""
+    r = A.approx_roc_auc(Inputs(spark, base_dir).scored([]), RUN)
+    return r.select("run_id", "positive_count", "negative_count", "roc_auc")
 
 
 def overall_prevalence(scored: DataFrame) -> DataFrame:

@@ -41,3 +41,29 @@ PAIRS = {
 def test_report_matches_reference_sql(spark, name, folder):
     base = os.path.join(data_dir(), folder)
     assert_same(getattr(Q, name)(spark, base), base, PAIRS[name])
+
+
+def test_approximate_reports_stay_within_their_bounds(spark):
+    base = os.path.join(data_dir(), "sf0.01")
+    exact = {r.run_id: r.roc_auc for r in Q.roc_auc(spark, base).collect()}
+    for r in Q.approx_roc_auc(spark, base).collect():
+        if exact[r.run_id] is None:
+            assert r.roc_auc is None
+        else:
+            assert abs(r.roc_auc - exact[r.run_id]) <= 0.005 * exact[r.run_id]
+    scores: dict[int, list[float]] = {}
+    for r in Q.equal_count_bins(spark, base).select("run_id", "score").collect():
+        scores.setdefault(r.run_id, []).append(r.score)
+    import math
+
+    last: dict[int, float] = {}
+    for r in Q.approx_score_percentiles(spark, base).orderBy("run_id", "percentile").collect():
+        xs = scores[r.run_id]
+        n = len(xs)
+        target = math.ceil(r.percentile / 100 * n)
+        below = sum(x < r.score_value for x in xs)
+        at_or_below = sum(x <= r.score_value for x in xs)
+        assert r.score_value in set(xs)
+        assert below <= target + 0.001 * n and at_or_below >= target - 0.001 * n
+        assert r.score_value >= last.get(r.run_id, -1.0)
+        last[r.run_id] = r.score_value
