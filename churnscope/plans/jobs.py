@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.operators import calibration as C
-from churnscope.operators import metrics as M
 from churnscope.operators import models as MD
 from churnscope.operators import ranking as R
 from churnscope.operators import slices as SL

@@ -245,6 +245,7 @@ def model_comparison(spark: SparkSession, base_dir: str, threshold: float = 0.5)
 
 
 def model_score_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact score percentiles of each freshly fitted model on the same validation rows."""
     m = Modeling(spark, base_dir)
     return M.score_percentiles(_validation_scores(m, [MD.BASELINE, MD.LOGISTIC, MD.FOREST, MD.BOOSTING]),
                                ["model_name"])

@@ -8,7 +8,7 @@ single job evaluates all runs in one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import (
@@ -190,6 +190,12 @@ def calibration_analysis(spark: SparkSession, base_dir: str, bins: int = 10) ->
     )
 
 
+def calibration_summary(spark: SparkSession, base_dir: str, bins: int = 10) -> DataFrame:
+    """Calibration summary of every scoring run: size-weighted calibration error, Brier score and means."""
+    rows = Inputs(spark, base_dir).scored([])
+    return C.calibration_summary(rows, C.calibration_table(rows, RUN, bins), RUN)
+
+
 def equal_count_bins(spark: SparkSession, base_dir: str, bins: int = 10) -> DataFrame:
     banded = R.equal_count_bins(Inputs(spark, base_dir).scored([]), RUN, bins)
     return banded.select("run_id", "employee_id", "score", "label", "position", "risk_band")
