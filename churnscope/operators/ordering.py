@@ -106,6 +106,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _single_bucket(df: DataFrame) -> bool:
+    return df.schema[BUCKET].metadata.get("single", False)
+
+
 def bucketize(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -118,7 +122,7 @@ def bucketize(
     total = df.count()
     n_buckets = max(1, math.ceil(total / max(1, rows_per_bucket)))
     if n_buckets == 1:
-        return df.withColumn(BUCKET, F.lit(0))
+        return df.withColumn(BUCKET, F.lit(0).alias(BUCKET, metadata={"single": True}))
     # large input: write it once to the shared folder so the sample, the bucket totals
     # and the final pass read files instead of recomputing the upstream plan
     df = materialize(df)
@@ -159,6 +163,22 @@ def running_totals(
     """
     group_cols = list(group_cols)
     bucketed = bucketize(df, group_cols, order, rows_per_bucket)
+    order_exprs = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in order]
+    if _single_bucket(bucketed):
+        # the whole input fits one bucket per group: a window per group needs no offsets
+        w = Window.partitionBy(*[F.col(c) for c in group_cols]).orderBy(*order_exprs)
+        whole = Window.partitionBy(*[F.col(c) for c in group_cols])
+        out = bucketed.drop(BUCKET)
+        if position is not None:
+            out = out.withColumn(position, F.row_number().over(w) - 1)
+        for v in value_cols:
+            out = out.withColumn(f"cum_{v}", F.sum(v).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        if group_size is not None:
+            out = out.withColumn(group_size, F.count(F.lit(1)).over(whole))
+        if totals:
+            for v in value_cols:
+                out = out.withColumn(f"total_{v}", F.sum(v).over(whole))
+        return out
     part = group_cols + [BUCKET]
 
     aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(v).alias(f"_s_{v}") for v in value_cols]
@@ -186,7 +206,6 @@ def running_totals(
         cond = term if cond is None else cond & term
     joined = bucketed.join(renamed, cond, "inner").drop(*[f"_key{i}" for i in range(len(part))])
 
-    order_exprs = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in order]
     w = Window.partitionBy(*[F.col(c) for c in part]).orderBy(*order_exprs)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = joined

@@ -69,8 +69,23 @@ class Modeling:
         return sorted(numeric + categorical, key=order.get)
 
     def labelled(self) -> DataFrame:
-        cur = self.inp.current_with_split
-        return cur.filter(is_binary_label(ROLES.target)).withColumn("label", F.col(ROLES.target))
+        """Current snapshots with a 0/1 target and their split.
+
+        Written once per session to the shared folder: feature statistics and model
+        fits read it many times, and reading files beats recomputing the current
+        table (an aggregation over every delivery) for each pass.
+        """
+
+        def build():
+            cur = self.inp.current_with_split
+            rows = cur.filter(is_binary_label(ROLES.target)).withColumn("label", F.col(ROLES.target))
+            path = new_job_dir(self.spark, "labelled-snapshots")
+            rows.write.partitionBy("split").parquet(path)
+            return path
+
+        path = _cached(self.spark, self.base_dir, "labelled", build)
+        df = self.spark.read.parquet(path)
+        return df.select(*[c for c in df.columns if c != "split"], "split")
 
     def train(self) -> DataFrame:
         return self.labelled().filter(F.col("split") == TRAIN)

@@ -43,6 +43,20 @@ def latest_predictions(predictions: DataFrame) -> DataFrame:
     )
 
 
+def latest_order_key() -> F.Column:
+    """One sortable number for (``scored_at``, ``prediction_id``): later first, then higher id.
+
+    ``unix_micros * 10^20 + (prediction_id + 2^63)`` fits a DECIMAL(38, 0), so the
+    latest score per key is a ``max_by`` over fixed-width buffers (a hash aggregate
+    with a partial step) instead of a sort-based aggregate over structs.
+    """
+    from decimal import Decimal
+
+    micros = F.unix_micros("scored_at").cast("decimal(38,0)")
+    shifted = F.col("prediction_id").cast("decimal(38,0)") + F.lit(Decimal(2**63)).cast("decimal(38,0)")
+    return (micros * F.lit(Decimal(10**20)).cast("decimal(38,0)") + shifted).cast("decimal(38,0)")
+
+
 def scored_rows(
     predictions: DataFrame,
     current: DataFrame,
@@ -61,7 +75,9 @@ def scored_rows(
         F.col(roles.target).alias("label"),
         *[F.col(c) for c in context],
     )
-    latest = latest_predictions(predictions).select("run_id", "employee_id", "score")
+    latest = predictions.groupBy("run_id", "employee_id").agg(
+        F.max_by("score", latest_order_key()).alias("score")
+    )
     joined = latest.join(snaps, "employee_id", "inner")
     return joined.filter(is_binary_label("label") & is_valid_score("score")).select(
         *SCORED_COLUMNS, *context
