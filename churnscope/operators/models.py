@@ -1,7 +1,8 @@
 """Model training, persistence and scoring on MLlib.
 
-Feature vectors come from :func:`churnscope.operators.features.encode` (one SQL
-projection) and are turned into MLlib vectors with ``array_to_vector``.  Models:
+Feature vectors hold the slots of :func:`churnscope.operators.features.encode`:
+numeric slots as SQL expressions, indicator blocks from MLlib's one-hot encoder,
+assembled into (mostly sparse) MLlib vectors.  Models:
 
 * prevalence baseline: the training positive rate for every row;
 * logistic regression: minimises ``0.5 * |w|^2 + sum of log-loss`` (inverse
@@ -24,11 +25,12 @@ from pyspark.ml.classification import (
     GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel,
     RandomForestClassificationModel, RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.operators.features import FeatureSpec, encode
+from churnscope.operators.features import FeatureSpec, filled_categorical, filled_numeric
 
 FEATURES = "features_vector"
 
@@ -42,7 +44,43 @@ MODEL_CLASSES = {
 
 
 def with_vector(df: DataFrame, spec: FeatureSpec) -> DataFrame:
-    return df.withColumn(FEATURES, array_to_vector(encode(spec)))
+    """Add the model input vector; slots as in :func:`encode`, stored sparse where that is smaller.
+
+    Numeric slots are SQL expressions; each categorical feature becomes its
+    vocabulary index (the vocabulary size for unseen values) and MLlib's one-hot
+    encoder turns it into indicators, dropping only the unseen slot.  Indicator
+    blocks are sparse, so a row carries about one value per feature instead of
+    one per category.
+    """
+    numeric_cols = []
+    out = df
+    for i, c in enumerate(spec.numeric):
+        x = filled_numeric(c, spec.medians.get(c))
+        if spec.standardize:
+            x = (x - F.lit(spec.means.get(c) or 0.0)) / F.lit(spec.scales.get(c) or 1.0)
+        out = out.withColumn(f"_num{i}", x.cast("double"))
+        numeric_cols.append(f"_num{i}")
+    index_cols, onehot_cols = [], []
+    for i, c in enumerate(spec.categorical):
+        vocab = spec.vocab.get(c, [])
+        if not vocab:
+            continue
+        value = filled_categorical(c, spec.modes.get(c))
+        pos = F.coalesce(F.array_position(F.array(*[F.lit(v) for v in vocab]), value), F.lit(0)) - 1
+        idx = F.when(pos >= 0, pos).otherwise(F.lit(len(vocab))).cast("double")
+        # declared size K + 1: index K (unseen) is the slot the encoder drops
+        meta = {"ml_attr": {"type": "nominal", "num_vals": len(vocab) + 1}}
+        out = out.withColumn(f"_idx{i}", idx).withMetadata(f"_idx{i}", meta)
+        index_cols.append(f"_idx{i}")
+        onehot_cols.append(f"_hot{i}")
+    if index_cols:
+        # sizes come from the column metadata, so fitting reads no rows
+        encoder = OneHotEncoder(inputCols=index_cols, outputCols=onehot_cols, dropLast=True,
+                                handleInvalid="error").fit(out.limit(0))
+        out = encoder.transform(out)
+    assembler = VectorAssembler(inputCols=numeric_cols + onehot_cols, outputCol=FEATURES, handleInvalid="keep")
+    # drop the attribute metadata: trees then split indicators by threshold (0.5), like any numeric slot
+    return assembler.transform(out).drop(*numeric_cols, *index_cols, *onehot_cols).withMetadata(FEATURES, {})
 
 
 def fit_logistic(train: DataFrame, spec: FeatureSpec, label: str = "label", max_iter: int = 1000):
