@@ -2,7 +2,7 @@
 
 Feature vectors hold the slots of :func:`churnscope.operators.features.encode`:
 numeric slots as SQL expressions, indicator blocks from MLlib's one-hot encoder,
-assembled into (mostly sparse) MLlib vectors.  Models:
+assembled into sparse MLlib vectors for fitting and dense ones for scoring.  Models:
 
 * prevalence baseline: the training positive rate for every row;
 * logistic regression: minimises ``0.5 * |w|^2 + sum of log-loss`` (inverse
@@ -26,11 +26,11 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel, RandomForestClassifier,
 )
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.operators.features import FeatureSpec, filled_categorical, filled_numeric
+from churnscope.operators.features import FeatureSpec, encode, filled_categorical, filled_numeric
 
 FEATURES = "features_vector"
 
@@ -43,9 +43,21 @@ MODEL_CLASSES = {
 }
 
 
+def with_dense_vector(df: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Add the model input vector as a dense vector built by one generated-code projection.
+
+    Used for scoring: per row it is cheaper to build than the sparse form, which
+    goes through the one-hot encoder and assembler row by row.
+    """
+    return df.withColumn(FEATURES, array_to_vector(encode(spec)))
+
+
 def with_vector(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Add the model input vector; slots as in :func:`encode`, stored sparse where that is smaller.
 
+    Used for fitting, where MLlib caches the training vectors: sparse indicator
+    blocks keep that cache small.
+
     Numeric slots are SQL expressions; each categorical feature becomes its
     vocabulary index (the vocabulary size for unseen values) and MLlib's one-hot
     encoder turns it into indicators, dropping only the unseen slot.  Indicator
@@ -112,7 +124,7 @@ def fit_boosting(train: DataFrame, spec: FeatureSpec, label: str = "label", tree
 
 def score(model, df: DataFrame, spec: FeatureSpec, out: str = "score") -> DataFrame:
     """Append the positive-class probability as ``out``; other columns are kept."""
-    scored = model.transform(with_vector(df, spec))
+    scored = model.transform(with_dense_vector(df, spec))
     return scored.withColumn(out, vector_to_array("probability")[1]).drop(
         FEATURES, "rawPrediction", "probability", "prediction"
     )
@@ -120,7 +132,7 @@ def score(model, df: DataFrame, spec: FeatureSpec, out: str = "score") -> DataFr
 
 def log_odds(model, df: DataFrame, spec: FeatureSpec, out: str = "log_odds") -> DataFrame:
     """Model log-odds; MLlib's boosted margin is half the log-odds."""
-    scored = model.transform(with_vector(df, spec))
+    scored = model.transform(with_dense_vector(df, spec))
     raw = vector_to_array("rawPrediction")
     value = raw[1] - raw[0] if isinstance(model, LogisticRegressionModel) else 2.0 * raw[1]
     return scored.withColumn(out, value).drop(FEATURES, "rawPrediction", "probability", "prediction")
