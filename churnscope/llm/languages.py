@@ -89,14 +89,14 @@ def predict_languages(docs: DataFrame, filters: LanguageFilters, text_col: str =
     spark = workers_ready(docs.sparkSession)
     shared = spark.sparkContext.broadcast(filters)
     docs = docs.drop("lang_pred", "lang_score")
-    at = docs.columns.index(text_col)
+    at, names = docs.columns.index(text_col), [*docs.columns, "lang_pred", "lang_score"]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shared.value.predict(x.as_py()) for x in batch.column(at)]
             lang = pa.array([x for x, _ in found], pa.string())
             score = pa.array([x for _, x in found], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, lang, score], [*docs.columns, "lang_pred", "lang_score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, lang, score], names)
 
     added = [StructField("lang_pred", StringType()), StructField("lang_score", DoubleType())]
     return docs.mapInArrow(each, StructType([*docs.schema, *added]))

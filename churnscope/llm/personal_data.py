@@ -135,12 +135,12 @@ def written(spans: list[Span]) -> str:
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data masked in ``text_col``; null texts stay null."""
     workers_ready(docs.sparkSession)
-    at = docs.columns.index(text_col)
+    at, names = docs.columns.index(text_col), docs.columns
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pa.array([mask(x.as_py()) for x in batch.column(at)], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:at], texts, *batch.columns[at + 1 :]], docs.columns)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:at], texts, *batch.columns[at + 1 :]], names)
 
     return docs.mapInArrow(each, docs.schema)
 

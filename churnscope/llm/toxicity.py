@@ -159,11 +159,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     spark = workers_ready(docs.sparkSession)
     shared = spark.sparkContext.broadcast(model)
     docs = docs.drop("toxicity")
-    at = docs.columns.index(text_col)
+    at, names = docs.columns.index(text_col), [*docs.columns, "toxicity"]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             score = pa.array([shared.value.score(x.as_py()) for x in batch.column(at)], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, score], [*docs.columns, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, score], names)
 
     return docs.mapInArrow(each, StructType([*docs.schema, StructField("toxicity", DoubleType())]))
