@@ -178,15 +178,32 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 columns[2].append(first[good])
                 columns[3] += [data[a:b] for a, b in zip(first[good].tolist(), (last[good] + LENGTH).tolist())]
             if columns[3]:
-                arrays = [pa.array(np.concatenate(c).astype(np.int64)) for c in columns[:3]]
-                yield pa.RecordBatch.from_arrays([*arrays, pa.array(columns[3], pa.binary())], ["key", "doc", "start", "text"])
+                key, doc, start = (np.concatenate(c).astype(np.int64) for c in columns[:3])
+                texts = np.array([*columns[3], None], object)[:-1]
+                end = start + [len(t) for t in columns[3]]
+                # A stretch that this batch has earlier is settled here: it goes on without its
+                # text, and by document, so that one passage in very many documents spreads out.
+                names: dict[tuple[int, bytes], int] = {}
+                same = np.array([names.setdefault(x, len(names)) for x in zip(key.tolist(), columns[3])])
+                order = np.lexsort((start, doc, same))
+                best = order[_grouped(same[order])][same]
+                later = (doc != doc[best]) | (start != start[best])
+                texts[later] = None
+                key[later] = mix(doc[later].view(np.uint64)).view(np.int64)
+                arrays = [pa.array(c) for c in (key, doc, start, end)]
+                yield pa.RecordBatch.from_arrays([*arrays, pa.array(texts, pa.binary())], ["key", "doc", "start", "end", "text"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
         def out(table: pa.Table) -> pa.RecordBatch:
-            key, doc, start = (table.column(i).to_numpy() for i in range(3))
-            found = np.concatenate(_repeats(doc, start, table.column(3).to_pylist(), key))
+            settled = table.filter(table.column(4).is_null())
+            found = [np.stack([settled.column(i).to_numpy() for i in (1, 2, 3)], 1)]
+            table = table.filter(table.column(4).is_valid())
+            if table.num_rows:
+                key, doc, start = (table.column(i).to_numpy() for i in range(3))
+                found += _repeats(doc, start, table.column(4).to_pylist(), key)
+            found = np.concatenate(found)
             return pa.RecordBatch.from_arrays([pa.array(c) for c in found.T.astype(np.int64).copy()], ["doc", "a", "b"])
 
         for batch in batches:
@@ -201,7 +218,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         if held:
             yield out(pa.Table.from_batches(held))
 
-    filed = docs.mapInArrow(stretches, "key long, doc long, start long, text binary")
+    filed = docs.mapInArrow(stretches, "key long, doc long, start long, end long, text binary")
     return filed.repartition("key").sortWithinPartitions("key").mapInArrow(sort, "doc long, a long, b long")
 
 
