@@ -108,7 +108,8 @@ def persist_final_model(spark: SparkSession, base_dir: str, out_dir: str | None
     kind = pick["model_name"]
     fitted = m.fitted(kind)
     folder = out_dir or new_job_dir(spark, "final-model")
-    saved = MD.save_model(spark, fitted.model, fitted.spec, kind, folder)
+    # The digest covers the model's own folder, so the record goes beside it.
+    saved = MD.save_model(spark, fitted.model, fitted.spec, kind, f"{folder}/saved_model")
     train = m.train().agg(
         F.min(ROLES.date).alias("start_date"), F.max(ROLES.date).alias("end_date"), F.count(F.lit(1)).alias("rows")
     ).first()

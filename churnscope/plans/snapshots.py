@@ -126,8 +126,11 @@ def assign_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return Inputs(spark, base_dir).current_with_split.select(ROLES.id, ROLES.date, "split")
 
 
-def split_summary(spark: SparkSession, base_dir: str, check: bool = False) -> DataFrame:
-    """Rows, labels, prevalence and date extent per split; ``check`` applies the split guard."""
+def split_summary(spark: SparkSession, base_dir: str, check: bool = True) -> DataFrame:
+    """Rows, labels, prevalence and date extent per split.
+
+    Fails if a split is empty or out of time order, unless ``check`` is false.
+    """
     summary = SP.split_summary(Inputs(spark, base_dir).current_with_split, ROLES.target)
     if check:
         SP.check_split_summary(summary)

@@ -8,6 +8,7 @@ the cluster's session; the jobs only read ``spark.checkpoint.dir`` from it.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -55,7 +56,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
         d = tempfile.mkdtemp(prefix="churnscope-")
         spark.sparkContext.setCheckpointDir(d)
