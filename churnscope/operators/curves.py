@@ -12,22 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.operators.metrics import cumulative_score_counts, score_counts
-from churnscope.operators.ordering import DEFAULT_ROWS_PER_BUCKET
 
 
-def _cum(scored, group_cols, rows_per_bucket):
-    return cumulative_score_counts(score_counts(scored, group_cols), group_cols, rows_per_bucket)
+def _cum(scored, group_cols, buckets):
+    return cumulative_score_counts(score_counts(scored, group_cols), group_cols, buckets)
 
 
 def roc_curve(
-    scored: DataFrame, group_cols: Sequence[str], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    scored: DataFrame, group_cols: Sequence[str], buckets: int | None = None
 ) -> DataFrame:
     """``(threshold, fpr, tpr)`` per distinct score plus the origin (threshold NULL).
 
     Groups with no positive or no negative row give no rows.
     """
     group_cols = list(group_cols)
-    cum = _cum(scored, group_cols, rows_per_bucket).filter(
+    cum = _cum(scored, group_cols, buckets).filter(
         (F.col("total_pos") > 0) & (F.col("total_neg") > 0)
     )
     points = cum.select(
@@ -46,11 +45,11 @@ def roc_curve(
 
 
 def pr_curve(
-    scored: DataFrame, group_cols: Sequence[str], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    scored: DataFrame, group_cols: Sequence[str], buckets: int | None = None
 ) -> DataFrame:
     """``(threshold, recall, precision)`` per distinct score plus the end point (0, 1)."""
     group_cols = list(group_cols)
-    cum = _cum(scored, group_cols, rows_per_bucket).filter(F.col("total_pos") > 0)
+    cum = _cum(scored, group_cols, buckets).filter(F.col("total_pos") > 0)
     tp, fp = F.col("cum_pos").cast("double"), F.col("cum_neg").cast("double")
     points = cum.select(
         *group_cols,

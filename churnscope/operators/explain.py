@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from churnscope.operators import metrics as M
 from churnscope.operators.features import FeatureSpec, encode
 from churnscope.operators.models import score
-from churnscope.operators.ordering import DEFAULT_ROWS_PER_BUCKET, running_totals
+from churnscope.operators.ordering import running_totals
 from churnscope.session import ship_package
 
 
@@ -238,22 +238,22 @@ def permutation_importance(
     seed: int = 42,
     id_col: str = "employee_id",
     label: str = "label",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Mean and population deviation of the drop in average precision per shuffled raw feature."""
     features = list(features)
     base_rows = rows.select(id_col, label, *features)
     baseline_scored = score(model, base_rows, spec).withColumn("_g", F.lit(0))
     # one aggregate value: the unshuffled average precision
-    base_ap = M.ranking_metrics(baseline_scored, ["_g"], rows_per_bucket).first()["pr_auc"]
+    base_ap = M.ranking_metrics(baseline_scored, ["_g"], buckets).first()["pr_auc"]
 
     reps = F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("repeat")
     with_reps = base_rows.select("*", reps)
     ranked_id = running_totals(with_reps, ["repeat"], [(id_col, True)], position="_k",
-                               rows_per_bucket=rows_per_bucket)
+                               buckets=buckets)
     hashed = with_reps.withColumn("_h", F.xxhash64(F.col(id_col), F.col("repeat") + F.lit(seed)))
     ranked_h = running_totals(hashed, ["repeat"], [("_h", True), (id_col, True)], position="_k",
-                              rows_per_bucket=rows_per_bucket)
+                              buckets=buckets)
     donors = ranked_h.select("repeat", "_k", *[F.col(f).alias(f"_d_{f}") for f in features])
     paired = ranked_id.join(donors, ["repeat", "_k"], "inner")
 
@@ -263,7 +263,7 @@ def permutation_importance(
         *[F.when(F.col("_feature") == f, F.col(f"_d_{f}")).otherwise(F.col(f)).alias(f) for f in features],
     )
     scored = score(model, stacked, spec)
-    ap = M.ranking_metrics(scored, ["_feature", "repeat"], rows_per_bucket).select("_feature", "repeat", "pr_auc")
+    ap = M.ranking_metrics(scored, ["_feature", "repeat"], buckets).select("_feature", "repeat", "pr_auc")
     # rounding removes summation-order noise, so an unused feature drops by exactly 0
     drops = ap.select(
         F.col("_feature").alias("feature"), F.round(F.lit(base_ap) - F.col("pr_auc"), 12).alias("drop")

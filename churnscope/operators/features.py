@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnscope.operators.ordering import DEFAULT_ROWS_PER_BUCKET, running_totals
+from churnscope.operators.ordering import running_totals
 from churnscope.operators.profiling import stacked
 
 CATEGORICAL, NUMERIC = "categorical", "numeric"
@@ -87,7 +87,7 @@ def _finite(c: str) -> Column:
 
 
 def exact_medians(
-    train: DataFrame, numeric: list[str], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    train: DataFrame, numeric: list[str], buckets: int | None = None
 ) -> DataFrame:
     """Exact median of every numeric column (NULL and NaN ignored), one row per feature.
 
@@ -100,7 +100,7 @@ def exact_medians(
     counts = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
     cum = running_totals(
         counts, ["feature"], [("value", True)], ["cnt"], position=None, totals=True,
-        rows_per_bucket=rows_per_bucket,
+        buckets=buckets,
     )
     n = F.col("total_cnt")
     before = F.col("cum_cnt") - F.col("cnt")
@@ -173,10 +173,10 @@ def vocabularies(train: DataFrame, categorical: list[str], modes_: dict[str, str
 
 def fit_features(
     train: DataFrame, numeric: list[str], categorical: list[str],
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    buckets: int | None = None,
 ) -> FeatureSpec:
     """Fit fill values, scaling and vocabularies on training rows; collect the small results."""
-    med = {r.feature: r.median for r in exact_medians(train, numeric, rows_per_bucket).collect()}
+    med = {r.feature: r.median for r in exact_medians(train, numeric, buckets).collect()}
     mod = {r.feature: r.mode_value for r in modes(train, categorical).collect()}
     sc = scaling(train, numeric, med).collect()
     vocab: dict[str, list[str]] = {c: [] for c in categorical}

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import ratio, ratio_or_zero
-from churnscope.operators.ordering import DEFAULT_ROWS_PER_BUCKET, running_totals
+from churnscope.operators.ordering import running_totals
 
 EVALUATE_COLUMNS = [
     "row_count", "target_prevalence", "threshold", "predicted_positive_count",
@@ -52,12 +52,12 @@ def score_counts(
 
 
 def cumulative_score_counts(
-    counts: DataFrame, group_cols: Sequence[str], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    counts: DataFrame, group_cols: Sequence[str], buckets: int | None = None
 ) -> DataFrame:
     """Add ``cum_pos`` / ``cum_neg``: rows at or above each distinct score (TP and FP)."""
     return running_totals(
         counts, group_cols, [("score", False)], ["pos", "neg"], position=None, totals=True,
-        rows_per_bucket=rows_per_bucket,
+        buckets=buckets,
     )
 
 
@@ -82,10 +82,10 @@ def _ranking_values() -> tuple[Column, Column]:
 def ranking_metrics(
     scored: DataFrame,
     group_cols: Sequence[str],
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Per group: ``positive_count, negative_count, roc_auc, pr_auc`` (exact, ties half)."""
-    cum = cumulative_score_counts(score_counts(scored, group_cols), group_cols, rows_per_bucket)
+    cum = cumulative_score_counts(score_counts(scored, group_cols), group_cols, buckets)
     roc, ap = _ranking_values()
     return cum.groupBy(*group_cols).agg(*_ranking_aggs()).select(
         *group_cols,
@@ -100,7 +100,7 @@ def evaluate(
     scored: DataFrame,
     group_cols: Sequence[str],
     threshold: float | str | Column,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    buckets: int | None = None,
 ) -> DataFrame:
     """The fifteen-field metric record per group at ``threshold`` (a value or a column).
 
@@ -111,7 +111,7 @@ def evaluate(
     group_cols = list(group_cols)
     keyed = scored.withColumn("threshold", _threshold_col(threshold))
     keys = group_cols + ["threshold"]
-    cum = cumulative_score_counts(score_counts(keyed, keys), keys, rows_per_bucket)
+    cum = cumulative_score_counts(score_counts(keyed, keys), keys, buckets)
     s = F.col("score")
     flagged = s >= F.col("threshold")
     pos, neg = F.col("pos"), F.col("neg")
@@ -213,7 +213,7 @@ def score_percentiles(
     scored: DataFrame,
     group_cols: Sequence[str],
     percentiles: Sequence[float] = (0, 25, 50, 75, 90, 95, 99, 100),
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact percentiles with linear interpolation between neighbouring order statistics.
 
@@ -225,7 +225,7 @@ def score_percentiles(
     counts = scored.groupBy(*group_cols, "score").agg(F.count(F.lit(1)).alias("cnt"))
     cum = running_totals(
         counts, group_cols, [("score", True)], ["cnt"], position=None, totals=True,
-        rows_per_bucket=rows_per_bucket,
+        buckets=buckets,
     )
     n = F.col("total_cnt")
     before = F.col("cum_cnt") - F.col("cnt")

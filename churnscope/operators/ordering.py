@@ -4,143 +4,56 @@
 window without a partition sends the whole table to one task.  Ranks and running
 sums are built here in three steps instead:
 
-1. Sample the composite sort key (group keys, then order keys) and freeze a few
-   ordered cut points as literals.  A row's *bucket* is the number of cut points
-   at or below its key, found by a binary search written as nested ``CASE WHEN``.
-   The bucket is a deterministic, monotone function of the key, so re-running a
-   task gives the same bucket; cut points only affect balance, never results.
+1. Write the input once to the shared folder, range-partitioned on the composite
+   sort key (group keys, then order keys).  The number of a row's range partition
+   is stored with it as its *bucket*, so later steps and retried tasks all see the
+   same buckets.
 2. Total each ``(group, bucket)``; this table has at most groups x buckets rows.
    A small window over it gives every bucket the totals of the earlier buckets.
 3. Join those offsets back and finish with a window partitioned by
    ``(group, bucket)``: each task sorts one bucket only.
 
-Because the order keys are part of the cut points, a group whose rows all share
-one score (a constant scorer) still spreads over many buckets.  Inputs smaller
-than ``rows_per_bucket`` use a single bucket per group and skip the sample;
-larger inputs are first written to the shared folder, so the upstream plan runs
-once and a lost executor re-reads files instead of recomputing it.
+Because the order keys are part of the range key, a group whose rows all share
+one score (a constant scorer) still spreads over many buckets.  The number of
+buckets is that of Spark's shuffle partitions, which adaptive execution merges up
+to its advisory size; it affects balance, never results.
 """
 
 from __future__ import annotations
 
-import functools
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnscope.session import delete_at_exit, new_job_dir
+
 OrderKey = tuple[str, bool]  # (column name, ascending)
 
-DEFAULT_ROWS_PER_BUCKET = 1_000_000
-SAMPLE_PER_BUCKET = 40
 BUCKET = "_bucket"
 
 
-def _null_safe_keys(keys: Sequence[OrderKey]) -> list[tuple[Column, bool]]:
-    """Expand every key into (is-null flag, value), so NULLs sort last and compare."""
-    out: list[tuple[Column, bool]] = []
-    for name, asc in keys:
-        c = F.col(name)
-        out.append((c.isNull(), True))
-        out.append((c, asc))
-    return out
-
-
-def _python_key(values: Sequence, keys: Sequence[OrderKey]):
-    expanded = []
-    for v, (_, asc) in zip(values, keys):
-        expanded.append((v is None, True))
-        expanded.append((v, asc))
-    return expanded
-
-
-def _compare(a, b) -> int:
-    for (va, asc), (vb, _) in zip(a, b):
-        if va is None or vb is None:
-            if va is None and vb is None:
-                continue
-            # a NULL value only ever sits behind an is-null flag that already differs
-            return 1 if va is None else -1
-        if va == vb:
-            continue
-        less = va < vb
-        if not asc:
-            less = not less
-        return -1 if less else 1
-    return 0
-
-
-def _less_than(keys: list[tuple[Column, bool]], cut: list) -> Column:
-    """Column that is true when the row's composite key sorts strictly before ``cut``."""
-    expr: Column | None = None
-    for (c, asc), (v, _) in reversed(list(zip(keys, cut))):
-        if v is None:
-            # the row's value is compared only when both is-null flags say "not null"
-            lt, eq = F.lit(False), c.isNull()
-        else:
-            lt = (c < F.lit(v)) if asc else (c > F.lit(v))
-            eq = c == F.lit(v)
-        lt = F.coalesce(lt, F.lit(False))
-        eq = F.coalesce(eq, F.lit(False))
-        expr = lt if expr is None else (lt | (eq & expr))
-    return expr if expr is not None else F.lit(False)
-
-
-def _bucket_expression(keys: list[tuple[Column, bool]], cuts: list[list]) -> Column:
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_less_than(keys, cuts[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(cuts))
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared folder and read it back (cuts lineage)."""
-    from churnscope.session import new_job_dir
-
-    path = new_job_dir(df.sparkSession, "ranked-input")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _single_bucket(df: DataFrame) -> bool:
-    return df.schema[BUCKET].metadata.get("single", False)
+def _sort_order(keys: Sequence[OrderKey]) -> list:
+    return [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in keys]
 
 
 def bucketize(
     df: DataFrame,
     group_cols: Sequence[str],
     order: Sequence[OrderKey],
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    seed: int = 17,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Add ``_bucket``: a range bucket of the composite key (group keys, then ``order``)."""
-    keys: list[OrderKey] = [(g, True) for g in group_cols] + list(order)
-    total = df.count()
-    n_buckets = max(1, math.ceil(total / max(1, rows_per_bucket)))
-    if n_buckets == 1:
-        return df.withColumn(BUCKET, F.lit(0).alias(BUCKET, metadata={"single": True}))
-    # large input: write it once to the shared folder so the sample, the bucket totals
-    # and the final pass read files instead of recomputing the upstream plan
-    df = materialize(df)
-    fraction = min(1.0, n_buckets * SAMPLE_PER_BUCKET / total)
-    names = [k for k, _ in keys]
-    sample = df.select(*names).sample(False, fraction, seed).collect()
-    if not sample:
-        return df.withColumn(BUCKET, F.lit(0))
-    expanded = sorted(
-        (_python_key(list(r), keys) for r in sample), key=functools.cmp_to_key(_compare)
-    )
-    step = len(expanded) / n_buckets
-    cuts = []
-    for i in range(1, n_buckets):
-        cut = expanded[min(len(expanded) - 1, int(i * step))]
-        if not cuts or _compare(cuts[-1], cut) != 0:
-            cuts.append(cut)
-    return df.withColumn(BUCKET, _bucket_expression(_null_safe_keys(keys), cuts))
+    """``df`` written once, with ``_bucket``: its range of the composite key (group keys, then ``order``).
+
+    The written copy is deleted when the application ends.
+    """
+    keys = _sort_order([(g, True) for g in group_cols] + list(order))
+    ranged = df.repartitionByRange(buckets, *keys) if buckets else df.repartitionByRange(*keys)
+    bucketed = ranged.withColumn(BUCKET, F.spark_partition_id())
+    path = new_job_dir(df.sparkSession, "ranked-input")
+    bucketed.write.parquet(path)
+    delete_at_exit(df.sparkSession, path)
+    return df.sparkSession.read.schema(bucketed.schema).parquet(path)
 
 
 def running_totals(
@@ -152,7 +65,7 @@ def running_totals(
     position: str | None = "position",
     group_size: str | None = None,
     totals: bool = False,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums ``cum_<v>`` of ``value_cols`` within each group.
 
@@ -162,23 +75,7 @@ def running_totals(
     own group.
     """
     group_cols = list(group_cols)
-    bucketed = bucketize(df, group_cols, order, rows_per_bucket)
-    order_exprs = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in order]
-    if _single_bucket(bucketed):
-        # the whole input fits one bucket per group: a window per group needs no offsets
-        w = Window.partitionBy(*[F.col(c) for c in group_cols]).orderBy(*order_exprs)
-        whole = Window.partitionBy(*[F.col(c) for c in group_cols])
-        out = bucketed.drop(BUCKET)
-        if position is not None:
-            out = out.withColumn(position, F.row_number().over(w) - 1)
-        for v in value_cols:
-            out = out.withColumn(f"cum_{v}", F.sum(v).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        if group_size is not None:
-            out = out.withColumn(group_size, F.count(F.lit(1)).over(whole))
-        if totals:
-            for v in value_cols:
-                out = out.withColumn(f"total_{v}", F.sum(v).over(whole))
-        return out
+    bucketed = bucketize(df, group_cols, order, buckets)
     part = group_cols + [BUCKET]
 
     aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(v).alias(f"_s_{v}") for v in value_cols]
@@ -206,7 +103,7 @@ def running_totals(
         cond = term if cond is None else cond & term
     joined = bucketed.join(renamed, cond, "inner").drop(*[f"_key{i}" for i in range(len(part))])
 
-    w = Window.partitionBy(*[F.col(c) for c in part]).orderBy(*order_exprs)
+    w = Window.partitionBy(*[F.col(c) for c in part]).orderBy(*_sort_order(order))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = joined
     if position is not None:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import ratio, ratio_or_zero
-from churnscope.operators.ordering import DEFAULT_ROWS_PER_BUCKET, running_totals
+from churnscope.operators.ordering import running_totals
 
 DEFAULT_FRACTIONS = (0.05, 0.10, 0.20)
 
@@ -28,7 +28,7 @@ def equal_count_bins(
     descending: bool = True,
     id_col: str = "employee_id",
     bin_col: str = "risk_band",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``position`` (0-based), ``group_rows`` and the bin number to every scored row."""
     if int(bins) < 2:
@@ -39,7 +39,7 @@ def equal_count_bins(
         [("score", not descending), (id_col, True)],
         position="position",
         group_size="group_rows",
-        rows_per_bucket=rows_per_bucket,
+        buckets=buckets,
     )
     b = F.least(F.lit(int(bins)).cast("long"), F.col("group_rows"))
     return ranked.withColumn(bin_col, F.floor(F.col("position") * b / F.col("group_rows")).cast("long") + 1)

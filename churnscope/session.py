@@ -69,6 +69,12 @@ def new_job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Delete ``path``, a folder from :func:`new_job_dir` that has been written, when the application ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 _SHIPPED: set[str] = set()
 
 

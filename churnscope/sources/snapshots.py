@@ -141,18 +141,12 @@ def clean_rows(raw: DataFrame, spec: CatalogSpec, roles: Roles = ROLES) -> DataF
 def latest_per_key(rows: DataFrame, roles: Roles = ROLES) -> DataFrame:
     """One row per id: the row with the greatest ``loaded_at``.
 
-    Rows equal in id and ``loaded_at`` are copies, so the winner is unique.  This is
-    a hash aggregate with a partial step, so duplicates of a hot id collapse map-side.
+    Rows equal in id and ``loaded_at`` are copies, so the winner is unique.  Every
+    column is an aggregate of its own: the planner drops those that a query does not
+    use, and the scan then skips them.  Duplicates of a hot id collapse map-side.
     """
-    columns = rows.columns
-    others = [c for c in columns if c != roles.id]
-    packed = F.struct(*[F.col(c) for c in others])
-    return (
-        rows.groupBy(roles.id)
-        .agg(F.max_by(packed, F.col(roles.loaded_at)).alias("_latest"))
-        .select(roles.id, *[F.col(f"_latest.{c}").alias(c) for c in others])
-        .select(*columns)
-    )
+    latest = [F.max_by(c, roles.loaded_at).alias(c) for c in rows.columns if c != roles.id]
+    return rows.groupBy(roles.id).agg(*latest).select(*rows.columns)
 
 
 def current_snapshots(raw: DataFrame, spec: CatalogSpec, roles: Roles = ROLES) -> DataFrame:

@@ -95,7 +95,7 @@ def test_sweep_counts_never_rise(spark):
 ])
 def test_equal_count_bins_sizes(spark, n, expected):
     s = scored(spark, [i % 2 for i in range(n)], [((i * 37) % 101) / 101 for i in range(n)])
-    banded = R.equal_count_bins(s, ["run_id"], 10, rows_per_bucket=97)
+    banded = R.equal_count_bins(s, ["run_id"], 10, buckets=7)
     sizes = [r["count"] for r in banded.groupBy("risk_band").count().orderBy("risk_band").collect()]
     assert sizes == expected
 
@@ -171,6 +171,6 @@ def test_subgroups_minimum_size_and_null_group(spark):
 
 def test_percentiles_interpolate(spark):
     s = scored(spark, [0, 1, 0, 1, 0], [.1, .2, .3, .4, .5])
-    got = {r.percentile: r.score_value for r in M.score_percentiles(s, ["run_id"], rows_per_bucket=2).collect()}
+    got = {r.percentile: r.score_value for r in M.score_percentiles(s, ["run_id"], buckets=5).collect()}
     assert got[0] == pytest.approx(.1) and got[100] == pytest.approx(.5)
     assert got[25] == pytest.approx(.2) and got[90] == pytest.approx(.46)

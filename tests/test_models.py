@@ -31,7 +31,7 @@ def train(spark):
 
 @pytest.fixture(scope="module")
 def spec(train):
-    return FT.fit_features(train, ["x1", "x2", "k"], ["c"], rows_per_bucket=50)
+    return FT.fit_features(train, ["x1", "x2", "k"], ["c"], buckets=12)
 
 
 def test_fitted_statistics(train, spec):
@@ -126,7 +126,7 @@ def test_permutation_importance_ranks_signal_and_zeroes_unused(spark, train, spe
     raw = spec.unscaled()
     model = MD.fit_boosting(train, raw, trees=10, max_depth=2)
     imp = {r.feature: r for r in X.permutation_importance(
-        model, raw, train, ["x1", "x2", "c", "k"], repeats=4, rows_per_bucket=300).collect()}
+        model, raw, train, ["x1", "x2", "c", "k"], repeats=4, buckets=8).collect()}
     assert imp["x1"].rank == 1 and imp["x1"].importance_mean > 0
     assert imp["k"].importance_mean == 0.0 and imp["k"].importance_std == 0.0
     assert all(r.importance_std >= 0 for r in imp.values())
@@ -141,5 +141,5 @@ def test_unseen_category_encodes_to_zeros(spark, spec):
 
 def test_medians_ignore_nan_and_null(spark):
     df = spark.createDataFrame([(1.0,), (float("nan"),), (None,), (4.0,), (3.0,), (2.0,)], "v double")
-    got = FT.exact_medians(df, ["v"], rows_per_bucket=2).first()
+    got = FT.exact_medians(df, ["v"], buckets=5).first()
     assert got.median == 2.5

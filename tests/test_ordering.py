@@ -6,8 +6,9 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from churnscope.operators.ordering import running_totals
+from churnscope.operators.ordering import BUCKET, bucketize, running_totals
 
 
 def _rows(seed: int = 3):
@@ -20,13 +21,13 @@ def _rows(seed: int = 3):
     return rows
 
 
-@pytest.mark.parametrize("rows_per_bucket", [10_000_000, 7, 50])
-def test_positions_and_sums_match_brute_force(spark, rows_per_bucket):
+@pytest.mark.parametrize("buckets", [None, 1, 12, 80])
+def test_positions_and_sums_match_brute_force(spark, buckets):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, id string, score double, v long")
     out = running_totals(
         df, ["g"], [("score", False), ("id", True)], ["v"], position="pos", group_size="n",
-        totals=True, rows_per_bucket=rows_per_bucket,
+        totals=True, buckets=buckets,
     ).toPandas()
     ref = pd.DataFrame(rows, columns=["g", "id", "score", "v"])
     ref["gk"] = ref["g"].fillna("<null>")
@@ -45,8 +46,8 @@ def test_positions_and_sums_match_brute_force(spark, rows_per_bucket):
 def test_result_does_not_depend_on_partitioning(spark):
     rows = _rows(11)
     df = spark.createDataFrame(rows, "g string, id string, score double, v long")
-    a = running_totals(df, ["g"], [("score", True), ("id", True)], rows_per_bucket=40)
-    b = running_totals(df.repartition(13), ["g"], [("score", True), ("id", True)], rows_per_bucket=40)
+    a = running_totals(df, ["g"], [("score", True), ("id", True)], buckets=15)
+    b = running_totals(df.repartition(13), ["g"], [("score", True), ("id", True)], buckets=15)
     key = ["g", "id", "position"]
     assert sorted(map(tuple, a.select(key).collect()), key=str) == sorted(
         map(tuple, b.select(key).collect()), key=str
@@ -56,9 +57,21 @@ def test_result_does_not_depend_on_partitioning(spark):
 def test_constant_score_spreads_over_buckets(spark):
     rows = [("r", f"E{i:05d}", 0.3, 1) for i in range(500)]
     df = spark.createDataFrame(rows, "g string, id string, score double, v long")
-    from churnscope.operators.ordering import BUCKET, bucketize
-
-    buckets = bucketize(df, ["g"], [("score", False), ("id", True)], rows_per_bucket=50)
+    buckets = bucketize(df, ["g"], [("score", False), ("id", True)], buckets=10)
     sizes = [r["count"] for r in buckets.groupBy(BUCKET).count().collect()]
     assert len(sizes) > 5
     assert max(sizes) < 250
+
+
+def test_thousands_of_buckets_plan_and_agree(spark):
+    df = spark.range(4000).select(F.lit("r").alias("g"), "id", (F.col("id") % 7).alias("score"))
+    ranked = running_totals(df, ["g"], [("score", False), ("id", True)], buckets=2000)
+    order = [r.id for r in ranked.orderBy("position").collect()]
+    assert order == sorted(range(4000), key=lambda i: (-(i % 7), i))
+
+
+def test_empty_input_keeps_its_columns(spark):
+    df = spark.createDataFrame([], "g string, id string, score double")
+    ranked = running_totals(df, ["g"], [("score", True), ("id", True)], group_size="n")
+    assert ranked.columns == ["g", "id", "score", "position", "n"]
+    assert ranked.count() == 0
