@@ -22,14 +22,15 @@ Permutation importance
 ----------------------
 For each repeat a seeded hash ranks the rows; the row at id-rank ``k`` receives
 the raw value of the row at hash-rank ``k`` -- a permutation built from two
-distributed ranks and one equi-join.  All (feature, repeat) variants are stacked
-into one DataFrame, scored by the model in one pass and reduced with the grouped
-average precision, so 19 x 20 rescorings are a single distributed job.
+distributed ranks and equi-joins.  All (feature, repeat) variants of the features
+that the model uses are stacked into one DataFrame, scored in one pass and reduced
+with the grouped average precision, so 19 x 20 rescorings are a single distributed job.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -229,6 +230,15 @@ def local_explanations(examples: DataFrame, rolled: DataFrame, top_n: int = 5) -
     )
 
 
+def used_features(model, spec: FeatureSpec, features: Sequence[str]) -> list[str]:
+    """The raw features that a tree model splits on; all of them for other models."""
+    if not hasattr(model, "trees"):
+        return list(features)
+    positions = {int(p) for p in re.findall(r"feature (\d+)", model.toDebugString)}
+    used = {source for position, _, source in spec.slots() if position in positions}
+    return [f for f in features if f in used]
+
+
 def permutation_importance(
     model,
     spec: FeatureSpec,
@@ -240,27 +250,30 @@ def permutation_importance(
     label: str = "label",
     buckets: int | None = None,
 ) -> DataFrame:
-    """Mean and population deviation of the drop in average precision per shuffled raw feature."""
-    features = list(features)
-    base_rows = rows.select(id_col, label, *features)
-    baseline_scored = score(model, base_rows, spec).withColumn("_g", F.lit(0))
+    """Mean and population deviation of the drop in average precision per shuffled raw feature.
+
+    Only features that the model uses are shuffled and scored again; shuffling another one
+    can't change a score, so its importance is 0.
+    """
+    used = used_features(model, spec, features)
+    types = {f: rows.schema[f].dataType for f in features}
+    baseline_scored = score(model, rows.select(id_col, label, *features), spec).withColumn("_g", F.lit(0))
     # one aggregate value: the unshuffled average precision
     base_ap = M.ranking_metrics(baseline_scored, ["_g"], buckets).first()["pr_auc"]
 
+    # in each repeat, the row at position k of the id order takes values of the row at position k of a hash order
     reps = F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("repeat")
-    with_reps = base_rows.select("*", reps)
-    ranked_id = running_totals(with_reps, ["repeat"], [(id_col, True)], position="_k",
-                               buckets=buckets)
-    hashed = with_reps.withColumn("_h", F.xxhash64(F.col(id_col), F.col("repeat") + F.lit(seed)))
-    ranked_h = running_totals(hashed, ["repeat"], [("_h", True), (id_col, True)], position="_k",
-                              buckets=buckets)
-    donors = ranked_h.select("repeat", "_k", *[F.col(f).alias(f"_d_{f}") for f in features])
-    paired = ranked_id.join(donors, ["repeat", "_k"], "inner")
-
-    feats = F.explode(F.array(*[F.lit(f) for f in features])).alias("_feature")
+    takers = running_totals(rows.select(id_col, label, *used), [], [(id_col, True)], position="_k", buckets=buckets)
+    hashed = rows.select(id_col, reps).withColumn("_h", F.xxhash64(F.col(id_col), F.col("repeat") + F.lit(seed)))
+    order = running_totals(hashed, ["repeat"], [("_h", True), (id_col, True)], position="_k", buckets=buckets)
+    donors = order.join(rows.select(id_col, *[F.col(f).alias(f"_d_{f}") for f in used]), id_col).drop(id_col, "_h")
+    paired = takers.join(donors, "_k")
+
+    feats = F.explode(F.array(*[F.lit(f) for f in used]).cast("array<string>")).alias("_feature")
     stacked = paired.select("*", feats).select(
         id_col, label, "repeat", "_feature",
-        *[F.when(F.col("_feature") == f, F.col(f"_d_{f}")).otherwise(F.col(f)).alias(f) for f in features],
+        *[F.when(F.col("_feature") == f, F.col(f"_d_{f}")).otherwise(F.col(f)).alias(f) for f in used],
+        *[F.lit(None).cast(types[f]).alias(f) for f in features if f not in used],
     )
     scored = score(model, stacked, spec)
     ap = M.ranking_metrics(scored, ["_feature", "repeat"], buckets).select("_feature", "repeat", "pr_auc")
@@ -271,5 +284,7 @@ def permutation_importance(
     per = drops.groupBy("feature").agg(
         F.avg("drop").alias("importance_mean"), F.stddev_pop("drop").alias("importance_std")
     )
+    unused = [(f, 0.0, 0.0) for f in features if f not in used]
+    per = per.unionByName(rows.sparkSession.createDataFrame(unused, per.schema))
     w = Window.partitionBy(F.lit(1)).orderBy(F.desc("importance_mean"), "feature")
     return per.select(F.row_number().over(w).cast("long").alias("rank"), "feature", "importance_mean", "importance_std")

@@ -63,11 +63,21 @@ class Inputs:
     def current_with_split(self) -> DataFrame:
         return assign_split(self.current, "snapshot_date", self.splits)
 
-    def scored(self, context_columns: list[str] | None = None) -> DataFrame:
-        return P.scored_rows(self.predictions, self.current, context_columns)
-
-    def scored_with_threshold(self, context_columns: list[str] | None = None) -> DataFrame:
-        return P.with_thresholds(self.scored(context_columns), self.runs)
+    def scored(self, context_columns: list[str] | None = None, runs: DataFrame | None = None) -> DataFrame:
+        """Scored rows of all runs, or of ``runs`` only.
+
+        The ids of ``runs`` (rows of the small run table) are fetched first, so the scan of the
+        prediction log skips what other runs wrote.
+        """
+        log = self.predictions
+        if runs is not None:
+            log = log.filter(F.col("run_id").isin([r.run_id for r in runs.select("run_id").collect()]))
+        return P.scored_rows(log, self.current, context_columns)
+
+    def scored_with_threshold(
+        self, context_columns: list[str] | None = None, runs: DataFrame | None = None
+    ) -> DataFrame:
+        return P.with_thresholds(self.scored(context_columns, runs), self.runs)
 
     def runs_where(self, scope: str | None = None, models: list[str] | None = None) -> DataFrame:
         r = self.runs

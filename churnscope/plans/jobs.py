@@ -64,7 +64,12 @@ def _selection(m: MO.Modeling) -> tuple[DataFrame, DataFrame]:
 
 
 def develop(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Full development run on training and validation rows; returns the threshold lock."""
+    """Full development run on training and validation rows; returns the threshold lock.
+
+    The lock and all validation diagnostics are written to ``out_dir`` (by default a fresh
+    folder under the shared folder).
+    """
+    out_dir = out_dir or new_job_dir(spark, "development")
     m = MO.Modeling(spark, base_dir)
     SP.check_split_summary(SP.split_summary(m.inp.current_with_split, ROLES.target))
     scores, chosen = _selection(m)
@@ -79,24 +84,23 @@ def develop(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> D
         "f1", "precision", "recall", "runner_up_f1",
         F.current_timestamp().alias("locked_at"),
     )
-    if out_dir:
-        keys = ["model_name"]
-        RS.write_json(lock, f"{out_dir}/lock")
-        RS.write_table(TH.threshold_sweep(scores, keys), f"{out_dir}/threshold_sweep", fmt="csv")
-        table = C.calibration_table(scores, keys)
-        RS.write_table(table, f"{out_dir}/calibration_table", fmt="csv")
-        RS.write_table(C.calibration_summary(scores, table, keys), f"{out_dir}/calibration_summary", fmt="csv")
-        banded = R.equal_count_bins(scores, keys)
-        RS.write_table(R.risk_bands(banded, keys), f"{out_dir}/risk_bands", fmt="csv")
-        RS.write_table(R.top_risk_groups(banded, keys), f"{out_dir}/top_risk_groups", fmt="csv")
-        thr = chosen.select("model_name", F.col("threshold").alias("_thr"))
-        ctx = m.validation().select(ROLES.id, *CATEGORICAL_COLUMNS, ROLES.date)
-        rows = scores.join(thr, "model_name").join(ctx, "employee_id").withColumnRenamed("model_name", "run_id")
-        errors = SL.error_table(rows, "_thr", CATEGORICAL_COLUMNS)
-        RS.write_table(errors, f"{out_dir}/error_table")
-        RS.write_table(SL.error_summary(errors), f"{out_dir}/error_summary", fmt="csv")
-        subgroups = SL.subgroup_metrics(rows, CATEGORICAL_COLUMNS, "_thr")
-        RS.write_table(subgroups, f"{out_dir}/subgroups", fmt="csv")
+    keys = ["model_name"]
+    RS.write_json(lock, f"{out_dir}/lock")
+    RS.write_table(TH.threshold_sweep(scores, keys), f"{out_dir}/threshold_sweep", fmt="csv")
+    table = C.calibration_table(scores, keys)
+    RS.write_table(table, f"{out_dir}/calibration_table", fmt="csv")
+    RS.write_table(C.calibration_summary(scores, table, keys), f"{out_dir}/calibration_summary", fmt="csv")
+    banded = R.equal_count_bins(scores, keys)
+    RS.write_table(R.risk_bands(banded, keys), f"{out_dir}/risk_bands", fmt="csv")
+    RS.write_table(R.top_risk_groups(banded, keys), f"{out_dir}/top_risk_groups", fmt="csv")
+    thr = chosen.select("model_name", F.col("threshold").alias("_thr"))
+    ctx = m.validation().select(ROLES.id, *CATEGORICAL_COLUMNS, ROLES.date)
+    rows = scores.join(thr, "model_name").join(ctx, "employee_id").withColumnRenamed("model_name", "run_id")
+    errors = SL.error_table(rows, "_thr", CATEGORICAL_COLUMNS)
+    RS.write_table(errors, f"{out_dir}/error_table")
+    RS.write_table(SL.error_summary(errors), f"{out_dir}/error_summary", fmt="csv")
+    subgroups = SL.subgroup_metrics(rows, CATEGORICAL_COLUMNS, "_thr")
+    RS.write_table(subgroups, f"{out_dir}/subgroups", fmt="csv")
     return lock
 
 

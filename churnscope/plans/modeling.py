@@ -3,13 +3,14 @@
 Training rows are current snapshots in the Train split with a 0/1 target.  Every
 statistic is fitted on them only and applied unchanged to later rows.  Fitted
 models are saved under the session's shared folder with a SHA-256 digest and
-reused within one session, so the explanation jobs do not refit the same model.
+reused within one session while the input files stay the same, so the explanation jobs do not refit the same model.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from churnscope.operators.features import CATEGORICAL, NUMERIC, FeatureSpec
 from churnscope.operators.splits import TRAIN, VALIDATION
 from churnscope.plans.inputs import Inputs
 from churnscope.session import new_job_dir
-from churnscope.sources.tables import ROLES
+from churnscope.sources.tables import FEATURE_POLICY, ROLES, SNAPSHOTS, table_version
 
 
 @dataclass
@@ -38,13 +39,6 @@ class Fitted:
 _CACHE: dict[tuple, object] = {}
 
 
-def _cached(spark: SparkSession, base_dir: str, key: str, build):
-    k = (spark.sparkContext.applicationId, base_dir, key)
-    if k not in _CACHE:
-        _CACHE[k] = build()
-    return _CACHE[k]
-
-
 class Modeling:
     """Training data, fitted encodings and models for one base directory."""
 
@@ -52,6 +46,14 @@ class Modeling:
         self.spark = spark
         self.base_dir = base_dir
         self.inp = Inputs(spark, base_dir)
+        self.version = table_version(spark, base_dir, [SNAPSHOTS, FEATURE_POLICY])
+
+    def _once(self, key: str, build):
+        """``build()``, kept for as long as the application runs and the input files stay the same."""
+        k = (self.spark.sparkContext.applicationId, self.base_dir, self.version, key)
+        if k not in _CACHE:
+            _CACHE[k] = build()
+        return _CACHE[k]
 
     def kinds(self) -> tuple[list[str], list[str]]:
         def build():
@@ -59,7 +61,7 @@ class Modeling:
             rows = FT.feature_kinds(sel).orderBy("table_position").collect()
             return ([r.feature for r in rows if r.kind == NUMERIC], [r.feature for r in rows if r.kind == CATEGORICAL])
 
-        return _cached(self.spark, self.base_dir, "kinds", build)
+        return self._once("kinds", build)
 
     @property
     def features(self) -> list[str]:
@@ -83,7 +85,7 @@ class Modeling:
             rows.write.partitionBy("split").parquet(path)
             return path
 
-        path = _cached(self.spark, self.base_dir, "labelled", build)
+        path = self._once("labelled", build)
         df = self.spark.read.parquet(path)
         return df.select(*[c for c in df.columns if c != "split"], "split")
 
@@ -95,7 +97,7 @@ class Modeling:
 
     def spec(self) -> FeatureSpec:
         numeric, categorical = self.kinds()
-        return _cached(self.spark, self.base_dir, "spec",
+        return self._once("spec",
                        lambda: FT.fit_features(self.train(), numeric, categorical))
 
     def fitted(self, kind: str) -> Fitted:
@@ -114,10 +116,10 @@ class Modeling:
             saved = MD.save_model(self.spark, model, spec, kind, new_job_dir(self.spark, f"model-{kind}"))
             return Fitted(kind, model, spec, saved)
 
-        return _cached(self.spark, self.base_dir, f"model:{kind}", build)
+        return self._once(f"model:{kind}", build)
 
     def baseline_rate(self) -> float:
-        return _cached(self.spark, self.base_dir, "prevalence", lambda: MD.prevalence(self.train()))
+        return self._once("prevalence", lambda: MD.prevalence(self.train()))
 
     def scored(self, kind: str, rows: DataFrame) -> DataFrame:
         if kind == MD.BASELINE:
@@ -130,7 +132,7 @@ class Modeling:
             f = self.fitted(MD.BOOSTING)
             return X.read_trees(self.spark, f"{f.saved.path}/model", f.model.treeWeights, len(f.spec.slots()))
 
-        return _cached(self.spark, self.base_dir, "trees", build)
+        return self._once("trees", build)
 
     def shap_arrays(self, rows: DataFrame, keep=()) -> DataFrame:
         f = self.fitted(MD.BOOSTING)
@@ -207,17 +209,17 @@ def boosted_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return _non_train_scores(Modeling(spark, base_dir), MD.BOOSTING)
 
 
-def score(spark: SparkSession, base_dir: str, run_id: int = 9001) -> DataFrame:
+def score(spark: SparkSession, base_dir: str, run_id: int = 9001, log_path: str | None = None) -> DataFrame:
     """Score current non-training snapshots with the saved, checksum-verified boosted model.
 
-    Rows have the prediction-log layout so they can be appended to it.
+    The scores are appended to the prediction log at ``log_path`` (by default a fresh one
+    under the shared folder) and read back from it.
     """
     m = Modeling(spark, base_dir)
     f = m.fitted(MD.BOOSTING)
     model, spec = MD.load_model(spark, f.saved)
     rows = m.inp.current_with_split.filter(F.col("split") != TRAIN)
-    scored = MD.score(model, rows, spec)
-    return scored.select(
+    scored = MD.score(model, rows, spec).select(
         F.xxhash64(F.lit(run_id), F.col(ROLES.id), F.col(ROLES.date)).alias("prediction_id"),
         F.lit(run_id).cast("long").alias("run_id"),
         F.col(ROLES.id).alias("employee_id"),
@@ -225,9 +227,23 @@ def score(spark: SparkSession, base_dir: str, run_id: int = 9001) -> DataFrame:
         F.current_timestamp().alias("scored_at"),
         "score",
     )
+    log = log_path or f"{new_job_dir(spark, 'scores')}/prediction_log"
+    append_scores(scored, log)
+    return spark.read.schema(scored.schema).parquet(log).filter(F.col("run_id") == run_id)
 
 
 def append_scores(scores: DataFrame, log_path: str) -> None:
+    """Append scores to a prediction log; a snapshot that a run has already scored is left out.
+
+    So a job that is run again after a failure adds nothing twice.
+    """
+    try:
+        logged = scores.sparkSession.read.schema(scores.schema).parquet(log_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        scores = scores.join(logged, ["run_id", "employee_id", "snapshot_date"], "left_anti")
     scores.write.mode("append").parquet(log_path)
 
 
@@ -304,7 +320,8 @@ def local_explanations(spark: SparkSession, base_dir: str, top_n: int = 5) -> Da
     errors = SL.error_table(m.inp.scored_with_threshold([]), "operating_threshold", [])
     errors = errors.join(_boosting_validation_run(m), "run_id", "left_semi")
     examples = SL.explanation_examples(errors).drop("run_id")
-    wanted = m.validation().join(examples.select(F.col("employee_id").alias(ROLES.id)).distinct(), ROLES.id, "left_semi")
+    ids = examples.select(F.col("employee_id").alias(ROLES.id)).distinct()
+    wanted = m.labelled().join(ids, ROLES.id, "left_semi")
     rolled = X.rollup(m.shap_arrays(wanted), m.features)
     return X.local_explanations(examples, rolled, top_n)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import (
-    days_since_midnight_utc, is_binary_label, is_valid_score, month_start, ratio,
+    days_since_midnight_utc, is_binary_label, is_valid_score, month_start,
 )
 from churnscope.operators import approx as A
 from churnscope.operators import calibration as C
@@ -22,7 +22,9 @@ from churnscope.operators import ranking as R
 from churnscope.operators import thresholds as T
 from churnscope.operators.splits import FINAL_TEST, UNASSIGNED, VALIDATION
 from churnscope.plans.inputs import Inputs
+from churnscope.session import new_job_dir
 from churnscope.sources.predictions import distinct_predictions
+from churnscope.sources.results import write_json
 
 RUN = ["run_id"]
 LOGISTIC, BOOSTING = "logistic_regression", "gradient_boosting"
@@ -76,9 +78,8 @@ def evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.evaluate(s, RUN, "operating_threshold").select("run_id", *M.EVALUATE_COLUMNS)
 
 
-def _common_rows(scored: DataFrame, run_ids: DataFrame, n_runs: int) -> DataFrame:
-    """Scored rows of the given runs, restricted to employees scored in all of them."""
-    rows = scored.join(run_ids, "run_id", "left_semi")
+def _common_rows(rows: DataFrame, n_runs: int) -> DataFrame:
+    """Scored rows of ``n_runs`` runs, restricted to employees scored in all of them."""
     everywhere = (
         rows.groupBy("employee_id").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") == n_runs)
     )
@@ -90,7 +91,7 @@ def compare_models(spark: SparkSession, base_dir: str, threshold: float = 0.5) -
     inp = Inputs(spark, base_dir)
     runs = inp.runs_where(scope="validation").select("run_id", "model_name")
     n_runs = runs.count()
-    rows = _common_rows(inp.scored([]), runs.select("run_id"), n_runs)
+    rows = _common_rows(inp.scored([], runs), n_runs)
     ev = M.evaluate(rows, RUN, threshold)
     return ev.join(runs, "run_id").select(
         "run_id", "model_name", "row_count", "target_prevalence", "roc_auc", "pr_auc", "brier_score",
@@ -129,20 +130,24 @@ def threshold_analysis(spark: SparkSession, base_dir: str, grid=T.STANDARD_GRID)
     """Standard-grid sweeps of the validation logistic and boosting runs; nothing is chosen."""
     inp = Inputs(spark, base_dir)
     runs = _selection_runs(inp)
-    rows = inp.scored([]).join(runs.select("run_id"), "run_id", "left_semi")
+    rows = inp.scored([], runs)
     sweep = T.threshold_sweep(rows, RUN, grid)
     return sweep.join(runs, "run_id").select("run_id", "model_name", *T.SWEEP_COLUMNS)
 
 
-def threshold_selection(spark: SparkSession, base_dir: str, grid=T.STANDARD_GRID) -> DataFrame:
+def threshold_selection(
+    spark: SparkSession, base_dir: str, grid=T.STANDARD_GRID, out_dir: str | None = None
+) -> DataFrame:
     """Choose the development model and threshold from validation scores only.
 
     Boosting is chosen only when its best F1 strictly beats logistic's.  The random
-    forest is not a candidate, and no final-test or production score is read.
+    forest is not a candidate, and no final-test or production score is read.  The lock
+    record that later holdout runs rely on is written to ``lock`` in ``out_dir`` (by default
+    a fresh folder under the shared folder).
     """
     inp = Inputs(spark, base_dir)
     runs = _selection_runs(inp)
-    rows = inp.scored([]).join(runs.select("run_id"), "run_id", "left_semi")
+    rows = inp.scored([], runs)
     best = T.select_threshold(T.threshold_sweep(rows, RUN, grid), RUN).join(runs, "run_id").collect()
     if not best:
         raise ValueError("no validation logistic or boosting run has scored rows")
@@ -150,12 +155,14 @@ def threshold_selection(spark: SparkSession, base_dir: str, grid=T.STANDARD_GRID
     ordered = sorted(best, key=lambda r: (-r["f1"], r["model_name"] != LOGISTIC, r["run_id"]))
     pick = ordered[0]
     runner = ordered[1]["f1"] if len(ordered) > 1 else None
-    return spark.createDataFrame(
+    selection = spark.createDataFrame(
         [(pick["run_id"], pick["model_name"], pick["threshold"], pick["f1"], pick["precision"], pick["recall"],
           runner)],
         "run_id bigint, model_name string, threshold double, f1 double, precision double, recall double, "
         "runner_up_f1 double",
     )
+    write_json(lock_record(selection, inp.runs), f"{out_dir or new_job_dir(spark, 'threshold-selection')}/lock")
+    return selection
 
 
 def lock_record(selection: DataFrame, runs: DataFrame) -> DataFrame:
@@ -182,7 +189,7 @@ def calibration_analysis(spark: SparkSession, base_dir: str, bins: int = 10) ->
     """Calibration summary of the validation logistic and boosting runs."""
     inp = Inputs(spark, base_dir)
     runs = _selection_runs(inp)
-    rows = inp.scored([]).join(runs.select("run_id"), "run_id", "left_semi")
+    rows = inp.scored([], runs)
     table = C.calibration_table(rows, RUN, bins)
     return C.calibration_summary(rows, table, RUN).join(runs, "run_id").select(
         "run_id", "model_name", "row_count", "target_prevalence", "average_predicted_probability",
@@ -344,7 +351,3 @@ def approx_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """ROC-AUC per run from a bounded score histogram (error bound in the operator's ``max_error``)."""
     r = A.approx_roc_auc(Inputs(spark, base_dir).scored([]), RUN)
     return r.select("run_id", "positive_count", "negative_count", "roc_auc")
-
-
-def overall_prevalence(scored: DataFrame) -> DataFrame:
-    return scored.groupBy("run_id").agg(ratio(F.sum("label"), F.count(F.lit(1))).alias("prevalence"))

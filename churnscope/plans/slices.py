@@ -170,8 +170,7 @@ def holdout_lock_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def _holdout_rows(inp: Inputs) -> tuple[DataFrame, DataFrame]:
     checks = lock_checks(inp.runs).filter("lock_valid")
     runs = inp.runs_where(scope="final_test").join(checks, "run_id", "left_semi")
-    rows = inp.scored_with_threshold(CATEGORICAL_COLUMNS)
-    rows = rows.join(runs.select("run_id"), "run_id", "left_semi").filter(
+    rows = inp.scored_with_threshold(CATEGORICAL_COLUMNS, runs).filter(
         split_label("snapshot_date", inp.splits) == F.lit(FINAL_TEST)
     )
     return runs, rows

@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SNAPSHOTS = "employee_snapshots"
 PREDICTIONS = "prediction_log"
@@ -49,3 +50,13 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def table_version(spark: SparkSession, base_dir: str, names: list[str]) -> str:
+    """Identifies the files of some tables: other files, sizes or write times give another value."""
+    paths = [table_path(base_dir, name) for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    found = files.agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "modificationTime", "length")).alias("h")
+    ).first()
+    return f"{found.n}:{found.h}"
