@@ -28,7 +28,7 @@ from churnscope.llm.storage import workers_ready
 
 MARK = "▁"
 RUN = 32  # pieces don't cross this many characters without a blank
-BATCH = 1 << 14  # characters whose lattice is held at once, but for longer texts
+BATCH = 1 << 16  # characters whose lattice is held at once, but for longer texts
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SLOTS = 18
 
@@ -58,7 +58,7 @@ class Pieces:
         self.weight = (weight / weight.sum()) ** sharpness
         self.rare = self.weight.min() ** 1.2
         self.longest = max(len(p) for p, _ in used)
-        self.tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.tables: list[tuple[np.ndarray, np.ndarray, int, np.ndarray, np.ndarray]] = []
         for size in range(1, self.longest + 1):
             own = [(p, i) for p, i in used if len(p) == size]
             codes = np.array([[ord(c) for c in p] for p, _ in own], np.uint64).reshape(len(own), size)
@@ -66,9 +66,10 @@ class Pieces:
             for k in range(size):
                 value = (value + codes[:, k] + np.uint64(1)) * _MULTIPLIER
             order = np.argsort(value)
-            known = np.zeros(1 << _SLOTS, bool)
-            known[value >> np.uint64(64 - _SLOTS)] = True
-            self.tables.append((known, value[order], np.array([i for _, i in own], np.int64)[order]))
+            slots = np.bincount((value >> np.uint64(64 - _SLOTS)).astype(np.int64), minlength=1 << _SLOTS)
+            first = (np.cumsum(slots) - slots).astype(np.int32)  # row of each slot's least value
+            values = np.append(value[order], np.uint64(2**64 - 1))
+            self.tables.append((slots > 0, first, int(slots.max()), values, np.array([i for _, i in own], np.int64)[order]))
 
     def decode(self, ids: list[int]) -> str:
         """The text behind ``ids``."""
@@ -88,18 +89,24 @@ class Pieces:
         ``place`` is the number of a character in its run.
         """
         starts, ends, found = [], [], []
-        value = np.zeros(len(codes), np.uint64)
+        # Places with too little left of their run drop out as the pieces grow.
+        close = np.append(np.flatnonzero(place == 0)[1:], len(codes))
+        left = np.repeat(close, np.diff(close, prepend=0)) - np.arange(len(codes))
+        alive, value = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
         own = codes.astype(np.uint64) + np.uint64(1)
         single = np.zeros(len(codes), bool)
-        for size, (known, values, ids) in enumerate(self.tables, 1):
-            if len(codes) < size:
-                break
-            value = (value[: len(codes) - size + 1] + own[size - 1 :]) * _MULTIPLIER
-            at = np.flatnonzero(known.take((value >> np.uint64(64 - _SLOTS)).astype(np.int64)))
-            at = at[place[at + size - 1] == place[at] + np.uint8(size - 1)]
-            row = np.searchsorted(values, value[at])
-            row[row == len(values)] = 0
-            good = values[row] == value[at]
+        for size, (known, first, most, values, ids) in enumerate(self.tables, 1):
+            if size > 1:
+                long = np.flatnonzero(left[alive] >= size)
+                alive, value = alive[long], value[long]
+            value = (value + own[alive + (size - 1)]) * _MULTIPLIER
+            slot = (value >> np.uint64(64 - _SLOTS)).astype(np.int64)
+            likely = np.flatnonzero(known.take(slot))
+            at, sought, row = alive[likely], value[likely], first[slot[likely]]
+            for _ in range(most - 1):
+                row += values[row] < sought
+            good = values[row] == sought
+            good &= row < len(ids)
             at, row = at[good], row[good]
             if size == 1:
                 single[at] = True
@@ -112,15 +119,18 @@ class Pieces:
         order = np.argsort(end, kind="stable")
         return start[order], end[order], piece[order]
 
-    def _ids(self, edges: np.ndarray, start: np.ndarray, piece: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        edges = edges[np.argsort(start[edges])]
-        ids = piece[edges]
-        unknown = np.flatnonzero(ids < 0)
-        if not len(unknown):
-            return ids.astype(np.int32)
-        raw = [self.byte[list(chr(codes[start[edges[i]]]).encode("utf-8", "surrogatepass"))] for i in unknown]
-        parts = np.split(ids, unknown)
-        return np.concatenate([parts[0], *(np.concatenate((b, p[1:])) for b, p in zip(raw, parts[1:]))]).astype(np.int32)
+    def _ids(self, piece: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Pieces with -1 replaced by the bytes of the character; ``first`` holds each piece's first character."""
+        unknown = piece < 0
+        if not unknown.any():
+            return piece.astype(np.int32)
+        chars = first[unknown]
+        size = np.ones(len(piece), np.int64)
+        size[unknown] += (chars >= 0x80).astype(np.int64) + (chars >= 0x800) + (chars >= 0x10000)
+        ids = np.repeat(piece, size)
+        raw = chars.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
+        ids[ids < 0] = self.byte[np.frombuffer(raw, np.uint8)]
+        return ids.astype(np.int32)
 
     def sample(self, keys: np.ndarray, texts: list[str], k: int) -> list[list[tuple[np.ndarray, float, float]]]:
         """Up to ``k`` distinct segmentations of each text: ids, log-probability and inclusion score.
@@ -132,12 +142,22 @@ class Pieces:
         size = np.array([len(t) + 1 for t in texts])
         last = np.cumsum(size)
         first = last - size
-        n = len(raw)
-        codes = np.where(raw == ord(MARK), np.uint32(0x110000), raw)
-        codes[raw == 32] = ord(MARK)
         opens = raw == 32
-        run = np.flatnonzero(opens)
-        place = ((np.arange(n) - run[np.cumsum(opens) - 1]) % RUN).astype(np.uint8)
+        blank = np.flatnonzero(opens)
+        place = ((np.arange(len(raw)) - blank[np.cumsum(opens) - 1]) % RUN).astype(np.uint8)
+
+        # Most runs are words that come again and again: one lattice serves all runs that are equal.
+        begin = np.flatnonzero(place == 0)
+        name = np.add.reduceat(mix(raw + (place.astype(np.uint64) << np.uint64(32)) + np.uint64(1)), begin)
+        _, lead, kind = np.unique(name, return_index=True, return_inverse=True)
+        finish = np.append(begin[1:], len(raw))
+        length = (finish - begin)[lead]
+        close = np.cumsum(length)  # of each different run in the lattice
+        shift = finish - close[kind]  # from the lattice to the place of a run in the texts
+        at = np.arange(close[-1]) + np.repeat(begin[lead] - close + length, length)
+        chars, place, n = raw[at], place[at], len(at)
+        codes = np.where(chars == ord(MARK), np.uint32(0x110000), chars)
+        codes[chars == 32] = ord(MARK)
         start, end, piece = self._edges(codes, place)
         weight = np.where(piece < 0, self.rare, self.weight[piece])
         outer = place[start] == 0
@@ -160,18 +180,22 @@ class Pieces:
 
         seed = mix(keys.astype(np.int64).view(np.uint64) + np.uint64(1))
         text_of = np.repeat(np.arange(len(texts)), size)
-        noise = seed[text_of] + (np.arange(n) - first[text_of]).astype(np.uint64) * _MULTIPLIER
+        noise = seed[text_of] + (np.arange(len(raw)) - first[text_of]).astype(np.uint64) * _MULTIPLIER
 
         def chance(at: np.ndarray, draw: int) -> np.ndarray:
             """Uniform numbers from the row's key, the character before ``at`` and the draw."""
             return ((mix(noise[at - 1] + np.uint64(draw)) >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53
 
-        def walk(at: np.ndarray, draw: int) -> tuple[np.ndarray, np.ndarray]:
-            """Random edges from the ends of runs back to their openings, with the end of their run."""
-            edges, runs, own = [], [], at
+        def walk(at: np.ndarray, own: np.ndarray, draw: int) -> tuple[np.ndarray, np.ndarray]:
+            """Random edges from ``at`` in the runs ``own`` back to their openings, with the run of each."""
+            edges, runs = [], []
             while len(at):
-                low = head[at]
-                edge = np.clip(np.searchsorted(running, running[low] + chance(at, draw), "right") - 1, low, head[at + 1] - 1)
+                edge, most = head[at], head[at + 1] - 1
+                drawn = running[edge] + chance(at + shift[own], draw)
+                open_ = np.arange(len(at))
+                while len(open_ := open_[edge[open_] < most[open_]]):
+                    open_ = open_[running[edge[open_] + 1] <= drawn[open_]]
+                    edge[open_] += 1
                 edges.append(edge)
                 runs.append(own)
                 more = ~outer[edge]
@@ -181,8 +205,8 @@ class Pieces:
             order = np.argsort(runs, kind="stable")
             return edges[order], runs[order]
 
-        closes = np.append(np.flatnonzero(place == 0)[1:], n)
-        draws = [walk(closes, d) for d in range(k)]
+        draws = [walk(close[kind], np.arange(len(kind)), d) for d in range(k)]
+        bounds = np.searchsorted(begin, np.append(first, len(raw)))  # first run of each text
         with np.errstate(divide="ignore"):
             log_share, log_rest = np.log(share), np.log(np.maximum(1 - share, 0))
             log_rest[1 - share < 1e-12] = -np.inf
@@ -194,7 +218,7 @@ class Pieces:
 
         found = []
         for t in range(len(texts)):
-            parts = [slice(*np.searchsorted(runs, (first[t], last[t]), "right")) for _, runs in draws]
+            parts = [slice(*np.searchsorted(runs, bounds[t : t + 2])) for _, runs in draws]
             edges, runs = (x[parts[0]] for x in draws[0])
             most = float(-np.log(-np.log(chance(last[t : t + 1], k)[0])))
             paths, open_, from_, taken = [], [], 0, 0.0
@@ -205,9 +229,9 @@ class Pieces:
                 if taken:
                     left = 1 - taken - share[edges[from_]]
                     rest[from_] = before[from_] + (np.log(left) if left > 1e-12 else -np.inf)
-                value = below(rest, most, chance(end[edges], k + 1 + len(paths)))
+                value = below(rest, most, chance(end[edges] + shift[runs], k + 1 + len(paths)))
                 value[:from_] = -np.inf
-                paths.append((edges, float(own.sum())))
+                paths.append((edges, runs, float(own.sum())))
                 open_.append((value, edges, runs, from_, taken))
                 tops = [float(o[0].max()) for o in open_]
                 most = max(tops)
@@ -222,19 +246,22 @@ class Pieces:
                 tried = [edges[from_]]
                 if from_ == at_ and taken_:
                     tried += [p[0][from_] for p in paths if len(p[0]) > from_ and end[p[0][from_]] == end_ and (p[0][:from_] == edges[:from_]).all()]
-                options = options[~np.isin(options, tried)]
+                options = options[(options[:, None] != tried).all(1)]
                 taken = float(share[np.unique(tried)].sum())
                 pick = np.cumsum(share[options])
-                u = chance(np.array([end_]), 2 * k + 1 + len(paths))[0]
+                u = chance(np.array([end_ + shift[run_]]), 2 * k + 1 + len(paths))[0]
                 other = options[min(int(np.searchsorted(pick, u * pick[-1])), len(options) - 1)]
                 draw = len(paths)
-                inner = walk(np.array([start[other]]), draw)[0] if not outer[other] else np.empty(0, np.int64)
+                inner = walk(np.array([start[other]]), np.array([run_]), draw)[0] if not outer[other] else np.empty(0, np.int64)
                 later_edges, later_runs = (x[parts[draw]] for x in draws[draw])
                 later = np.searchsorted(later_runs, run_, "right")
                 edges = np.concatenate((edges[:from_], [other], inner, later_edges[later:]))
                 runs = np.concatenate((runs[:from_], np.full(1 + len(inner), run_), later_runs[later:]))
-            scores = [float(-np.expm1(-np.exp(min(p - most, 50.0)))) for _, p in paths]
-            found.append([(self._ids(e, start, piece, raw), p, q) for (e, p), q in zip(paths, scores)])
+            scores = [float(-np.expm1(-np.exp(min(p - most, 50.0)))) for *_, p in paths]
+            for i, (edges, runs, p) in enumerate(paths):
+                edges = edges[np.argsort(start[edges] + shift[runs])]
+                paths[i] = (self._ids(piece[edges], chars[start[edges]]), p, scores[i])
+            found.append(paths)
         return found
 
 
