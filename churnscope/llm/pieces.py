@@ -59,11 +59,13 @@ class Pieces:
         self.rare = self.weight.min() ** 1.2
         self.longest = max(len(p) for p, _ in used)
         self.tables: list[tuple[np.ndarray, np.ndarray, int, np.ndarray, np.ndarray]] = []
+        self.begins = np.zeros((self.longest + 1, 1 << _SLOTS), bool)  # by length: slots of what longer pieces begin with
         for size in range(1, self.longest + 1):
             own = [(p, i) for p, i in used if len(p) == size]
             codes = np.array([[ord(c) for c in p] for p, _ in own], np.uint64).reshape(len(own), size)
             value = np.zeros(len(own), np.uint64)
             for k in range(size):
+                self.begins[k, (value >> np.uint64(64 - _SLOTS)).astype(np.int64)] = True
                 value = (value + codes[:, k] + np.uint64(1)) * _MULTIPLIER
             order = np.argsort(value)
             slots = np.bincount((value >> np.uint64(64 - _SLOTS)).astype(np.int64), minlength=1 << _SLOTS)
@@ -89,16 +91,13 @@ class Pieces:
         ``place`` is the number of a character in its run.
         """
         starts, ends, found = [], [], []
-        # Places with too little left of their run drop out as the pieces grow.
+        # Places drop out when no longer piece begins like this or too little is left of their run.
         close = np.append(np.flatnonzero(place == 0)[1:], len(codes))
         left = np.repeat(close, np.diff(close, prepend=0)) - np.arange(len(codes))
         alive, value = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
         own = codes.astype(np.uint64) + np.uint64(1)
         single = np.zeros(len(codes), bool)
         for size, (known, first, most, values, ids) in enumerate(self.tables, 1):
-            if size > 1:
-                long = np.flatnonzero(left[alive] >= size)
-                alive, value = alive[long], value[long]
             value = (value + own[alive + (size - 1)]) * _MULTIPLIER
             slot = (value >> np.uint64(64 - _SLOTS)).astype(np.int64)
             likely = np.flatnonzero(known.take(slot))
@@ -113,6 +112,9 @@ class Pieces:
             starts.append(at)
             ends.append(at + size)
             found.append(ids[row])
+            more = np.flatnonzero(self.begins[size].take(slot))
+            more = more[left[alive[more]] > size]
+            alive, value = alive[more], value[more]
         rest = np.flatnonzero(~single)
         start, end = np.concatenate([*starts, rest]), np.concatenate([*ends, rest + 1])
         piece = np.concatenate([*found, np.full(len(rest), -1)])
