@@ -27,7 +27,7 @@ from churnscope.llm.hashing import mix
 from churnscope.llm.storage import workers_ready
 
 MARK = "▁"
-RUN = 32  # pieces don't cross this many characters without a blank
+STEP = 16  # characters after which summed weights are scaled anew, as they would vanish in long runs
 BATCH = 1 << 16  # characters whose lattice is held at once, but for longer texts
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SLOTS = 18
@@ -42,6 +42,11 @@ def read_pieces(model_file: str | None = None) -> list[str]:
     return [model.id_to_piece(i) for i in range(model.get_piece_size())]
 
 
+def _pairs(codes: np.ndarray) -> np.ndarray:
+    """Slot of each character with the next one."""
+    return (codes[:-1] << np.uint32(_SLOTS // 2) ^ codes[1:]) & np.uint32((1 << _SLOTS) - 1)
+
+
 class Pieces:
     """A vocabulary with byte pieces ``<0x00>`` to ``<0xFF>``.
 
@@ -52,8 +57,13 @@ class Pieces:
         self.pieces = pieces
         ids = {p: i for i, p in enumerate(pieces)}
         self.byte = np.array([ids[f"<0x{b:02X}>"] for b in range(256)])
-        special = {i for i, p in enumerate(pieces) if p.startswith("<") and p.endswith(">") and len(p) > 2}
-        used = [(p, i) for p, i in ids.items() if i not in special and p and MARK not in p[1:] and len(p) <= RUN]
+        special = {i for i, p in enumerate(pieces) if p.startswith("<") and p.endswith(">") and any(map(str.isalnum, p))}
+        used = [(p, i) for p, i in ids.items() if i not in special and p]
+        # Pairs of characters that stand side by side in some piece; a few others share their slots.
+        self.joined = np.zeros(1 << _SLOTS, bool)
+        for p, _ in used:
+            codes = np.array([ord(c) for c in p.replace(MARK, " ")], np.uint32)
+            self.joined[_pairs(codes)] = True
         weight = 1.0 / (np.arange(len(pieces)) + 10.0)
         self.weight = (weight / weight.sum()) ** sharpness
         self.rare = self.weight.min() ** 1.2
@@ -144,12 +154,14 @@ class Pieces:
         size = np.array([len(t) + 1 for t in texts])
         last = np.cumsum(size)
         first = last - size
-        opens = raw == 32
-        blank = np.flatnonzero(opens)
-        place = ((np.arange(len(raw)) - blank[np.cumsum(opens) - 1]) % RUN).astype(np.uint8)
+        # A run ends where no piece holds the characters on both sides, so no segmentation is lost.
+        opens = np.append(True, ~self.joined.take(_pairs(raw)))
+        opens[first] = True
+        begin = np.flatnonzero(opens)
+        place = np.arange(len(raw)) - np.repeat(begin, np.diff(begin, append=len(raw)))
+        place = place.astype(np.min_scalar_type(place.max()))
 
         # Most runs are words that come again and again: one lattice serves all runs that are equal.
-        begin = np.flatnonzero(place == 0)
         name = np.add.reduceat(mix(raw + (place.astype(np.uint64) << np.uint64(32)) + np.uint64(1)), begin)
         _, lead, kind = np.unique(name, return_index=True, return_inverse=True)
         finish = np.append(begin[1:], len(raw))
@@ -164,19 +176,24 @@ class Pieces:
         weight = np.where(piece < 0, self.rare, self.weight[piece])
         outer = place[start] == 0
 
-        # Summed weight of all ways to write a run up to each character, one character at a time.
-        total = np.ones(n + 1)
+        # Summed weight of all ways to write a run up to each character, one character at a time,
+        # and the share that each edge has in it.
+        total, share = np.ones(n + 1), np.empty(len(end))
         level = place[end - 1]
         order = np.argsort(level, kind="stable")
-        cut = np.searchsorted(level[order], np.arange(RUN + 1))
-        for a, b in zip(cut, cut[1:]):
-            if a < b:
-                edges = order[a:b]
-                at = end[edges]
-                new = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
-                gain = weight[edges] * np.where(outer[edges], 1.0, total[start[edges]])
-                total[at[new]] = np.add.reduceat(gain, new)
-        share = weight * np.where(outer, 1.0, total[start]) / total[end]
+        cut = np.append(0, np.cumsum(np.bincount(level)))
+        long = np.flatnonzero(length > STEP)
+        for done, (a, b) in enumerate(zip(cut, cut[1:]), 1):
+            edges = order[a:b]
+            at = end[edges]
+            new = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
+            gain = weight[edges] * np.where(outer[edges], 1.0, total[start[edges]])
+            total[at[new]] = np.add.reduceat(gain, new)
+            share[edges] = gain / total[at]
+            if done % STEP == 0:
+                long = long[length[long] > done]
+                recent = (close - length)[long, None] + np.arange(max(1, done - self.longest), done + 1)
+                total[recent] /= total[recent[:, -1:]]
         running = np.concatenate(([0.0], np.cumsum(share)))
         head = np.concatenate(([0], np.cumsum(np.bincount(end, minlength=n + 1))))  # first edge of each end
 

@@ -104,6 +104,27 @@ def test_pieces_are_drawn_without_replacement(pieces):
         assert abs(count / n - expected) < 5 * math.sqrt(expected / n) + 1e-3
 
 
+def test_every_segmentation_counts(pieces):
+    """Log-probabilities are those over all ways to write the text, also within long runs and across blanks."""
+    vocabulary = Pieces(pieces)
+    ids = {p: i for i, p in enumerate(pieces)}
+    texts = ["-" * 30 + "there", "if x:\n        return", "List<?>", "https://example.org/" + "informationretrieval" * 60]
+    for text, found in zip(texts, vocabulary.sample(np.arange(len(texts)), texts, 2)):
+        marked = "▁" + text.replace(" ", "▁")
+        total = [0.0]  # logarithms
+        for end in range(1, len(marked) + 1):
+            ways = [(start, ids.get(marked[start:end])) for start in range(max(0, end - 16), end)]
+            ways = [total[start] + math.log(vocabulary.weight[i]) for start, i in ways if i is not None]
+            total.append(np.logaddexp.reduce(ways or [total[-1] + math.log(vocabulary.rare)]))
+        for own, log_prob, _ in found:
+            assert vocabulary.decode(own.tolist()) == text
+            if vocabulary.byte[10] not in own:
+                assert log_prob == pytest.approx(np.log(vocabulary.weight[own]).sum() - total[-1])
+            else:
+                own = own[own != vocabulary.byte[10]]
+                assert log_prob == pytest.approx(np.log(vocabulary.weight[own]).sum() + math.log(vocabulary.rare) - total[-1])
+
+
 def test_encoding_table(spark, pieces):
     docs = spark.createDataFrame([(1, "some words"), (1, "some words"), (2, None)], "doc_id long, text string")
     rows = encode_samples(docs, pieces, k=2).collect()
