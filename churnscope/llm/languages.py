@@ -5,6 +5,9 @@ language, so the masks at an n-gram's slots, combined by AND, name every languag
 filter contains the n-gram.  A text's hits are counted per language, the hits that a filter
 of its fill gives by chance are taken off, and the language with the largest share of
 known n-grams wins.
+
+Words of one ASCII letter are too short for these n-grams.  A text of nothing else goes to
+the language in whose texts such words are most likely.
 """
 
 from __future__ import annotations
@@ -33,18 +36,22 @@ class LanguageFilters:
     languages: list[str]
     masks: np.ndarray  # one bit per language in each slot
     chance: np.ndarray  # share of unknown n-grams that each filter takes for known
+    letters: np.ndarray  # number of each language's texts with each word of one byte; last, of all its texts
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and the share of the text's n-grams that it knows; ``und`` without a letter."""
         if not text or not self.languages or not any(c.isalpha() for c in text):
             return UNKNOWN, 0.0
+        data = normalised(text)
         seen, hits = 0, np.zeros(len(self.languages))
-        for hashed, good in ngrams(normalised(text), LEAST, MOST, HASH_BITS):
+        for hashed, good in ngrams(data, LEAST, MOST, HASH_BITS):
             found = self._lookup(hashed)[good]
             seen += len(found)
             hits += [np.count_nonzero(found & found.dtype.type(1 << i)) for i in range(len(hits))]
         if not seen:
-            return UNKNOWN, 0.0
+            having, texts = self.letters[:, _letters(data)], self.letters[:, -1]
+            best = int(np.argmax(np.log(texts) + np.log((having + 0.5) / (texts[:, None] + 1)).sum(1)))
+            return self.languages[best], float(np.mean(having[best] > 0))
         share = np.clip((hits / seen - self.chance) / np.maximum(1 - self.chance, 1e-9), 0, 1)
         best = int(np.argmax(share))
         return self.languages[best], float(share[best])
@@ -54,6 +61,11 @@ class LanguageFilters:
         return out & self.masks.take(hashed >> np.uint64(HASH_BITS - SLOT_BITS))
 
 
+def _letters(data: np.ndarray) -> np.ndarray:
+    """Words of one byte."""
+    return data[1:-1][(data[:-2] == 32) & (data[1:-1] != 32) & (data[2:] == 32)]
+
+
 def build_filters(texts: list[tuple[str, str]], least_texts: int = 2) -> LanguageFilters:
     """Filters from (text, language) pairs; an n-gram enters if ``least_texts`` texts of a language have it.
 
@@ -62,6 +74,9 @@ def build_filters(texts: list[tuple[str, str]], least_texts: int = 2) -> Languag
     languages = sorted({lang for _, lang in texts})
     kind = next(t for t, n in ((np.uint8, 8), (np.uint16, 16), (np.uint32, 32), (np.uint64, 64)) if len(languages) <= n)
     masks, chance = np.zeros(1 << SLOT_BITS, kind), np.zeros(len(languages))
+    letters = np.zeros((len(languages), 257))
+    for text, lang in texts:
+        letters[languages.index(lang), [*np.unique(_letters(normalised(text))), 256]] += 1
     for i, lang in enumerate(languages):
         each = [
             np.unique(np.concatenate([h[good] for h, good in ngrams(normalised(t), LEAST, MOST, HASH_BITS)] or [[]]))
@@ -72,7 +87,7 @@ def build_filters(texts: list[tuple[str, str]], least_texts: int = 2) -> Languag
         for slot in (found & np.uint64((1 << SLOT_BITS) - 1), found >> np.uint64(HASH_BITS - SLOT_BITS)):
             masks[slot] |= kind(1 << i)
         chance[i] = np.mean((masks & kind(1 << i)) != 0) ** PROBES
-    return LanguageFilters(languages, masks, chance)
+    return LanguageFilters(languages, masks, chance, letters)
 
 
 def fit_languages(docs: DataFrame, per_language: int = 1500, most_languages: int = 64) -> LanguageFilters:

@@ -148,6 +148,13 @@ def test_languages(spark):
     assert build_filters([]).predict("text") == ("und", 0.0)
 
 
+def test_language_of_single_letters():
+    filters = build_filters([("a house and a tree", "en"), ("a cat", "en"), ("y el mar o la casa", "es"), ("y un gato", "es")])
+    assert filters.predict("A.") == ("en", 1.0) and filters.predict("Y, o: y") == ("es", 1.0)
+    assert filters.predict("q")[0] in ("en", "es")
+    assert filters.predict("7") == ("und", 0.0)
+
+
 def test_toxicity_of_unseen_forms(spark):
     rng = random.Random(2)
     clean = _sentences(rng, ["ta", "lo", "mi", "ne", "ra"], 600)
