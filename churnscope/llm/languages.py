@@ -1,7 +1,7 @@
 """Language identification with bit-sliced Bloom filters.
 
-One table holds the filters of all languages: each slot is a bit mask with one bit per
-language, so the masks at an n-gram's slots, combined by AND, name every language whose
+One table holds the filters of 64 languages, further ones have tables of their own: each slot
+is a bit mask with one bit per language, so the masks at an n-gram's slots, combined by AND, name every language whose
 filter contains the n-gram.  A text's hits are counted per language, the hits that a filter
 of its fill gives by chance are taken off, and the language with the largest share of
 known n-grams wins.
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from churnscope.llm.samples import labelled_sample
@@ -29,12 +30,13 @@ LEAST, MOST = 4, 5
 HASH_BITS = 40
 SLOT_BITS = 19
 PROBES = 2
+WIDTH = 64  # languages of one table
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
     languages: list[str]
-    masks: np.ndarray  # one bit per language in each slot
+    tables: list[tuple[int, np.ndarray]]  # number of languages, and one bit for each in every slot
     chance: np.ndarray  # share of unknown n-grams that each filter takes for known
     letters: np.ndarray  # number of each language's texts with each word of one byte; last, of all its texts
 
@@ -45,9 +47,12 @@ class LanguageFilters:
         data = normalised(text)
         seen, hits = 0, np.zeros(len(self.languages))
         for hashed, good in ngrams(data, LEAST, MOST, HASH_BITS):
-            found = self._lookup(hashed)[good]
-            seen += len(found)
-            hits += [np.count_nonzero(found & found.dtype.type(1 << i)) for i in range(len(hits))]
+            seen += np.count_nonzero(good)
+            known = []
+            for size, masks in self.tables:
+                found = _lookup(masks, hashed)[good]
+                known += [np.count_nonzero(found & found.dtype.type(1 << i)) for i in range(size)]
+            hits += known
         if not seen:
             having, texts = self.letters[:, _letters(data)], self.letters[:, -1]
             best = int(np.argmax(np.log(texts) + np.log((having + 0.5) / (texts[:, None] + 1)).sum(1)))
@@ -56,9 +61,10 @@ class LanguageFilters:
         best = int(np.argmax(share))
         return self.languages[best], float(share[best])
 
-    def _lookup(self, hashed: np.ndarray) -> np.ndarray:
-        out = self.masks.take(hashed & np.uint64((1 << SLOT_BITS) - 1))
-        return out & self.masks.take(hashed >> np.uint64(HASH_BITS - SLOT_BITS))
+
+def _lookup(masks: np.ndarray, hashed: np.ndarray) -> np.ndarray:
+    out = masks.take(hashed & np.uint64((1 << SLOT_BITS) - 1))
+    return out & masks.take(hashed >> np.uint64(HASH_BITS - SLOT_BITS))
 
 
 def _letters(data: np.ndarray) -> np.ndarray:
@@ -67,11 +73,11 @@ def _letters(data: np.ndarray) -> np.ndarray:
 
 
 def build_filters(texts: list[tuple[str, str]], least_texts: int = 2) -> LanguageFilters:
-    """Filters from (text, language) pairs; an n-gram enters if ``least_texts`` texts of a language have it.
-
-    Up to 64 languages.
-    """
+    """Filters from (text, language) pairs; an n-gram enters if ``least_texts`` texts of a language have it."""
     languages = sorted({lang for _, lang in texts})
+    if len(languages) > WIDTH:
+        parts = [languages[i : i + WIDTH] for i in range(0, len(languages), WIDTH)]
+        return _joined([build_filters([x for x in texts if x[1] in own], least_texts) for own in parts])
     kind = next(t for t, n in ((np.uint8, 8), (np.uint16, 16), (np.uint32, 32), (np.uint64, 64)) if len(languages) <= n)
     masks, chance = np.zeros(1 << SLOT_BITS, kind), np.zeros(len(languages))
     letters = np.zeros((len(languages), 257))
@@ -87,13 +93,29 @@ def build_filters(texts: list[tuple[str, str]], least_texts: int = 2) -> Languag
         for slot in (found & np.uint64((1 << SLOT_BITS) - 1), found >> np.uint64(HASH_BITS - SLOT_BITS)):
             masks[slot] |= kind(1 << i)
         chance[i] = np.mean((masks & kind(1 << i)) != 0) ** PROBES
-    return LanguageFilters(languages, masks, chance, letters)
+    return LanguageFilters(languages, [(len(languages), masks)], chance, letters)
+
 
+def _joined(parts: list[LanguageFilters]) -> LanguageFilters:
+    """Filters of all languages in ``parts``."""
+    languages = [lang for p in parts for lang in p.languages]
+    chance, letters = (np.concatenate([getattr(p, name) for p in parts]) for name in ("chance", "letters"))
+    return LanguageFilters(languages, [t for p in parts for t in p.tables], chance, letters)
 
-def fit_languages(docs: DataFrame, per_language: int = 1500, most_languages: int = 64) -> LanguageFilters:
-    """Learn from at most ``per_language`` documents of each ``lang`` value."""
-    rows = labelled_sample(docs, docs, "lang", per_language, most_languages).collect()
-    return build_filters([(r["text"], r["label"]) for r in rows])
+
+def fit_languages(docs: DataFrame, per_language: int = 1500) -> LanguageFilters:
+    """Learn from at most ``per_language`` documents of each ``lang`` value.
+
+    Samples are fetched for ``WIDTH`` languages at a time, which bounds what is held at once.
+    """
+    usable = docs.where("doc_id is not null and lang is not null")
+    languages = sorted(r["lang"] for r in usable.select("lang").distinct().collect())
+    parts = []
+    for first in range(0, len(languages), WIDTH):
+        own = usable.where(F.col("lang").isin(languages[first : first + WIDTH]))
+        rows = labelled_sample(own, own, "lang", per_language, WIDTH).collect()
+        parts.append(build_filters([(r["text"], r["label"]) for r in rows]))
+    return _joined(parts) if parts else build_filters([])
 
 
 def predict_languages(docs: DataFrame, filters: LanguageFilters, text_col: str = "text") -> DataFrame:

@@ -15,7 +15,7 @@ import pytest
 
 from churnscope.llm.chats import Template, digest_chats, format_chats
 from churnscope.llm.decision_lists import fit_decision_list
-from churnscope.llm.languages import build_filters, predict_languages
+from churnscope.llm.languages import build_filters, fit_languages, predict_languages
 from churnscope.llm.personal_data import BASE_KINDS, find_spans, locate_personal_data, mask
 from churnscope.llm.pieces import Pieces, encode_samples, read_pieces
 from churnscope.llm.text_measures import measure_texts
@@ -155,6 +155,12 @@ def test_language_of_single_letters():
     assert filters.predict("7") == ("und", 0.0)
 
 
+def test_many_languages(spark):
+    rows = [(2 * i + k, f"w{i}ord x{i}yz some{i}thing", f"l{i:02}") for i in range(70) for k in range(2)]
+    filters = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert all(filters.predict(text)[0] == lang for _, text, lang in rows)
+
+
 def test_toxicity_of_unseen_forms(spark):
     rng = random.Random(2)
     clean = _sentences(rng, ["ta", "lo", "mi", "ne", "ra"], 600)
