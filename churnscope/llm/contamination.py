@@ -12,8 +12,9 @@ An item found this way counts only if the passage holds both its question and it
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -50,21 +51,41 @@ class Postings:
         self.top = max(self.tops)
 
 
+@dataclass
+class ItemWords:
+    """Words of all items; scores depend on them, however the items are split into indexes."""
+
+    items: int = 0
+    words: int = 0
+    longest: int = LEAST_PASSAGE
+    terms: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
+    spread: np.ndarray = field(default_factory=lambda: np.empty(0))  # number of items with each term
+
+    def add(self, items: Iterable[tuple[int, str, str]]) -> ItemWords:
+        words = [np.concatenate((words_of(q), words_of(a))) for _, q, a in items]
+        self.items += len(words)
+        self.words += sum(map(len, words))
+        self.longest = max([self.longest, *map(len, words)])
+        terms = np.concatenate([self.terms, *map(np.unique, words)]).astype(np.uint64)
+        self.terms, back = np.unique(terms, return_inverse=True)
+        self.spread = np.bincount(back, np.append(self.spread, np.ones(len(terms) - len(self.spread))))
+        return self
+
+
 class ItemIndex:
-    """Index over (id, question, answer) items."""
+    """Index over (id, question, answer) items, which may be a part of those in ``known``."""
 
-    def __init__(self, items: list[tuple[int, str, str]]):
+    def __init__(self, items: list[tuple[int, str, str]], known: ItemWords):
         self.ids = [i for i, _, _ in items]
         self.parts = [[distinct(sequence_hashes(words_of(t), WINDOW)) for t in (q, a)] for _, q, a in items]
         words = [np.concatenate((words_of(q), words_of(a))) for _, q, a in items]
-        self.passage = max([LEAST_PASSAGE, *map(len, words)])
+        self.passage = known.longest
         counts = [np.unique(w, return_counts=True) for w in words]
-        terms, spread = np.unique(np.concatenate([t for t, _ in counts] or [[]]).astype(np.uint64), return_counts=True)
-        idf = np.log(1 + (len(items) - spread + 0.5) / (spread + 0.5))
-        mean = max(1.0, float(np.mean([len(w) for w in words]))) if words else 1.0
+        idf = np.log(1 + (known.items - known.spread + 0.5) / (known.spread + 0.5))
+        mean = max(1.0, known.words / max(known.items, 1))
         lists: dict[int, tuple[list[int], list[float]]] = {}
         for i, (own, n) in enumerate(counts):
-            weight = idf[np.searchsorted(terms, own)] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words[i]) / mean))
+            weight = idf[np.searchsorted(known.terms, own)] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words[i]) / mean))
             for t, w in zip(own.tolist(), (weight / max(weight.sum(), 1e-9)).tolist()):
                 both = lists.setdefault(t, ([], []))
                 both[0].append(i)
@@ -191,7 +212,7 @@ def find_contamination(
     ``answer_overlap`` (shares of their three-word windows) and ``first_word`` of the best passage.
 
     Items are indexed ``block`` at a time, which bounds what goes to the executors; each further
-    block reads the documents once more.  Null ids, null texts and items without words match
+    block reads the documents once more.  The result doesn't depend on ``block``.  Null ids, null texts and items without words match
     nothing.  Repeated documents repeat their rows.
     """
     spark = workers_ready(docs.sparkSession)
@@ -201,8 +222,12 @@ def find_contamination(
     items = items.where("item_id is not null and concat(question, answer) <> ''").distinct()
     chosen = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
 
+    known = ItemWords()
+    for some in batched(items.toLocalIterator(), block):
+        known.add(some)
+
     def against(part: list[tuple[int, str, str]]) -> DataFrame:
-        index = spark.sparkContext.broadcast(ItemIndex(part))
+        index = spark.sparkContext.broadcast(ItemIndex(part, known))
 
         def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

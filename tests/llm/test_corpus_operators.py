@@ -87,6 +87,17 @@ def test_contamination(spark, texts):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1000 + i, i) for i in items}
 
 
+def test_partial_matches_do_not_depend_on_blocks(spark):
+    rng = random.Random(10)
+    words = ["".join(rng.choice("uvwxyz") for _ in range(4)) for _ in range(60)]
+    items = [(i, " ".join(rng.choices(words[i // 2 :], k=12 + i)), " ".join(rng.choices(words, k=8))) for i in range(30)]
+    docs = {100 * k + i: f"{q} {a}"[: -6 * k] for i, q, a in items for k in range(1, 6)}
+    table = spark.createDataFrame(items, "item_id long, question string, answer string")
+    found = [find_contamination(_table(spark, docs), table, overlap=0.1, block=b).collect() for b in (7, 100)]
+    scores = [{(r.doc_id, r.item_id): round(r.score, 9) for r in rows} for rows in found]
+    assert scores[0] == scores[1] and min(scores[0].values()) < 1
+
+
 def test_curve_visits_neighbours(spark):
     cells = spark.createDataFrame([(x, y, z) for x in range(8) for y in range(8) for z in range(8)], "x int, y int, z int")
     path = [(r.x, r.y, r.z) for r in sorted(hilbert_index(cells, ["x", "y", "z"], 3, "at").collect(), key=lambda r: r["at"])]
