@@ -11,24 +11,28 @@ very many rows in one cell still spread over tasks; no task sees more than its r
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from churnscope.llm.storage import store
+from churnscope.operators.ordering import running_totals
 
 
-def _as_numbers(df: DataFrame, columns: list[str]) -> dict[str, Column]:
-    """An order-keeping number for each column; texts give their bytes after what all have in common."""
+def _cuts(df: DataFrame, columns: list[str], parts: int) -> dict[str, list]:
+    """Values that cut the rows into ``parts`` of about equal size, for each column; texts count in full."""
     texts = [c for c in columns if isinstance(df.schema[c].dataType, StringType)]
-    ends = df.agg(*(f(c).alias(f"{k}{i}") for i, c in enumerate(texts) for k, f in (("a", F.min), ("b", F.max)))).first() if texts else None
-    out = {c: F.col(c).cast("double") for c in columns}
-    for i, c in enumerate(texts):
-        same = len(os.path.commonprefix([ends[f"a{i}"] or "", ends[f"b{i}"] or ""]))
-        digits = F.rpad(F.hex(F.substring(F.col(c), same + 1, 6)), 12, "0")
-        out[c] = F.conv(F.substring(digits, 1, 12), 16, 10).cast("double")
+    numbers = [c for c in columns if c not in texts]
+    out = {}
+    if numbers:
+        shares = [i / parts for i in range(1, parts)]
+        found = df.agg(*(F.percentile_approx(F.col(c).cast("double"), shares, 10_000) for c in numbers)).first()
+        out = {c: sorted(set(own or [0.0])) for c, own in zip(numbers, found)}
+    for c in texts:
+        sizes = df.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("value")).agg(F.count("*").alias("size"))
+        sizes = running_totals(sizes, [], [("value", True)], ["size"], position=None, totals=True)
+        cut = sizes.where(f"(cum_size - size) * {parts} div total_size < least(cum_size * {parts} div total_size, {parts - 1})")
+        out[c] = [r["value"] for r in cut.select("value").collect()] or [""]
     return out
 
 
@@ -67,16 +71,16 @@ def hilbert_shards(df: DataFrame, columns: list[str], id_col: str, shards: int,
     curve are ordered by id, then arbitrarily but once and for all.  An empty table stays empty.
     """
     df = df.drop("curve", "shard", "slot")
-    numbers = _as_numbers(df, columns)
-    df = df.withColumns({f"_number{i}": n for i, n in enumerate(numbers.values())})
-    shares = [i / ((1 << bits) - 1) for i in range(1, (1 << bits) - 1)]
-    cuts = df.agg(*(F.percentile_approx(f"_number{i}", shares, 10_000) for i in range(len(columns)))).first()
-    cells = {}
-    for i in range(len(columns)):
-        listed = ", ".join(f"{cut}D" for cut in sorted(set(cuts[i] or [0.0])))
-        cells[f"_cell{i}"] = F.expr(f"if(_number{i} is null, 0, 1 + size(filter(array({listed}), c -> c < _number{i})))")
+    cuts = _cuts(df, columns, (1 << bits) - 1)
+
+    def cell(c: str) -> Column:
+        value = F.col(c) if isinstance(df.schema[c].dataType, StringType) else F.col(c).cast("double")
+        below = F.filter(F.array(*map(F.lit, cuts[c])), lambda cut: cut < value)
+        return F.when(value.isNull(), 0).otherwise(1 + F.size(below))
+
+    cells = {f"_cell{i}": cell(c) for i, c in enumerate(columns)}
     placed = hilbert_index(df.withColumns(cells), list(cells), bits, "curve")
-    placed = placed.drop(*cells, *(f"_number{i}" for i in range(len(columns))))
+    placed = placed.drop(*cells)
     ordered = placed.repartitionByRange("curve", id_col).sortWithinPartitions("curve", id_col)
     ordered = store(
         ordered.withColumns({

@@ -113,3 +113,9 @@ def test_shards(spark):
     assert {len(s) for s in shards.values()} <= {25, 26} and len(shards) == 8
     assert all(sorted(s) == list(range(len(s))) for s in shards.values())
     assert hilbert_shards(df.limit(0), ["source", "size"], "id", 8).count() == 0
+
+
+def test_shards_tell_long_texts_apart(spark):
+    rows = [(i, f"https://www.example.org/{i % 20:02}", 1) for i in range(200)] + [(200, "archive", 1)]
+    sharded = hilbert_shards(spark.createDataFrame(rows, "id long, source string, size long"), ["source", "size"], "id", 10)
+    assert sharded.select("source", "shard").distinct().count() <= 21 + 9
