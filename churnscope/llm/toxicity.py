@@ -84,10 +84,8 @@ def train(texts: list[tuple[str, int]], dim: int = 8, epochs: int = 6, rate: flo
     if len(texts) >= 50:
         used = [x for i, x in enumerate(texts) if i % 5]
     bags, owner = [], []
-    for i, (text, toxic) in enumerate(used):
+    for i, (text, _) in enumerate(used):
         parts = _passages(text)
-        if not toxic and len(parts) > 24:
-            parts = [parts[j] for j in rng.choice(len(parts), 24, replace=False)]
         bags += parts
         owner += [i] * len(parts)
     owner = np.array(owner)

@@ -174,6 +174,15 @@ def test_toxicity_of_unseen_forms(spark):
     assert 0 < train([]).score("x") < 1
 
 
+def test_all_of_a_long_clean_text_is_learned():
+    rng = random.Random(6)
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(7))
+    clean = [" ".join(word("abcdefghijklm") for _ in range(600)) for _ in range(5)]
+    toxic = [" ".join(word("nopqrstuvwxyz") for _ in range(6)) for _ in range(40)]
+    model = train([(t, 0) for t in clean] + [(t, 1) for t in toxic])
+    assert max(model.worst(t) for t in clean) < -2
+
+
 def test_measures_and_rules(spark):
     rng = random.Random(4)
     texts = [(i, t) for i, t in enumerate(ODD) if i != 4]
