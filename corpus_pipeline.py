@@ -29,11 +29,15 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Rows without an id can't be compared and stay.
+    Different texts under one id are different documents; rows equal in both count once.  Rows
+    without an id can't be compared and stay.
     """
-    first = similar_groups(docs).where("doc = component").select(F.col("doc").alias("doc_id")).distinct()
-    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id is null"))
+    named = docs.where("doc_id is not null").withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = similar_groups(named, id_col="_row").select(F.col("doc").alias("_row"), "component")
+    ids = named.select("_row", "doc_id").distinct()
+    first = groups.join(ids, "_row").groupBy("component").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
+    kept = named.join(first.select("first._row"), "_row", "left_semi").dropDuplicates(["_row"])
+    return kept.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from churnscope.llm.contamination import find_contamination, split_items
 from churnscope.llm.curve_shards import hilbert_index, hilbert_shards
 from churnscope.llm.repeated_passages import LENGTH, remove_repeats
 from churnscope.llm.similar_sets import similar_groups
+from corpus_pipeline import one_of_each_group
 
 SCHEMA = "doc_id long, text string, component int, key string"
 
@@ -60,6 +61,14 @@ def test_groups_are_exact(spark, texts):
     assert similar_groups(_table(spark, {}).limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_stay(spark):
+    words = {k: " ".join(f"{k}{i}" for i in range(30)) for k in "abc"}
+    rows = [(1, words["a"]), (2, words["a"]), (2, words["b"]), (2, words["b"]), (2, words["c"]), (None, words["a"])]
+    kept = one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    expected = [(1, words["a"]), (2, words["b"]), (2, words["c"]), (None, words["a"])]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_repeats_are_removed_exactly(spark, texts):
     seen: set[bytes] = set()
     expected = {}
