@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.llm.boosted_quality import fit_quality, score_quality
 from churnscope.llm.contamination import find_contamination, split_items
 from churnscope.llm.curve_shards import hilbert_shards
 from churnscope.llm.decision_lists import fit_decision_list
 from churnscope.llm.languages import fit_languages, predict_languages
 from churnscope.llm.personal_data import locate_personal_data
+from churnscope.llm.phrases import collocations
 from churnscope.llm.pieces import encode_samples, read_pieces
+from churnscope.llm.ranked_search import search
 from churnscope.llm.repeated_passages import remove_repeats
 from churnscope.llm.similar_sets import similar_groups
 from churnscope.llm.storage import store
@@ -95,3 +98,24 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the group of near copies it belongs to."""
     found = similar_groups(_table(spark, base_dir, "documents"))
     return found.select(F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def corpus_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each language's phrases of two or three words that stand together most."""
+    return collocations(_table(spark, base_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels of four fifths of them."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, base_dir, "labels").where(_fold(5) != 0)
+    scored = score_quality(docs, fit_quality(docs, labels))
+    return scored.select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.3).cast("int").alias("predicted"),
+    )
