@@ -33,7 +33,7 @@ def hashed(words: Columns) -> np.ndarray:
 
 
 class Table:
-    """Hash table with open addressing; at most half full."""
+    """Hash table with open addressing; at most two thirds full."""
 
     def __init__(self, size: int = 1024):
         self.words = tuple(np.zeros(size, np.uint64) for _ in range(3))
@@ -41,9 +41,9 @@ class Table:
         self.used = 0
 
     def add(self, words: Columns, counts: np.ndarray) -> None:
-        if 2 * (self.used + len(counts)) > len(self.counts):
+        if 3 * (self.used + len(counts)) > 2 * len(self.counts):
             old, size = self.entries(), len(self.counts)
-            while 2 * (self.used + len(counts)) > size:
+            while 3 * (self.used + len(counts)) > 2 * size:
                 size *= 2
             self.__init__(size)
             self._put(*old)

@@ -22,7 +22,9 @@ from churnscope.llm.storage import store, workers_ready
 from churnscope.llm.text_bytes import slices
 
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else 10 if c in b".,;:!?\n\v\f\r" else 32 if c == 9 else c for c in range(256))
-HELD = 2_000_000  # sequences that a task holds before it spills
+HELD = 1_000_000  # sequences that a task holds before it spills
+WAITING = 4 << 20  # bytes of text that are counted at once
+SLICE = 1 << 20
 RUN = "part int, lang string, first binary, second binary, third binary, counts binary, texts binary"
 
 
@@ -66,23 +68,36 @@ def _count(docs: DataFrame, parts: int) -> DataFrame:
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, tuple[Trie, dict[int, bytes]]] = {}
-        for batch in batches:
-            by: dict[str, list[bytes]] = {}
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                by.setdefault(lang, []).append((text.as_py() or "").encode("utf-8", "replace"))
-            for lang, found in by.items():
+        waiting: dict[str, list[bytes]] = {}
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            """Count the waiting texts; what a full trie gives up comes out."""
+            while waiting:
+                lang, found = waiting.popitem()
                 trie, texts = tries.setdefault(lang, (Trie(), {}))
-                for part in slices(b"\n".join(found).translate(_FOLD), b"\n"):
+                for part in slices(b"\n".join(found).translate(_FOLD), b"\n", SLICE):
                     words, counts, new = _sequences(part)
                     trie.add(words, counts)
                     texts |= new
                     if sum(t.used for t, _ in tries.values()) > HELD:
-                        for other, (largest, held) in tries.items():
-                            for run in largest.spill(largest.used // 2):
-                                yield from (batch_of([r]) for r in _runs(other, *run, held, parts))
-        for lang, (trie, texts) in tries.items():
-            for run in trie.spill(0):
-                yield from (batch_of([r]) for r in _runs(lang, *run, texts, parts))
+                        yield from spilled(2)
+
+        def spilled(share: int) -> Iterator[pa.RecordBatch]:
+            for lang, (trie, texts) in tries.items():
+                for run in trie.spill(trie.used // share if share else 0):
+                    yield from (batch_of([r]) for r in _runs(lang, *run, texts, parts))
+
+        size = 0
+        for batch in batches:
+            for lang, text in zip(*batch.columns):
+                data = (text.as_py() or "").encode("utf-8", "replace")
+                waiting.setdefault(lang.as_py(), []).append(data)
+                size += len(data)
+                if size > WAITING:
+                    yield from counted()
+                    size = 0
+        yield from counted()
+        yield from spilled(0)
 
     return docs.mapInArrow(each, RUN)
 
