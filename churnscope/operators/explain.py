@@ -22,17 +22,17 @@ Permutation importance
 ----------------------
 For each repeat a seeded hash ranks the rows; the row at id-rank ``k`` receives
 the raw value of the row at hash-rank ``k`` -- a permutation built from two
-distributed ranks and equi-joins.  All (feature, repeat) variants of the features
-that the model uses are stacked into one DataFrame, scored in one pass and reduced
-with the grouped average precision, so 19 x 20 rescorings are a single distributed job.
+distributed ranks and equi-joins.  Only the leaves whose path asks for the shuffled
+feature can change a row's score, so each task takes the unshuffled sum and adds what
+these leaves gain or lose.  One pass over the paired rows scores every feature, and one
+grouped average precision reduces all (feature, repeat) variants together.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 import numpy as np
@@ -40,8 +40,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.operators import metrics as M
-from churnscope.operators.features import FeatureSpec, encode
-from churnscope.operators.models import score
+from churnscope.operators.features import FeatureSpec, with_slots
 from churnscope.operators.ordering import running_totals
 from churnscope.session import ship_package
 
@@ -62,6 +61,16 @@ class TreeTable:
     base_value: float
     n_features: int
 
+    def used(self) -> list[int]:
+        """Slots that some tree splits on, in ascending order."""
+        return sorted({f for leaf in self.leaves for f in leaf.features})
+
+    def narrowed(self) -> "TreeTable":
+        """The same trees over the used slots alone."""
+        place = {slot: i for i, slot in enumerate(self.used())}
+        leaves = [replace(leaf, features=[place[f] for f in leaf.features]) for leaf in self.leaves]
+        return TreeTable(leaves, self.base_value, len(place))
+
 
 def read_trees(spark: SparkSession, model_path: str, tree_weights: Sequence[float], n_features: int,
                scale: float = 2.0) -> TreeTable:
@@ -111,6 +120,13 @@ def _subset_weights(d: int) -> dict[int, float]:
     return {s: math.factorial(s) * math.factorial(d - s - 1) / math.factorial(d) for s in range(d)}
 
 
+def _satisfied(x: np.ndarray, feature: int, conditions: list[tuple[float, bool]]) -> np.ndarray:
+    ok = np.ones(len(x), dtype=bool)
+    for threshold, left in conditions:
+        ok &= (x[:, feature] <= threshold) if left else (x[:, feature] > threshold)
+    return ok
+
+
 def shap_matrix(table: TreeTable, x: np.ndarray) -> np.ndarray:
     """Tree SHAP values (rows x features) for a dense batch ``x``."""
     n = x.shape[0]
@@ -119,13 +135,7 @@ def shap_matrix(table: TreeTable, x: np.ndarray) -> np.ndarray:
         d = len(leaf.features)
         if d == 0:
             continue
-        o = []
-        for f, conds in zip(leaf.features, leaf.conditions):
-            ok = np.ones(n, dtype=bool)
-            col = x[:, f]
-            for thr, left in conds:
-                ok &= (col <= thr) if left else (col > thr)
-            o.append(ok.astype(np.float64))
+        o = [_satisfied(x, f, conds).astype(np.float64) for f, conds in zip(leaf.features, leaf.conditions)]
         w = _subset_weights(d)
         for a in range(d):
             others = [b for b in range(d) if b != a]
@@ -148,21 +158,21 @@ def shap_arrays(
     id_col: str = "employee_id",
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Per row: ``_phi`` (one value per encoded slot) and ``_rolled`` (one per original feature).
+    """Per row: ``_phi`` (one value for each used slot) and ``_rolled`` (one per original feature).
 
     Both are computed in the same task: rolling slots up to their source feature is
     a row-local sum, so no shuffle is needed.  ``keep`` columns are carried through.
     """
-    slots = spec.slots()
     index = {f: i for i, f in enumerate(features)}
-    unknown = sorted({src for _, _, src in slots if src not in index})
+    unknown = sorted({c for c, _, _ in spec.blocks()} - set(index))
     if unknown:
         raise ValueError(f"slots map to unknown features: {unknown}")
-    owner = np.array([index[src] for _, _, src in slots], dtype=np.int64)
+    used, narrow = table.used(), table.narrowed()
+    owner = np.array([index[spec.owner(slot)] for slot in used], dtype=np.int64)
     n_feat = len(features)
     keep = list(keep)
     ship_package(rows.sparkSession)
-    encoded = rows.select(F.col(id_col).alias("_id"), *keep, encode(spec).alias("_x"))
+    encoded = with_slots(rows, spec, "_x", used).select(F.col(id_col).alias("_id"), *keep, "_x")
     out_schema = ", ".join(
         ["_id string"] + [f"{f.name} {f.dataType.simpleString()}" for f in encoded.schema.fields if f.name in keep]
         + ["_phi array<double>", "_rolled array<double>"]
@@ -173,7 +183,7 @@ def shap_arrays(
             if len(pdf) == 0:
                 continue
             x = np.vstack(pdf["_x"].to_numpy()).astype(np.float64)
-            phi = shap_matrix(table, x)
+            phi = shap_matrix(narrow, x)
             rolled = np.zeros((phi.shape[0], n_feat))
             np.add.at(rolled, (slice(None), owner), phi)
             out = pdf.drop(columns=["_x"])
@@ -184,11 +194,17 @@ def shap_arrays(
     return encoded.mapInPandas(explain, out_schema)
 
 
-def tree_shap(arrays: DataFrame, base_value: float, id_col: str = "employee_id") -> DataFrame:
+def tree_shap(arrays: DataFrame, table: TreeTable, id_col: str = "employee_id") -> DataFrame:
     """``(id, position, shap_value, base_value)`` for every row and encoded slot."""
-    return arrays.select(
-        F.col("_id").alias(id_col), F.posexplode("_phi").alias("position", "shap_value")
-    ).select(id_col, F.col("position").cast("long"), "shap_value", F.lit(base_value).alias("base_value"))
+    used = table.used()
+    unused = sorted(set(range(table.n_features)) - set(used))
+    positions = F.array(*[F.lit(p) for p in used]).cast("array<bigint>")
+    zeros = F.array(*[F.lit(p) for p in unused]).cast("array<bigint>")
+    cells = F.concat(
+        F.zip_with(positions, "_phi", lambda p, v: F.struct(p.alias("position"), v.alias("shap_value"))),
+        F.transform(zeros, lambda p: F.struct(p.alias("position"), F.lit(0.0).alias("shap_value"))),
+    )
+    return arrays.select(F.col("_id").alias(id_col), F.inline(cells)).withColumn("base_value", F.lit(table.base_value))
 
 
 def rollup(arrays: DataFrame, features: Sequence[str], id_col: str = "employee_id") -> DataFrame:
@@ -230,17 +246,34 @@ def local_explanations(examples: DataFrame, rolled: DataFrame, top_n: int = 5) -
     )
 
 
-def used_features(model, spec: FeatureSpec, features: Sequence[str]) -> list[str]:
-    """The raw features that a tree model splits on; all of them for other models."""
-    if not hasattr(model, "trees"):
-        return list(features)
-    positions = {int(p) for p in re.findall(r"feature (\d+)", model.toDebugString)}
-    used = {source for position, _, source in spec.slots() if position in positions}
-    return [f for f in features if f in used]
+UNIT = 2.0**40  # leaf values are summed as whole multiples of 1 / UNIT, so equal leaves give equal scores
+
+
+def shuffled_margins(table: TreeTable, owner: Sequence[int], x: np.ndarray, donor: np.ndarray) -> np.ndarray:
+    """Log-odds of each row as it is (first column), then with one feature after the other from ``donor``.
+
+    ``owner`` numbers the raw feature of each column.
+    """
+    out = np.zeros((len(x), 1 + max(owner, default=-1) + 1), np.int64)
+    for leaf in table.leaves:
+        own: dict[int, np.ndarray] = {}
+        given: dict[int, np.ndarray] = {}
+        for f, conditions in zip(leaf.features, leaf.conditions):
+            for met, values in ((own, x), (given, donor)):
+                met[owner[f]] = met.get(owner[f], True) & _satisfied(values, f, conditions)
+        value = round(leaf.value * UNIT)
+        reached = np.logical_and.reduce([np.ones(len(x), bool), *own.values()])
+        out[:, 0] += value * reached
+        for g in own:
+            others = [met for h, met in own.items() if h != g]
+            now = np.logical_and.reduce([given[g], *others])
+            out[:, 1 + g] += value * (now.astype(np.int64) - reached)
+    out[:, 1:] += out[:, :1]
+    return out
 
 
 def permutation_importance(
-    model,
+    table: TreeTable,
     spec: FeatureSpec,
     rows: DataFrame,
     features: Sequence[str],
@@ -252,39 +285,42 @@ def permutation_importance(
 ) -> DataFrame:
     """Mean and population deviation of the drop in average precision per shuffled raw feature.
 
-    Only features that the model uses are shuffled and scored again; shuffling another one
-    can't change a score, so its importance is 0.
+    Shuffling a feature that no tree splits on can't change a score, so its importance is 0.
     """
-    used = used_features(model, spec, features)
-    types = {f: rows.schema[f].dataType for f in features}
-    baseline_scored = score(model, rows.select(id_col, label, *features), spec).withColumn("_g", F.lit(0))
-    # one aggregate value: the unshuffled average precision
-    base_ap = M.ranking_metrics(baseline_scored, ["_g"], buckets).first()["pr_auc"]
+    spark = rows.sparkSession
+    slots, narrow = table.used(), table.narrowed()
+    used = [f for f in features if f in {spec.owner(s) for s in slots}]
+    owner = [used.index(spec.owner(s)) for s in slots]
+    encoded = with_slots(rows, spec, "_x", slots).select(id_col, label, "_x")
 
     # in each repeat, the row at position k of the id order takes values of the row at position k of a hash order
     reps = F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("repeat")
-    takers = running_totals(rows.select(id_col, label, *used), [], [(id_col, True)], position="_k", buckets=buckets)
+    takers = running_totals(encoded, [], [(id_col, True)], position="_k", buckets=buckets)
     hashed = rows.select(id_col, reps).withColumn("_h", F.xxhash64(F.col(id_col), F.col("repeat") + F.lit(seed)))
     order = running_totals(hashed, ["repeat"], [("_h", True), (id_col, True)], position="_k", buckets=buckets)
-    donors = order.join(rows.select(id_col, *[F.col(f).alias(f"_d_{f}") for f in used]), id_col).drop(id_col, "_h")
-    paired = takers.join(donors, "_k")
-
-    feats = F.explode(F.array(*[F.lit(f) for f in used]).cast("array<string>")).alias("_feature")
-    stacked = paired.select("*", feats).select(
-        id_col, label, "repeat", "_feature",
-        *[F.when(F.col("_feature") == f, F.col(f"_d_{f}")).otherwise(F.col(f)).alias(f) for f in used],
-        *[F.lit(None).cast(types[f]).alias(f) for f in features if f not in used],
-    )
-    scored = score(model, stacked, spec)
-    ap = M.ranking_metrics(scored, ["_feature", "repeat"], buckets).select("_feature", "repeat", "pr_auc")
-    # rounding removes summation-order noise, so an unused feature drops by exactly 0
-    drops = ap.select(
-        F.col("_feature").alias("feature"), F.round(F.lit(base_ap) - F.col("pr_auc"), 12).alias("drop")
-    )
-    per = drops.groupBy("feature").agg(
-        F.avg("drop").alias("importance_mean"), F.stddev_pop("drop").alias("importance_std")
-    )
-    unused = [(f, 0.0, 0.0) for f in features if f not in used]
-    per = per.unionByName(rows.sparkSession.createDataFrame(unused, per.schema))
+    donors = order.join(encoded.select(id_col, F.col("_x").alias("_donor")), id_col).select("_k", "repeat", "_donor")
+    paired = takers.join(donors, "_k").select("repeat", F.col(label).cast("long").alias("label"), "_x", "_donor")
+    ship_package(spark)
+
+    def variants(batches):
+        for pdf in batches:
+            if len(pdf):
+                x, donor = (np.vstack(pdf[c].to_numpy()).astype(np.float64) for c in ("_x", "_donor"))
+                out = pdf[["repeat", "label"]].copy()
+                out["_scores"] = list(shuffled_margins(narrow, owner, x, donor) / UNIT)
+                yield out
+
+    scored = paired.mapInPandas(variants, "repeat int, label long, _scores array<double>")
+    scored = scored.select("repeat", "label", F.posexplode("_scores").alias("_variant", "score"))
+    ap = M.ranking_metrics(scored, ["_variant", "repeat"], buckets).select("_variant", "repeat", "pr_auc")
+    # a row for each feature and repeat: windows over this table are small
+    whole = F.max(F.when(F.col("_variant") == 0, F.col("pr_auc"))).over(Window.partitionBy("repeat"))
+    # rounding removes summation-order noise, so a feature without effect drops by exactly 0
+    drops = ap.withColumn("drop", F.round(whole - F.col("pr_auc"), 12))
+    per = drops.groupBy("_variant").agg(F.avg("drop").alias("mean"), F.stddev_pop("drop").alias("std"))
+    names = spark.createDataFrame([(f, 1 + used.index(f) if f in used else None) for f in features], "feature string, _variant int")
     w = Window.partitionBy(F.lit(1)).orderBy(F.desc("importance_mean"), "feature")
-    return per.select(F.row_number().over(w).cast("long").alias("rank"), "feature", "importance_mean", "importance_std")
+    found = names.join(per, "_variant", "left").select(
+        "feature", F.coalesce("mean", F.lit(0.0)).alias("importance_mean"), F.coalesce("std", F.lit(0.0)).alias("importance_std")
+    )
+    return found.select(F.row_number().over(w).cast("long").alias("rank"), "feature", "importance_mean", "importance_std")

@@ -8,22 +8,23 @@
 * Indicators: one slot per training category (code-point order, none dropped);
   an unseen category gives all zeros.
 
-Every statistic is one grouped aggregate over the training rows and reaches the
-driver as a handful of numbers and vocabularies.  Encoding is a single projection
-of SQL expressions that builds an ``array<double>``, so it runs inside generated
-code on every executor and works the same on any split.
+Fill values and scaling reach the driver as a handful of numbers.  Vocabularies stay a
+table, however many categories a feature has: encoding looks a row's categories up with
+one left join for each categorical feature, which is a broadcast join as long as the
+vocabulary is small.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnscope.operators.ordering import running_totals
 from churnscope.operators.profiling import stacked
+from churnscope.session import new_job_dir
 
 CATEGORICAL, NUMERIC = "categorical", "numeric"
 
@@ -55,9 +56,12 @@ def feature_kinds(selection: DataFrame) -> DataFrame:
     )
 
 
+VOCABULARY = "feature string, category string, category_index bigint"
+
+
 @dataclass
 class FeatureSpec:
-    """The fitted encoding: fill values, scaling and vocabularies (all small)."""
+    """The fitted encoding.  Slots are the numeric features, then one block per categorical feature."""
 
     numeric: list[str]
     categorical: list[str]
@@ -65,20 +69,26 @@ class FeatureSpec:
     modes: dict[str, str | None] = field(default_factory=dict)
     means: dict[str, float] = field(default_factory=dict)
     scales: dict[str, float] = field(default_factory=dict)
-    vocab: dict[str, list[str]] = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)  # number of training categories
+    vocabulary: str = ""  # folder of the table that VOCABULARY describes
     standardize: bool = True
 
-    def slots(self) -> list[tuple[int, str, str]]:
-        """``(position, encoded_name, source_feature)`` for every slot of the vector."""
-        out = [(i, c, c) for i, c in enumerate(self.numeric)]
+    def blocks(self) -> list[tuple[str, int, int]]:
+        """``(feature, first slot, number of slots)`` in slot order."""
+        out = [(c, i, 1) for i, c in enumerate(self.numeric)]
         for c in self.categorical:
-            for v in self.vocab.get(c, []):
-                out.append((len(out), f"{c}_{v}", c))
+            out.append((c, sum(b[2] for b in out), self.sizes.get(c, 0)))
         return out
 
+    def width(self) -> int:
+        return sum(size for _, _, size in self.blocks())
+
+    def owner(self, slot: int) -> str:
+        """The raw feature behind a slot."""
+        return next(c for c, start, size in self.blocks() if start <= slot < start + size)
+
     def unscaled(self) -> "FeatureSpec":
-        return FeatureSpec(self.numeric, self.categorical, self.medians, self.modes, self.means,
-                           self.scales, self.vocab, standardize=False)
+        return replace(self, standardize=False)
 
 
 def _finite(c: str) -> Column:
@@ -157,65 +167,92 @@ def scaling(train: DataFrame, numeric: list[str], medians: dict[str, float | Non
     return one.select(F.inline(rows))
 
 
-def vocabularies(train: DataFrame, categorical: list[str], modes_: dict[str, str | None]) -> DataFrame:
+def vocabularies(
+    train: DataFrame, categorical: list[str], modes_: dict[str, str | None], buckets: int | None = None
+) -> DataFrame:
     """Distinct filled training values per categorical column with a 0-based code-point rank."""
     cells = F.array(*[
         F.struct(F.lit(c).alias("feature"), filled_categorical(c, modes_.get(c)).alias("category"))
         for c in categorical
     ])
     distinct = train.select(F.inline(cells)).filter(F.col("category").isNotNull()).distinct()
-    # one row per distinct category: the vocabulary is small, so a window per feature is cheap
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("feature").orderBy("category")
-    return distinct.withColumn("category_index", (F.row_number().over(w) - 1).cast("long"))
+    ranked = running_totals(distinct, ["feature"], [("category", True)], position="category_index", buckets=buckets)
+    return ranked.select("feature", "category", F.col("category_index").cast("long").alias("category_index"))
 
 
 def fit_features(
     train: DataFrame, numeric: list[str], categorical: list[str],
     buckets: int | None = None,
 ) -> FeatureSpec:
-    """Fit fill values, scaling and vocabularies on training rows; collect the small results."""
-    med = {r.feature: r.median for r in exact_medians(train, numeric, buckets).collect()}
-    mod = {r.feature: r.mode_value for r in modes(train, categorical).collect()}
-    sc = scaling(train, numeric, med).collect()
-    vocab: dict[str, list[str]] = {c: [] for c in categorical}
-    for r in vocabularies(train, categorical, mod).orderBy("feature", "category_index").collect():
-        vocab[r.feature].append(r.category)
+    """Fit fill values and scaling on training rows, and write their vocabularies to the shared folder."""
+    spark = train.sparkSession
+    med = {r.feature: r.median for r in exact_medians(train, numeric, buckets).collect()} if numeric else {}
+    mod = {r.feature: r.mode_value for r in modes(train, categorical).collect()} if categorical else {}
+    sc = scaling(train, numeric, med).collect() if numeric else []
+    path, sizes = new_job_dir(spark, "vocabulary"), {}
+    if categorical:
+        vocabularies(train, categorical, mod, buckets).write.parquet(path)
+        sizes = {r["feature"]: r["count"] for r in read_vocabulary(spark, path).groupBy("feature").count().collect()}
     return FeatureSpec(
         numeric=numeric, categorical=categorical, medians=med, modes=mod,
-        means={r.feature: r.mean for r in sc}, scales={r.feature: r.scale for r in sc}, vocab=vocab,
+        means={r.feature: r.mean for r in sc}, scales={r.feature: r.scale for r in sc}, sizes=sizes, vocabulary=path,
     )
 
 
-def encode(spec: FeatureSpec) -> Column:
-    """``array<double>`` of every slot, as one SQL expression."""
-    parts: list[Column] = []
-    for c in spec.numeric:
-        x = filled_numeric(c, spec.medians.get(c))
-        if spec.standardize:
-            x = (x - F.lit(spec.means.get(c) or 0.0)) / F.lit(spec.scales.get(c) or 1.0)
-        parts.append(x.cast("double"))
+def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(VOCABULARY).parquet(path)
+
+
+def with_categories(df: DataFrame, spec: FeatureSpec, features: Sequence[str] | None = None) -> DataFrame:
+    """Add ``_category_<feature>``: the row's place in the vocabulary, or its size for an unseen value."""
     for c in spec.categorical:
-        v = filled_categorical(c, spec.modes.get(c))
-        for cat in spec.vocab.get(c, []):
-            parts.append(F.when(v == F.lit(cat), F.lit(1.0)).otherwise(F.lit(0.0)))
-    return F.array(*parts)
+        size = spec.sizes.get(c, 0)
+        if not size or (features is not None and c not in features):
+            continue
+        own = read_vocabulary(df.sparkSession, spec.vocabulary).filter(F.col("feature") == c)
+        own = own.select(F.col("category").alias("_seen"), F.col("category_index").alias("_at"))
+        joined = df.withColumn("_value", filled_categorical(c, spec.modes.get(c))).join(own, F.col("_value") == F.col("_seen"), "left")
+        df = joined.withColumn(f"_category_{c}", F.coalesce("_at", F.lit(size))).drop("_value", "_seen", "_at")
+    return df
+
+
+def numeric_slot(spec: FeatureSpec, c: str) -> Column:
+    x = filled_numeric(c, spec.medians.get(c))
+    if spec.standardize:
+        x = (x - F.lit(spec.means.get(c) or 0.0)) / F.lit(spec.scales.get(c) or 1.0)
+    return x.cast("double")
+
+
+def with_slots(df: DataFrame, spec: FeatureSpec, out: str, slots: Sequence[int] | None = None) -> DataFrame:
+    """Add ``out``, an ``array<double>`` of all slots or of the given ones; an unseen category gives zeros."""
+    if slots is None:
+        df = with_categories(df, spec)
+        blocks = [F.array(*[numeric_slot(spec, c) for c in spec.numeric]).cast("array<double>")]
+        for c in spec.categorical:
+            if size := spec.sizes.get(c, 0):
+                blocks.append(F.expr(f"transform(sequence(0, {size - 1}), i -> double(i = `_category_{c}`))"))
+        value = F.concat(*blocks)
+    else:
+        starts = {c: start for c, start, _ in spec.blocks()}
+        df = with_categories(df, spec, {spec.owner(s) for s in slots})
+        owners = [(s, spec.owner(s)) for s in slots]
+        value = F.array(*[
+            numeric_slot(spec, c) if c in spec.numeric else (F.col(f"_category_{c}") == s - starts[c]).cast("double")
+            for s, c in owners
+        ]).cast("array<double>")
+    return df.withColumn(out, value).drop(*[f"_category_{c}" for c in spec.categorical])
 
 
 def lineage(spark: SparkSession, spec: FeatureSpec) -> DataFrame:
-    return spark.createDataFrame(spec.slots(), "position bigint, encoded_name string, source_feature string")
-
-
-def spec_to_frames(spark: SparkSession, spec: FeatureSpec) -> dict[str, DataFrame]:
-    """The fitted statistics as tables (for reports and for saving next to a model)."""
-    return {
-        "medians": spark.createDataFrame([(c, spec.medians.get(c)) for c in spec.numeric], "feature string, median double"),
-        "modes": spark.createDataFrame([(c, spec.modes.get(c)) for c in spec.categorical], "feature string, mode_value string"),
-        "scaling": spark.createDataFrame(
-            [(c, spec.means.get(c), spec.scales.get(c)) for c in spec.numeric], "feature string, mean double, scale double"),
-        "vocabulary": spark.createDataFrame(
-            [(c, v, i) for c in spec.categorical for i, v in enumerate(spec.vocab.get(c, []))],
-            T.StructType([T.StructField("feature", T.StringType()), T.StructField("category", T.StringType()),
-                          T.StructField("category_index", T.LongType())])),
-    }
+    """``position``, ``encoded_name`` and ``source_feature`` of every slot."""
+    blocks = spark.createDataFrame(spec.blocks(), "source_feature string, start bigint, size bigint")
+    numeric = blocks.filter(F.col("source_feature").isin(spec.numeric)).select(
+        F.col("start").alias("position"), F.col("source_feature").alias("encoded_name"), "source_feature"
+    )
+    if not any(spec.sizes.values()):
+        return numeric
+    words = read_vocabulary(spark, spec.vocabulary).join(blocks, F.col("feature") == F.col("source_feature"))
+    return numeric.unionByName(words.select(
+        (F.col("start") + F.col("category_index")).alias("position"),
+        F.concat_ws("_", "feature", "category").alias("encoded_name"), "source_feature",
+    ))

@@ -1,36 +1,37 @@
 """Model training, persistence and scoring on MLlib.
 
-Feature vectors hold the slots of :func:`churnscope.operators.features.encode`:
+Feature vectors hold the slots of :class:`churnscope.operators.features.FeatureSpec`:
 numeric slots as SQL expressions, indicator blocks from MLlib's one-hot encoder,
-assembled into sparse MLlib vectors for fitting and dense ones for scoring.  Models:
+assembled into sparse MLlib vectors.  Models:
 
 * prevalence baseline: the training positive rate for every row;
 * logistic regression: minimises ``0.5 * |w|^2 + sum of log-loss`` (inverse
   strength 1, unpenalised intercept, no class weights), which in MLlib's
   mean-loss form is ``regParam = 1 / n_train`` without internal standardization;
-* random forest: seeded, square-root feature sampling;
+* random forest: seeded, square-root feature sampling, grown to pure leaves or a given depth;
 * boosted trees: log-loss, 100 trees of depth 3, rate 0.1, every row in every tree.
 
-A saved model is a folder with the MLlib model, the fitted feature encoding as
-JSON and a SHA-256 digest over all files, verified again before scoring.
+A saved model is a folder with the MLlib model, the vocabulary, the rest of the fitted
+encoding as JSON and a SHA-256 digest over all files, verified again before scoring.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import (
     GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel,
     RandomForestClassificationModel, RandomForestClassifier,
 )
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.operators.features import FeatureSpec, encode, filled_categorical, filled_numeric
+from churnscope.operators.features import FeatureSpec, numeric_slot, read_vocabulary, with_categories
+from churnscope.session import new_job_dir, shared_dir
 
 FEATURES = "features_vector"
 
@@ -43,56 +44,36 @@ MODEL_CLASSES = {
 }
 
 
-def with_dense_vector(df: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Add the model input vector as a dense vector built by one generated-code projection.
-
-    Used for scoring: per row it is cheaper to build than the sparse form, which
-    goes through the one-hot encoder and assembler row by row.
-    """
-    return df.withColumn(FEATURES, array_to_vector(encode(spec)))
-
-
 def with_vector(df: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Add the model input vector; slots as in :func:`encode`, stored sparse where that is smaller.
-
-    Used for fitting, where MLlib caches the training vectors: sparse indicator
-    blocks keep that cache small.
+    """Add the model input vector; slots as in :class:`FeatureSpec`, stored sparse where that is smaller.
 
-    Numeric slots are SQL expressions; each categorical feature becomes its
-    vocabulary index (the vocabulary size for unseen values) and MLlib's one-hot
-    encoder turns it into indicators, dropping only the unseen slot.  Indicator
-    blocks are sparse, so a row carries about one value per feature instead of
-    one per category.
+    Each categorical feature becomes its place in the vocabulary (the vocabulary's size for unseen
+    values), which MLlib's one-hot encoder turns into indicators, dropping only the unseen one.  So
+    a row carries about one value per feature, however many categories there are.
     """
-    numeric_cols = []
-    out = df
-    for i, c in enumerate(spec.numeric):
-        x = filled_numeric(c, spec.medians.get(c))
-        if spec.standardize:
-            x = (x - F.lit(spec.means.get(c) or 0.0)) / F.lit(spec.scales.get(c) or 1.0)
-        out = out.withColumn(f"_num{i}", x.cast("double"))
-        numeric_cols.append(f"_num{i}")
-    index_cols, onehot_cols = [], []
-    for i, c in enumerate(spec.categorical):
-        vocab = spec.vocab.get(c, [])
-        if not vocab:
-            continue
-        value = filled_categorical(c, spec.modes.get(c))
-        pos = F.coalesce(F.array_position(F.array(*[F.lit(v) for v in vocab]), value), F.lit(0)) - 1
-        idx = F.when(pos >= 0, pos).otherwise(F.lit(len(vocab))).cast("double")
-        # declared size K + 1: index K (unseen) is the slot the encoder drops
-        meta = {"ml_attr": {"type": "nominal", "num_vals": len(vocab) + 1}}
-        out = out.withColumn(f"_idx{i}", idx).withMetadata(f"_idx{i}", meta)
-        index_cols.append(f"_idx{i}")
-        onehot_cols.append(f"_hot{i}")
-    if index_cols:
+    out = df.withColumns({f"_number_{c}": numeric_slot(spec, c) for c in spec.numeric})
+    out = with_categories(out, spec)
+    seen = [c for c in spec.categorical if spec.sizes.get(c)]
+    places, hot = [f"_category_{c}" for c in seen], [f"_hot_{c}" for c in seen]
+    for c, place in zip(seen, places):
+        # declared size K + 1: place K (unseen) is the slot the encoder drops
+        meta = {"ml_attr": {"type": "nominal", "num_vals": spec.sizes[c] + 1}}
+        out = out.withColumn(place, F.col(place).cast("double")).withMetadata(place, meta)
+    if seen:
         # sizes come from the column metadata, so fitting reads no rows
-        encoder = OneHotEncoder(inputCols=index_cols, outputCols=onehot_cols, dropLast=True,
-                                handleInvalid="error").fit(out.limit(0))
-        out = encoder.transform(out)
-    assembler = VectorAssembler(inputCols=numeric_cols + onehot_cols, outputCol=FEATURES, handleInvalid="keep")
+        encoder = OneHotEncoder(inputCols=places, outputCols=hot, dropLast=True, handleInvalid="error")
+        out = encoder.fit(out.limit(0)).transform(out)
+    numbers = [f"_number_{c}" for c in spec.numeric]
+    assembler = VectorAssembler(inputCols=numbers + hot, outputCol=FEATURES, handleInvalid="keep")
     # drop the attribute metadata: trees then split indicators by threshold (0.5), like any numeric slot
-    return assembler.transform(out).drop(*numeric_cols, *index_cols, *onehot_cols).withMetadata(FEATURES, {})
+    return assembler.transform(out).drop(*numbers, *places, *hot).withMetadata(FEATURES, {})
+
+
+def _without_summary(spark: SparkSession, model):
+    """The fitted model without its training summary, which holds on to the session and can't be sent to tasks."""
+    path = new_job_dir(spark, "fitted-model")
+    model.save(path)
+    return type(model).load(path)
 
 
 def fit_logistic(train: DataFrame, spec: FeatureSpec, label: str = "label", max_iter: int = 1000):
@@ -101,16 +82,22 @@ def fit_logistic(train: DataFrame, spec: FeatureSpec, label: str = "label", max_
         featuresCol=FEATURES, labelCol=label, maxIter=max_iter, regParam=1.0 / max(1, n),
         elasticNetParam=0.0, standardization=False, fitIntercept=True, tol=1e-12,
     )
-    return lr.fit(with_vector(train, spec).withColumn(label, F.col(label).cast("double")))
+    return _without_summary(train.sparkSession, lr.fit(with_vector(train, spec).withColumn(label, F.col(label).cast("double"))))
 
 
 def fit_forest(train: DataFrame, spec: FeatureSpec, label: str = "label", trees: int = 300,
-               max_depth: int = 10, seed: int = 42):
+               max_depth: int = 30, seed: int = 42):
+    """Trees grow until their leaves are pure or ``max_depth`` (30 at most) is reached.
+
+    Each row remembers its node in every tree, so that a deep level costs no walk from the root;
+    these notes are checkpointed to the shared folder.
+    """
+    shared_dir(train.sparkSession)
     rf = RandomForestClassifier(
         featuresCol=FEATURES, labelCol=label, numTrees=trees, featureSubsetStrategy="sqrt",
-        maxDepth=max_depth, seed=seed, bootstrap=True,
+        maxDepth=max_depth, seed=seed, bootstrap=True, cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=1024,
     )
-    return rf.fit(with_vector(train, spec).withColumn(label, F.col(label).cast("double")))
+    return _without_summary(train.sparkSession, rf.fit(with_vector(train, spec).withColumn(label, F.col(label).cast("double"))))
 
 
 def fit_boosting(train: DataFrame, spec: FeatureSpec, label: str = "label", trees: int = 100,
@@ -124,7 +111,7 @@ def fit_boosting(train: DataFrame, spec: FeatureSpec, label: str = "label", tree
 
 def score(model, df: DataFrame, spec: FeatureSpec, out: str = "score") -> DataFrame:
     """Append the positive-class probability as ``out``; other columns are kept."""
-    scored = model.transform(with_dense_vector(df, spec))
+    scored = model.transform(with_vector(df, spec))
     return scored.withColumn(out, vector_to_array("probability")[1]).drop(
         FEATURES, "rawPrediction", "probability", "prediction"
     )
@@ -132,7 +119,7 @@ def score(model, df: DataFrame, spec: FeatureSpec, out: str = "score") -> DataFr
 
 def log_odds(model, df: DataFrame, spec: FeatureSpec, out: str = "log_odds") -> DataFrame:
     """Model log-odds; MLlib's boosted margin is half the log-odds."""
-    scored = model.transform(with_dense_vector(df, spec))
+    scored = model.transform(with_vector(df, spec))
     raw = vector_to_array("rawPrediction")
     value = raw[1] - raw[0] if isinstance(model, LogisticRegressionModel) else 2.0 * raw[1]
     return scored.withColumn(out, value).drop(FEATURES, "rawPrediction", "probability", "prediction")
@@ -170,9 +157,10 @@ def folder_digest(spark: SparkSession, path: str) -> str:
 
 
 def save_model(spark: SparkSession, model, spec: FeatureSpec, kind: str, path: str) -> SavedModel:
-    model.write().overwrite().save(f"{path}/model")
-    spark.createDataFrame([(kind, _spec_json(spec))], "kind string, spec string").coalesce(1).write.mode(
-        "overwrite").json(f"{path}/encoding")
+    model.save(f"{path}/model")
+    if any(spec.sizes.values()):
+        read_vocabulary(spark, spec.vocabulary).write.parquet(f"{path}/vocabulary")
+    spark.createDataFrame([(kind, _spec_json(spec))], "kind string, spec string").coalesce(1).write.json(f"{path}/encoding")
     return SavedModel(path=path, kind=kind, sha256=folder_digest(spark, path))
 
 
@@ -186,4 +174,4 @@ def load_model(spark: SparkSession, saved: SavedModel):
         raise ChecksumError(f"model at {saved.path} has digest {digest}, expected {saved.sha256}")
     meta = spark.read.json(f"{saved.path}/encoding").first()
     model = MODEL_CLASSES[meta.kind].load(f"{saved.path}/model")
-    return model, _spec_from_json(meta.spec)
+    return model, replace(_spec_from_json(meta.spec), vocabulary=f"{saved.path}/vocabulary")

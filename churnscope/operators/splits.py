@@ -47,10 +47,6 @@ def assign_split(df: DataFrame, date_col: str = "snapshot_date", b: SplitBounds
     return df.withColumn("split", split_label(date_col, b))
 
 
-def split_filter(split: str, date_col: str = "snapshot_date", b: SplitBounds = DEFAULT_SPLITS) -> Column:
-    """A predicate on the date itself, so Parquet scans can prune by it."""
-    return split_label(date_col, b) == F.lit(split)
-
 
 def split_summary(with_split: DataFrame, target: str, date_col: str = "snapshot_date") -> DataFrame:
     y = F.col(target)

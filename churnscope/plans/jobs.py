@@ -7,7 +7,7 @@
   returns the run record later scoring jobs need.
 * ``evaluation_digest`` reduces evaluation results to an aggregate-only record
   with no employee ids.
-* ``read_results`` reloads written outputs with explicit schemas.
+* ``read_results`` reloads the written outputs of a run with their schemas.
 """
 
 from __future__ import annotations
@@ -26,8 +26,7 @@ from churnscope.operators import splits as SP
 from churnscope.operators import thresholds as TH
 from churnscope.plans import modeling as MO
 from churnscope.plans import slices as PS
-from churnscope.session import new_job_dir
-from churnscope.sources import results as RS
+from churnscope.sources.results import Outputs
 from churnscope.sources.tables import CATEGORICAL_COLUMNS, ROLES
 
 LOCK_STATUS = "LOCKED_BEFORE_FINAL_TEST"
@@ -50,9 +49,9 @@ def choose(best_rows: list, preferred: str = MD.LOGISTIC) -> tuple[object, float
     return ordered[0], runner
 
 
-def _selection(m: MO.Modeling) -> tuple[DataFrame, DataFrame]:
-    """Validation scores of both candidates and the chosen row (boosting must strictly win)."""
-    scores = MO._validation_scores(m, [MD.LOGISTIC, MD.BOOSTING])
+def _selection(m: MO.Modeling, out: Outputs) -> tuple[DataFrame, DataFrame]:
+    """Validation scores of both candidates, written once, and the chosen row (boosting must strictly win)."""
+    scores = out.write("validation_scores", MO._validation_scores(m, [MD.LOGISTIC, MD.BOOSTING]))
     best = TH.select_threshold(TH.threshold_sweep(scores, ["model_name"]), ["model_name"]).collect()
     pick, runner = choose(best)
     chosen = m.spark.createDataFrame(
@@ -69,10 +68,10 @@ def develop(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> D
     The lock and all validation diagnostics are written to ``out_dir`` (by default a fresh
     folder under the shared folder).
     """
-    out_dir = out_dir or new_job_dir(spark, "development")
+    out = Outputs(spark, out_dir, "development")
     m = MO.Modeling(spark, base_dir)
     SP.check_split_summary(SP.split_summary(m.inp.current_with_split, ROLES.target))
-    scores, chosen = _selection(m)
+    scores, chosen = _selection(m, out)
     lock = chosen.select(
         F.lit(LOCK_STATUS).alias("status"),
         F.lit(False).alias("test_used_for_selection"),
@@ -85,35 +84,32 @@ def develop(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> D
         F.current_timestamp().alias("locked_at"),
     )
     keys = ["model_name"]
-    RS.write_json(lock, f"{out_dir}/lock")
-    RS.write_table(TH.threshold_sweep(scores, keys), f"{out_dir}/threshold_sweep", fmt="csv")
-    table = C.calibration_table(scores, keys)
-    RS.write_table(table, f"{out_dir}/calibration_table", fmt="csv")
-    RS.write_table(C.calibration_summary(scores, table, keys), f"{out_dir}/calibration_summary", fmt="csv")
+    lock = out.write("lock", lock, "json")
+    out.write("threshold_sweep", TH.threshold_sweep(scores, keys).drop("_grid_index"), "csv")
+    table = out.write("calibration_table", C.calibration_table(scores, keys), "csv")
+    out.write("calibration_summary", C.calibration_summary(scores, table, keys), "csv")
     banded = R.equal_count_bins(scores, keys)
-    RS.write_table(R.risk_bands(banded, keys), f"{out_dir}/risk_bands", fmt="csv")
-    RS.write_table(R.top_risk_groups(banded, keys), f"{out_dir}/top_risk_groups", fmt="csv")
+    out.write("risk_bands", R.risk_bands(banded, keys), "csv")
+    out.write("top_risk_groups", R.top_risk_groups(banded, keys), "csv")
     thr = chosen.select("model_name", F.col("threshold").alias("_thr"))
     ctx = m.validation().select(ROLES.id, *CATEGORICAL_COLUMNS, ROLES.date)
     rows = scores.join(thr, "model_name").join(ctx, "employee_id").withColumnRenamed("model_name", "run_id")
-    errors = SL.error_table(rows, "_thr", CATEGORICAL_COLUMNS)
-    RS.write_table(errors, f"{out_dir}/error_table")
-    RS.write_table(SL.error_summary(errors), f"{out_dir}/error_summary", fmt="csv")
-    subgroups = SL.subgroup_metrics(rows, CATEGORICAL_COLUMNS, "_thr")
-    RS.write_table(subgroups, f"{out_dir}/subgroups", fmt="csv")
+    errors = out.write("error_table", SL.error_table(rows, "_thr", CATEGORICAL_COLUMNS))
+    out.write("error_summary", SL.error_summary(errors), "csv")
+    out.write("subgroups", SL.subgroup_metrics(rows, CATEGORICAL_COLUMNS, "_thr"), "csv")
     return lock
 
 
 def persist_final_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refit the selected model on training rows, save it with its digest and return the run record."""
     m = MO.Modeling(spark, base_dir)
-    _, chosen = _selection(m)
+    out = Outputs(spark, out_dir, "final-model")
+    _, chosen = _selection(m, out)
     pick = chosen.first()
     kind = pick["model_name"]
     fitted = m.fitted(kind)
-    folder = out_dir or new_job_dir(spark, "final-model")
     # The digest covers the model's own folder, so the record goes beside it.
-    saved = MD.save_model(spark, fitted.model, fitted.spec, kind, f"{folder}/saved_model")
+    saved = MD.save_model(spark, fitted.model, fitted.spec, kind, f"{out.folder}/saved_model")
     train = m.train().agg(
         F.min(ROLES.date).alias("start_date"), F.max(ROLES.date).alias("end_date"), F.count(F.lit(1)).alias("rows")
     ).first()
@@ -133,8 +129,7 @@ def persist_final_model(spark: SparkSession, base_dir: str, out_dir: str | None
                 T.StructField("rows", T.LongType())])),
         ]),
     ).withColumn("recorded_at", F.current_timestamp())
-    RS.write_json(record, f"{folder}/run_record")
-    return record
+    return out.write("run_record", record, "json")
 
 
 def evaluation_digest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,7 +139,7 @@ def evaluation_digest(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     holdout = PS.holdout_evaluation(spark, base_dir)
     inp = PS.Inputs(spark, base_dir)
-    runs, rows = PS._holdout_rows(inp)
+    runs, rows = PS.holdout_rows(inp)
     top = R.top_risk_groups(R.equal_count_bins(rows, ["run_id"]), ["run_id"])
     extremes = SL.subgroup_extremes(SL.subgroup_metrics(rows, CATEGORICAL_COLUMNS, "operating_threshold"))
     feats = MO.top_features(spark, base_dir)
@@ -168,26 +163,19 @@ def evaluation_digest(spark: SparkSession, base_dir: str) -> DataFrame:
     return digest.withColumn("digest_json", F.to_json(F.struct(*[c for c in digest.columns])))
 
 
-def read_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the holdout outputs, then reload the metric records with an explicit schema."""
-    out = new_job_dir(spark, "holdout")
-    PS.run_holdout_evaluation(spark, base_dir, out)
-    schema = T.StructType([
-        T.StructField("run_id", T.LongType()),
-        T.StructField("row_count", T.LongType()),
-        T.StructField("target_prevalence", T.DoubleType()),
-        T.StructField("threshold", T.DoubleType()),
-        T.StructField("predicted_positive_count", T.LongType()),
-        T.StructField("predicted_positive_rate", T.DoubleType()),
-        T.StructField("roc_auc", T.DoubleType()),
-        T.StructField("pr_auc", T.DoubleType()),
-        T.StructField("brier_score", T.DoubleType()),
-        T.StructField("precision", T.DoubleType()),
-        T.StructField("recall", T.DoubleType()),
-        T.StructField("f1", T.DoubleType()),
-        T.StructField("true_negative", T.LongType()),
-        T.StructField("false_positive", T.LongType()),
-        T.StructField("false_negative", T.LongType()),
-        T.StructField("true_positive", T.LongType()),
-    ])
-    return RS.read_table(spark, f"{out}/metrics", schema, fmt="json")
+def read_results(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every output of an evaluation run as it reloads: name, format, columns and number of rows.
+
+    Reads the outputs in ``out_dir``; without one, the holdout evaluation runs first.
+    :meth:`churnscope.sources.results.Outputs.read` gives the tables themselves.
+    """
+    out = Outputs(spark, out_dir, "holdout")
+    if out_dir is None:
+        PS.holdout_evaluation(spark, base_dir, out.folder)
+    found = None
+    for name, df in out.read().items():
+        one = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("name"), F.array(*[F.lit(c) for c in df.columns]).alias("columns"), "row_count"
+        )
+        found = one if found is None else found.union(one)
+    return found.join(out.index().select("name", "format"), "name").select("name", "format", "columns", "row_count")

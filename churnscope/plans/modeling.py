@@ -8,13 +8,18 @@ reused within one session while the input files stay the same, so the explanatio
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions.columns import is_binary_label
+from churnscope.functions.columns import is_binary_label, month_start
+from churnscope.operators import drift as DR
 from churnscope.operators import explain as X
 from churnscope.operators import features as FT
 from churnscope.operators import metrics as M
@@ -22,10 +27,11 @@ from churnscope.operators import models as MD
 from churnscope.operators import slices as SL
 from churnscope.operators import thresholds as T
 from churnscope.operators.features import CATEGORICAL, NUMERIC, FeatureSpec
-from churnscope.operators.splits import TRAIN, VALIDATION
+from churnscope.operators.splits import TRAIN, VALIDATION, check_split_summary, split_summary
 from churnscope.plans.inputs import Inputs
 from churnscope.session import new_job_dir
-from churnscope.sources.tables import FEATURE_POLICY, ROLES, SNAPSHOTS, table_version
+from churnscope.sources.results import Outputs
+from churnscope.sources.tables import COLUMN_CATALOG, FEATURE_POLICY, ROLES, SNAPSHOTS, table_version
 
 
 @dataclass
@@ -46,7 +52,7 @@ class Modeling:
         self.spark = spark
         self.base_dir = base_dir
         self.inp = Inputs(spark, base_dir)
-        self.version = table_version(spark, base_dir, [SNAPSHOTS, FEATURE_POLICY])
+        self.version = table_version(spark, base_dir, [SNAPSHOTS, FEATURE_POLICY, COLUMN_CATALOG])
 
     def _once(self, key: str, build):
         """``build()``, kept for as long as the application runs and the input files stay the same."""
@@ -130,7 +136,7 @@ class Modeling:
     def tree_table(self) -> X.TreeTable:
         def build():
             f = self.fitted(MD.BOOSTING)
-            return X.read_trees(self.spark, f"{f.saved.path}/model", f.model.treeWeights, len(f.spec.slots()))
+            return X.read_trees(self.spark, f"{f.saved.path}/model", f.model.treeWeights, f.spec.width())
 
         return self._once("trees", build)
 
@@ -159,9 +165,8 @@ def standardize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = Modeling(spark, base_dir)
-    spec = m.spec()
-    return FT.vocabularies(m.train(), spec.categorical, spec.modes)
+    """Every training category of each categorical feature, with its place in the vocabulary."""
+    return FT.read_vocabulary(spark, Modeling(spark, base_dir).spec().vocabulary)
 
 
 def feature_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,7 +176,7 @@ def feature_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model input vector of every current snapshot, from training statistics only."""
     m = Modeling(spark, base_dir)
-    return m.inp.current_with_split.select(ROLES.id, "split", FT.encode(m.spec()).alias("features"))
+    return FT.with_slots(m.inp.current_with_split, m.spec(), "features").select(ROLES.id, "split", "features")
 
 
 def prevalence_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -186,10 +191,10 @@ def logistic_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fitted logistic coefficients per encoded slot, plus the intercept at position -1."""
     m = Modeling(spark, base_dir)
     f = m.fitted(MD.LOGISTIC)
-    coefs = [float(c) for c in f.model.coefficients.toArray()]
-    rows = [(-1, "intercept", float(f.model.intercept))]
-    rows += [(pos, name, coefs[pos]) for pos, name, _ in f.spec.slots()]
-    return spark.createDataFrame(rows, "position bigint, encoded_name string, coefficient double")
+    weights = [(i, float(c)) for i, c in enumerate(f.model.coefficients.toArray())]
+    slots = FT.lineage(spark, f.spec).join(spark.createDataFrame(weights, "position bigint, coefficient double"), "position")
+    intercept = spark.createDataFrame([(-1, "intercept", float(f.model.intercept))], "position bigint, encoded_name string, coefficient double")
+    return intercept.unionByName(slots.drop("source_feature"))
 
 
 def _non_train_scores(m: Modeling, kind: str, splits: list[str] | None = None) -> DataFrame:
@@ -256,25 +261,90 @@ def _validation_scores(m: Modeling, kinds: list[str]) -> DataFrame:
     return out.withColumnRenamed(ROLES.id, "employee_id")
 
 
-def baseline_evaluation(spark: SparkSession, base_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Prevalence baseline and logistic model on validation rows at one threshold."""
+def baseline_evaluation(
+    spark: SparkSession, base_dir: str, threshold: float = 0.5, out_dir: str | None = None
+) -> DataFrame:
+    """Prevalence baseline and logistic model on validation rows at one threshold.
+
+    Fails if a split is empty or out of time order.  ``out_dir`` gets ``validation_scores``,
+    ``score_percentiles`` and ``score_by_class``.
+    """
     m = Modeling(spark, base_dir)
-    scores = _validation_scores(m, [MD.BASELINE, MD.LOGISTIC])
+    check_split_summary(split_summary(m.inp.current_with_split, ROLES.target))
+    out = Outputs(spark, out_dir, "baseline-evaluation")
+    scores = out.write("validation_scores", _validation_scores(m, [MD.BASELINE, MD.LOGISTIC]))
+    out.write("score_percentiles", M.score_percentiles(scores, ["model_name"]), "csv")
+    out.write("score_by_class", M.score_by_class(scores, ["model_name"]), "csv")
     ev = M.evaluate(scores, ["model_name"], threshold)
     return ev.select("model_name", "row_count", "target_prevalence", "roc_auc", "pr_auc", "brier_score",
                      "precision", "recall", "f1")
 
 
-def model_comparison(spark: SparkSession, base_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Baseline, logistic, forest and boosted models on the same validation rows."""
+def model_comparison(
+    spark: SparkSession, base_dir: str, threshold: float = 0.5, out_dir: str | None = None
+) -> DataFrame:
+    """Baseline, logistic, forest and boosted models on the same validation rows.
+
+    ``out_dir`` gets ``validation_scores`` and ``score_percentiles``.
+    """
     m = Modeling(spark, base_dir)
-    scores = _validation_scores(m, [MD.BASELINE, MD.LOGISTIC, MD.FOREST, MD.BOOSTING])
+    out = Outputs(spark, out_dir, "model-comparison")
+    scores = out.write("validation_scores", _validation_scores(m, [MD.BASELINE, MD.LOGISTIC, MD.FOREST, MD.BOOSTING]))
+    out.write("score_percentiles", M.score_percentiles(scores, ["model_name"]), "csv")
     ev = M.evaluate(scores, ["model_name"], threshold)
     mx = scores.groupBy("model_name").agg(F.max("score").alias("max_score"))
     return ev.join(mx, "model_name").select("model_name", "row_count", "roc_auc", "pr_auc", "brier_score", "f1",
                                             "max_score")
 
 
+def feature_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far every feature's values have moved from the training rows, for each later month."""
+    m = Modeling(spark, base_dir)
+    numeric, categorical = m.kinds()
+    trained = (F.col("split") == TRAIN) & is_binary_label(ROLES.target)
+    rows = m.inp.current_with_split.filter(trained | (F.col("split") != TRAIN))
+    rows = rows.withColumn("snapshot_month", month_start(ROLES.date))
+    return DR.drift(rows, trained, "snapshot_month", numeric, categorical)
+
+
+QUARTERS = (dt.date(2025, 7, 1), dt.date(2025, 10, 1), dt.date(2026, 1, 1))
+
+
+def walk_forward_evaluation(
+    spark: SparkSession, base_dir: str, quarters: Sequence[dt.date] = QUARTERS, maturity_days: int = 90, parallel: int = 3
+) -> DataFrame:
+    """Both candidate models, fitted anew for each quarter on what was known by its start and tested on it.
+
+    An outcome is known ``maturity_days`` after its snapshot.  The fits don't depend on each
+    other, so ``parallel`` of them run at a time.
+    """
+    m = Modeling(spark, base_dir)
+    numeric, categorical = m.kinds()
+    date = F.col(ROLES.date)
+
+    def tested(quarter: dt.date) -> DataFrame:
+        train = m.labelled().filter(date <= F.lit(quarter - dt.timedelta(days=maturity_days)))
+        test = m.labelled().filter((date >= F.lit(quarter)) & (date < F.add_months(F.lit(quarter), 3)))
+        spec = FT.fit_features(train, numeric, categorical)
+        models = {
+            MD.LOGISTIC: (MD.fit_logistic(train, spec), spec),
+            MD.BOOSTING: (MD.fit_boosting(train, spec.unscaled()), spec.unscaled()),
+        }
+        scores = [MD.score(f, test, s).select(F.lit(k).alias("model_name"), "label", "score") for k, (f, s) in models.items()]
+        found = M.evaluate(scores[0].union(scores[1]), ["model_name"], 0.5)
+        return found.select(
+            F.lit(quarter).alias("quarter_start"), "model_name", F.lit(train.count()).cast("long").alias("train_count"),
+            F.col("row_count").alias("test_count"), "positive_count", "roc_auc", "pr_auc", "brier_score",
+        )
+
+    with ThreadPool(parallel) as pool:
+        parts = pool.map(inheritable_thread_target(spark)(tested), quarters)
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.union(part)
+    return found
+
+
 def model_score_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact score percentiles of each freshly fitted model on the same validation rows."""
     m = Modeling(spark, base_dir)
@@ -282,11 +352,17 @@ def model_score_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
                                ["model_name"])
 
 
-def feature_importance_report(spark: SparkSession, base_dir: str, repeats: int = 20, seed: int = 42) -> DataFrame:
-    """Permutation importance of every original feature for the boosted model on validation rows."""
+def feature_importance_report(
+    spark: SparkSession, base_dir: str, repeats: int = 20, seed: int = 42, out_dir: str | None = None
+) -> DataFrame:
+    """Permutation importance of every original feature for the boosted model on validation rows.
+
+    The ranked table is written to ``permutation_importance`` in ``out_dir`` (by default a fresh
+    folder under the shared folder) and read back.
+    """
     m = Modeling(spark, base_dir)
-    f = m.fitted(MD.BOOSTING)
-    return X.permutation_importance(f.model, f.spec, m.validation(), m.features, repeats, seed)
+    ranked = X.permutation_importance(m.tree_table(), m.fitted(MD.BOOSTING).spec, m.validation(), m.features, repeats, seed)
+    return Outputs(spark, out_dir, "feature-importance").write("permutation_importance", ranked, "csv")
 
 
 def _validation_arrays(m: Modeling) -> DataFrame:
@@ -296,7 +372,7 @@ def _validation_arrays(m: Modeling) -> DataFrame:
 def tree_shap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tree SHAP value of every encoded slot for every validation row (log-odds)."""
     m = Modeling(spark, base_dir)
-    return X.tree_shap(_validation_arrays(m), m.tree_table().base_value)
+    return X.tree_shap(_validation_arrays(m), m.tree_table())
 
 
 def shap_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -304,21 +380,27 @@ def shap_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.rollup(_validation_arrays(m), m.features)
 
 
-def shap_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean absolute and signed contribution, share and rank of every original feature."""
-    m = Modeling(spark, base_dir)
-    return X.shap_summary(X.rollup(_validation_arrays(m), m.features))
+def shap_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean absolute and signed contribution, share and rank of every original feature.
+
+    ``out_dir`` gets this ``shap_summary``, the ``shap_values`` of every validation row and the
+    ``local_explanations`` of the example rows.
+    """
+    out = Outputs(spark, out_dir, "shap-report")
+    out.write("shap_values", shap_values_table(spark, base_dir))
+    out.write("local_explanations", local_explanations(spark, base_dir), "csv")
+    return out.write("shap_summary", _shap_summary(Modeling(spark, base_dir)), "csv")
 
 
-def _boosting_validation_run(m: Modeling) -> DataFrame:
-    return m.inp.runs_where(scope="validation", models=[MD.BOOSTING]).select("run_id")
+def _shap_summary(m: Modeling) -> DataFrame:
+    return X.shap_summary(X.rollup(_validation_arrays(m), m.features))
 
 
 def local_explanations(spark: SparkSession, base_dir: str, top_n: int = 5) -> DataFrame:
     """Top contributions for the example rows of the validation boosting run."""
     m = Modeling(spark, base_dir)
-    errors = SL.error_table(m.inp.scored_with_threshold([]), "operating_threshold", [])
-    errors = errors.join(_boosting_validation_run(m), "run_id", "left_semi")
+    runs = m.inp.runs_where(scope="validation", models=[MD.BOOSTING])
+    errors = SL.error_table(m.inp.scored_with_threshold([], runs), "operating_threshold", [])
     examples = SL.explanation_examples(errors).drop("run_id")
     ids = examples.select(F.col("employee_id").alias(ROLES.id)).distinct()
     wanted = m.labelled().join(ids, ROLES.id, "left_semi")
@@ -347,7 +429,7 @@ def shap_values_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_features(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ten highest features by SHAP share and the ten highest positive permutation importances."""
-    shap = shap_report(spark, base_dir).filter(F.col("rank") <= k).select(
+    shap = _shap_summary(Modeling(spark, base_dir)).filter(F.col("rank") <= k).select(
         F.lit("shap").alias("ranking"), "rank", "feature", F.col("importance_share").alias("value")
     )
     perm = feature_importance_report(spark, base_dir).filter(F.col("importance_mean") > 0)

@@ -15,16 +15,18 @@ from churnscope.functions.columns import (
     days_since_midnight_utc, is_binary_label, is_valid_score, month_start,
 )
 from churnscope.operators import approx as A
+from churnscope.operators import bootstrap as B
 from churnscope.operators import calibration as C
 from churnscope.operators import curves as CV
 from churnscope.operators import metrics as M
 from churnscope.operators import ranking as R
+from churnscope.operators import recalibration as RC
 from churnscope.operators import thresholds as T
 from churnscope.operators.splits import FINAL_TEST, UNASSIGNED, VALIDATION
 from churnscope.plans.inputs import Inputs
-from churnscope.session import new_job_dir
-from churnscope.sources.predictions import distinct_predictions
-from churnscope.sources.results import write_json
+from churnscope.sources.predictions import distinct_predictions, latest_scores
+from churnscope.sources.results import Outputs
+from churnscope.sources.tables import ROLES
 
 RUN = ["run_id"]
 LOGISTIC, BOOSTING = "logistic_regression", "gradient_boosting"
@@ -32,10 +34,9 @@ SELECTION_MODELS = [LOGISTIC, BOOSTING]
 LOCK_STATUS = "LOCKED_BEFORE_FINAL_TEST"
 
 
-def predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row-level predictions of every run at the run's frozen operating threshold."""
-    s = Inputs(spark, base_dir).scored_with_threshold([])
-    return s.select(
+def prediction_rows(scored: DataFrame) -> DataFrame:
+    """Scored rows with the class that the run's operating threshold gives them."""
+    return scored.select(
         "run_id", "employee_id", "snapshot_date",
         F.col("label").alias("actual_target"),
         F.col("score").alias("predicted_probability"),
@@ -44,6 +45,16 @@ def predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def predictions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Row-level predictions of every run at the run's frozen operating threshold.
+
+    Written as CSV with a header to ``predictions`` in ``out_dir``.  Here and below, ``out_dir`` is
+    by default a fresh folder under the shared folder.
+    """
+    rows = prediction_rows(Inputs(spark, base_dir).scored_with_threshold([]))
+    return Outputs(spark, out_dir, "predictions").write("predictions", rows, "csv")
+
+
 def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Four confusion cells per run at its operating threshold, zero cells included."""
     s = Inputs(spark, base_dir).scored_with_threshold([])
@@ -126,13 +137,22 @@ def _selection_runs(inp: Inputs) -> DataFrame:
     return inp.runs_where(scope="validation", models=SELECTION_MODELS).select("run_id", "model_name")
 
 
-def threshold_analysis(spark: SparkSession, base_dir: str, grid=T.STANDARD_GRID) -> DataFrame:
-    """Standard-grid sweeps of the validation logistic and boosting runs; nothing is chosen."""
+def threshold_analysis(
+    spark: SparkSession, base_dir: str, grid=T.STANDARD_GRID, out_dir: str | None = None
+) -> DataFrame:
+    """Standard-grid sweeps of the validation logistic and boosting runs; nothing is chosen.
+
+    ``out_dir`` gets the table ``sweeps`` and a CSV file ``sweep_<model>`` for each model.
+    """
     inp = Inputs(spark, base_dir)
     runs = _selection_runs(inp)
     rows = inp.scored([], runs)
     sweep = T.threshold_sweep(rows, RUN, grid)
-    return sweep.join(runs, "run_id").select("run_id", "model_name", *T.SWEEP_COLUMNS)
+    out = Outputs(spark, out_dir, "threshold-analysis")
+    sweeps = out.write("sweeps", sweep.join(runs, "run_id").select("run_id", "model_name", *T.SWEEP_COLUMNS))
+    for model in SELECTION_MODELS:
+        out.write(f"sweep_{model}", sweeps.filter(F.col("model_name") == model), "csv")
+    return sweeps
 
 
 def threshold_selection(
@@ -161,7 +181,7 @@ def threshold_selection(
         "run_id bigint, model_name string, threshold double, f1 double, precision double, recall double, "
         "runner_up_f1 double",
     )
-    write_json(lock_record(selection, inp.runs), f"{out_dir or new_job_dir(spark, 'threshold-selection')}/lock")
+    Outputs(spark, out_dir, "threshold-selection").write("lock", lock_record(selection, inp.runs), "json")
     return selection
 
 
@@ -185,18 +205,63 @@ def calibration_table(spark: SparkSession, base_dir: str, bins: int = 10) -> Dat
     return C.calibration_table(Inputs(spark, base_dir).scored([]), RUN, bins)
 
 
-def calibration_analysis(spark: SparkSession, base_dir: str, bins: int = 10) -> DataFrame:
-    """Calibration summary of the validation logistic and boosting runs."""
+def calibration_analysis(
+    spark: SparkSession, base_dir: str, bins: int = 10, out_dir: str | None = None
+) -> DataFrame:
+    """Calibration summary of the validation logistic and boosting runs; their bins go to ``calibration_table``."""
     inp = Inputs(spark, base_dir)
     runs = _selection_runs(inp)
     rows = inp.scored([], runs)
-    table = C.calibration_table(rows, RUN, bins)
+    table = Outputs(spark, out_dir, "calibration").write("calibration_table", C.calibration_table(rows, RUN, bins))
     return C.calibration_summary(rows, table, RUN).join(runs, "run_id").select(
         "run_id", "model_name", "row_count", "target_prevalence", "average_predicted_probability",
         "brier_score", "weighted_absolute_calibration_error", "bin_count",
     )
 
 
+def recalibrate_scores(spark: SparkSession, base_dir: str, bins: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Scores of later runs, corrected with the outcomes of their model's validation run.
+
+    A final-test or production run is corrected by the latest validation run of the same model;
+    without one it is left out.  ``out_dir`` gets the correction as ``correction_points``, the
+    ``corrected_scores``, and ``correction_effect``: each run's Brier score and calibration error
+    before and after, over rows with a known target.
+    """
+    inp = Inputs(spark, base_dir)
+    out = Outputs(spark, out_dir, "recalibration")
+    by_model = inp.runs_where(scope="validation").groupBy("model_name").agg(F.max("run_id").alias("calibration_run_id"))
+    later = inp.runs.filter(F.col("scope").isin("final_test", "production")).select("run_id", "model_name")
+    pairs = later.join(by_model, "model_name").select("run_id", "calibration_run_id")
+    used = pairs.select(F.col("calibration_run_id").alias("run_id")).distinct()
+    points = RC.fit_correction(inp.scored([], used), RUN).withColumnRenamed("run_id", "calibration_run_id")
+    points = out.write("correction_points", points)
+    scores = latest_scores(inp.predictions).filter(is_valid_score("score")).join(pairs, "run_id")
+    corrected = RC.correct(scores, points, ["calibration_run_id"], "calibrated_probability").select(
+        "run_id", "employee_id", "calibration_run_id", F.col("score").alias("predicted_probability"), "calibrated_probability"
+    )
+    corrected = out.write("corrected_scores", corrected)
+    known = inp.current.select("employee_id", F.col(ROLES.target).alias("label")).filter(is_binary_label("label"))
+    known = corrected.join(known, "employee_id")
+    effects = []
+    for name, score in (("before", "predicted_probability"), ("after", "calibrated_probability")):
+        rows = known.withColumn("score", F.col(score))
+        summary = C.calibration_summary(rows, C.calibration_table(rows, RUN, bins), RUN)
+        effects.append(summary.select(
+            "run_id", F.col("brier_score").alias(f"brier_score_{name}"),
+            F.col("weighted_absolute_calibration_error").alias(f"calibration_error_{name}"),
+        ))
+    out.write("correction_effect", effects[0].join(effects[1], "run_id"), "csv")
+    return corrected
+
+
+def metric_confidence_intervals(
+    spark: SparkSession, base_dir: str, draws: int = 400, seed: int = 42, level: float = 0.95
+) -> DataFrame:
+    """Every run's metrics at its operating threshold, with an interval from repeated draws of its rows."""
+    scored = Inputs(spark, base_dir).scored_with_threshold([])
+    return B.confidence_intervals(scored, "run_id", "operating_threshold", draws, seed, level)
+
+
 def calibration_summary(spark: SparkSession, base_dir: str, bins: int = 10) -> DataFrame:
     """Calibration summary of every scoring run: size-weighted calibration error, Brier score and means."""
     rows = Inputs(spark, base_dir).scored([])
@@ -208,10 +273,17 @@ def equal_count_bins(spark: SparkSession, base_dir: str, bins: int = 10) -> Data
     return banded.select("run_id", "employee_id", "score", "label", "position", "risk_band")
 
 
-def risk_analysis_report(spark: SparkSession, base_dir: str, bins: int = 10) -> DataFrame:
-    """Risk-band table per run with cumulative capture and lift."""
+def risk_analysis_report(
+    spark: SparkSession, base_dir: str, bins: int = 10, out_dir: str | None = None
+) -> DataFrame:
+    """Risk-band table per run with cumulative capture and lift.
+
+    ``out_dir`` gets ``risk_bands`` and ``top_risk_groups``.
+    """
+    out = Outputs(spark, out_dir, "risk-analysis")
     banded = R.equal_count_bins(Inputs(spark, base_dir).scored([]), RUN, bins)
-    return R.risk_bands(banded, RUN)
+    out.write("top_risk_groups", R.top_risk_groups(banded, RUN), "csv")
+    return out.write("risk_bands", R.risk_bands(banded, RUN), "csv")
 
 
 def top_risk_groups(spark: SparkSession, base_dir: str, fractions=R.DEFAULT_FRACTIONS) -> DataFrame:
@@ -220,7 +292,8 @@ def top_risk_groups(spark: SparkSession, base_dir: str, fractions=R.DEFAULT_FRAC
 
 
 def cumulative_gains(spark: SparkSession, base_dir: str, bins: int = 10) -> DataFrame:
-    return R.cumulative_gains(risk_analysis_report(spark, base_dir, bins), RUN)
+    banded = R.equal_count_bins(Inputs(spark, base_dir).scored([]), RUN, bins)
+    return R.cumulative_gains(R.risk_bands(banded, RUN), RUN)
 
 
 def roc_curve(spark: SparkSession, base_dir: str) -> DataFrame:

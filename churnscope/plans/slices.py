@@ -14,7 +14,8 @@ from churnscope.operators import slices as SL
 from churnscope.operators import thresholds as T
 from churnscope.operators.splits import FINAL_TEST, TRAIN, VALIDATION, split_label
 from churnscope.plans.inputs import Inputs
-from churnscope.sources import results as RS
+from churnscope.plans.scoring import prediction_rows
+from churnscope.sources.results import Outputs
 from churnscope.sources.tables import CATEGORICAL_COLUMNS, ROLES
 
 THR = "operating_threshold"
@@ -34,17 +35,16 @@ def error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return SL.error_summary(_errors(Inputs(spark, base_dir)))
 
 
-def error_analysis_report(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
-    """Representative errors per run (highest FPs, lowest FNs, nearest the threshold)."""
-    return SL.representative_errors(_errors(Inputs(spark, base_dir)), n)
+def error_analysis_report(spark: SparkSession, base_dir: str, n: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Representative errors per run (highest FPs, lowest FNs, nearest the threshold).
 
-
-def run_error_analysis(spark: SparkSession, base_dir: str, out_dir: str, n: int = 5) -> None:
-    """Write the tagged rows, the summary and the representative errors."""
-    errors = _errors(Inputs(spark, base_dir))
-    RS.write_table(errors, f"{out_dir}/error_table")
-    RS.write_table(SL.error_summary(errors), f"{out_dir}/error_summary", fmt="csv")
-    RS.write_table(SL.representative_errors(errors, n), f"{out_dir}/representative_errors", fmt="csv")
+    ``out_dir`` (here and below by default a fresh folder under the shared folder) gets the tagged
+    rows as ``error_table``, their ``error_summary`` and the ``representative_errors``.
+    """
+    out = Outputs(spark, out_dir, "error-analysis")
+    errors = out.write("error_table", _errors(Inputs(spark, base_dir)))
+    out.write("error_summary", SL.error_summary(errors), "csv")
+    return out.write("representative_errors", SL.representative_errors(errors, n))
 
 
 def explanation_examples(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
@@ -57,40 +57,44 @@ def subgroup_metrics(spark: SparkSession, base_dir: str, minimum_group_size: int
     return SL.subgroup_metrics(s, ["department"], THR, minimum_group_size).select("run_id", *SL.SUBGROUP_COLUMNS)
 
 
-def subgroup_analysis_report(spark: SparkSession, base_dir: str, minimum_group_size: int = 50) -> DataFrame:
-    """Subgroup measures for the five categorical columns, stacked."""
+def _all_subgroups(spark: SparkSession, base_dir: str, minimum_group_size: int = 50) -> DataFrame:
     s = Inputs(spark, base_dir).scored_with_threshold()
     return SL.subgroup_metrics(s, CATEGORICAL_COLUMNS, THR, minimum_group_size).select(
         "run_id", *SL.SUBGROUP_COLUMNS
     )
 
 
-def run_subgroup_analysis(spark: SparkSession, base_dir: str, out_dir: str, minimum_group_size: int = 50) -> None:
-    """Write one subgroup table per column and the stacked table."""
-    stacked = subgroup_analysis_report(spark, base_dir, minimum_group_size)
-    RS.write_table(stacked, f"{out_dir}/subgroups_stacked", fmt="csv")
+def subgroup_analysis_report(
+    spark: SparkSession, base_dir: str, minimum_group_size: int = 50, out_dir: str | None = None
+) -> DataFrame:
+    """Subgroup measures for the five categorical columns, stacked.
+
+    ``out_dir`` gets the stacked table ``subgroups`` and a CSV file ``subgroups_<column>`` for each column.
+    """
+    out = Outputs(spark, out_dir, "subgroup-analysis")
+    stacked = out.write("subgroups", _all_subgroups(spark, base_dir, minimum_group_size))
     for c in CATEGORICAL_COLUMNS:
-        RS.write_table(stacked.filter(F.col("group_column") == c), f"{out_dir}/subgroups_{c}", fmt="csv")
+        out.write(f"subgroups_{c}", stacked.filter(F.col("group_column") == c), "csv")
+    return stacked
 
 
 def subgroup_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return SL.subgroup_extremes(subgroup_analysis_report(spark, base_dir))
-
+    return SL.subgroup_extremes(_all_subgroups(spark, base_dir))
 
-def diagnostic_chart_data(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled subgroups ranked by recall and by false positive rate."""
-    return SL.subgroup_ranking(subgroup_analysis_report(spark, base_dir))
 
+def diagnostic_chart_data(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Labelled subgroups ranked by recall and by false positive rate.
 
-def run_diagnostic_chart_data(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    """Write the tables behind the diagnostic charts."""
-    inp = Inputs(spark, base_dir)
-    scored = inp.scored([])
-    RS.write_table(T.threshold_sweep(scored, ["run_id"]), f"{out_dir}/threshold_sweep", fmt="csv")
-    RS.write_table(C.calibration_table(scored, ["run_id"]), f"{out_dir}/calibration_table", fmt="csv")
+    ``out_dir`` gets this ``subgroup_ranking`` and the other tables behind the diagnostic charts:
+    ``threshold_sweep``, ``calibration_table`` and ``cumulative_gains``.
+    """
+    out = Outputs(spark, out_dir, "diagnostic-charts")
+    scored = Inputs(spark, base_dir).scored([])
+    out.write("threshold_sweep", T.threshold_sweep(scored, ["run_id"]).select("run_id", *T.SWEEP_COLUMNS), "csv")
+    out.write("calibration_table", C.calibration_table(scored, ["run_id"]), "csv")
     bands = R.risk_bands(R.equal_count_bins(scored, ["run_id"]), ["run_id"])
-    RS.write_table(R.cumulative_gains(bands, ["run_id"]), f"{out_dir}/cumulative_gains", fmt="csv")
-    RS.write_table(diagnostic_chart_data(spark, base_dir), f"{out_dir}/subgroup_ranking", fmt="csv")
+    out.write("cumulative_gains", R.cumulative_gains(bands, ["run_id"]), "csv")
+    return out.write("subgroup_ranking", SL.subgroup_ranking(_all_subgroups(spark, base_dir)))
 
 
 def calibration_by_subgroup(spark: SparkSession, base_dir: str, minimum_group_size: int = 50,
@@ -119,10 +123,8 @@ def subgroup_threshold_sweep(spark: SparkSession, base_dir: str, minimum_group_s
     s = Inputs(spark, base_dir).scored(["department"])
     keys = ["run_id", "department"]
     sw = T.threshold_sweep(s, keys, grid)
-    # the sweep keeps the group size in its hidden count column
-    sizes = s.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
-    sw = sw.join(sizes, [sw[k].eqNullSafe(sizes[k]) for k in keys]).select(sw["*"], sizes["_size"])
-    return sw.filter(F.col("_size") >= minimum_group_size).select(
+    size = sum((F.col(c) for c in ("true_positive", "false_positive", "false_negative", "true_negative")), F.lit(0))
+    return sw.filter(size >= minimum_group_size).select(
         *keys, "threshold", "true_positive", "false_positive", "false_negative", "precision", "recall", "f1"
     )
 
@@ -167,7 +169,7 @@ def holdout_lock_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return lock_checks(Inputs(spark, base_dir).runs)
 
 
-def _holdout_rows(inp: Inputs) -> tuple[DataFrame, DataFrame]:
+def holdout_rows(inp: Inputs) -> tuple[DataFrame, DataFrame]:
     checks = lock_checks(inp.runs).filter("lock_valid")
     runs = inp.runs_where(scope="final_test").join(checks, "run_id", "left_semi")
     rows = inp.scored_with_threshold(CATEGORICAL_COLUMNS, runs).filter(
@@ -176,30 +178,25 @@ def _holdout_rows(inp: Inputs) -> tuple[DataFrame, DataFrame]:
     return runs, rows
 
 
-def holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The metric record of every validly locked final-test run on final-test rows only."""
-    inp = Inputs(spark, base_dir)
-    _, rows = _holdout_rows(inp)
-    return M.evaluate(rows, ["run_id"], THR).select("run_id", *M.EVALUATE_COLUMNS)
-
+def holdout_evaluation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The metric record of every validly locked final-test run on final-test rows only.
 
-def run_holdout_evaluation(spark: SparkSession, base_dir: str, out_dir: str) -> list[int]:
-    """Write the holdout outputs; return the ids of the refused runs."""
+    ``out_dir`` gets the record as JSON (``metrics``), the ``refused_runs`` with the reason why their
+    lock doesn't count, the final-test ``predictions``, ``confusion_matrix``, ``risk_bands`` and
+    ``top_risk_groups``.
+    """
     inp = Inputs(spark, base_dir)
-    refused = [r.run_id for r in lock_checks(inp.runs).filter(~F.col("lock_valid")).collect()]
-    _, rows = _holdout_rows(inp)
-    RS.write_json(M.evaluate(rows, ["run_id"], THR).select("run_id", *M.EVALUATE_COLUMNS), f"{out_dir}/metrics")
-    preds = rows.select(
-        "run_id", "employee_id", "snapshot_date", F.col("label").alias("actual_target"),
-        F.col("score").alias("predicted_probability"), THR,
-        (F.col("score") >= F.col(THR)).cast("long").alias("predicted_class"),
-    )
-    RS.write_table(preds, f"{out_dir}/predictions", fmt="csv")
-    RS.write_table(M.confusion_matrix(rows, ["run_id"], THR), f"{out_dir}/confusion_matrix", fmt="csv")
+    out = Outputs(spark, out_dir, "holdout")
+    checks = lock_checks(inp.runs_where(scope="final_test"))
+    out.write("refused_runs", checks.filter(~F.col("lock_valid")).select("run_id", "reason"), "json")
+    _, rows = holdout_rows(inp)
+    rows = out.write("scored_rows", rows)
+    out.write("predictions", prediction_rows(rows), "csv")
+    out.write("confusion_matrix", M.confusion_matrix(rows, ["run_id"], THR), "csv")
     banded = R.equal_count_bins(rows, ["run_id"])
-    RS.write_table(R.risk_bands(banded, ["run_id"]), f"{out_dir}/risk_bands", fmt="csv")
-    RS.write_table(R.top_risk_groups(banded, ["run_id"]), f"{out_dir}/top_risk_groups", fmt="csv")
-    return refused
+    out.write("risk_bands", R.risk_bands(banded, ["run_id"]), "csv")
+    out.write("top_risk_groups", R.top_risk_groups(banded, ["run_id"]), "csv")
+    return out.write("metrics", M.evaluate(rows, ["run_id"], THR).select("run_id", *M.EVALUATE_COLUMNS), "json")
 
 
 def _extent(row) -> F.Column:
@@ -210,10 +207,13 @@ def _extent(row) -> F.Column:
     )
 
 
-def run_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One record per validly locked final-test run: splits, features, parameters, metrics, digest."""
+def run_manifest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One record per validly locked final-test run: splits, features, parameters, metrics, digest.
+
+    Written to ``run_manifest`` in ``out_dir`` as JSON with nulls kept, all records in one file.
+    """
     inp = Inputs(spark, base_dir)
-    runs, rows = _holdout_rows(inp)
+    runs, rows = holdout_rows(inp)
     labelled = inp.current_with_split.filter(F.col(ROLES.target).isin(0, 1))
     # three aggregate rows: collected and frozen as literals
     extents = {
@@ -229,7 +229,7 @@ def run_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
         "run_id",
         F.struct("roc_auc", "pr_auc", "brier_score", "precision", "recall", "f1").alias("metrics"),
     )
-    return runs.join(metrics, "run_id", "left").select(
+    manifest = runs.join(metrics, "run_id", "left").select(
         "run_id", "model_name", "model_label", "operating_threshold", "threshold_selected_on", "parameters",
         "model_sha256", F.size("feature_list").cast("long").alias("feature_count"), "feature_list",
         F.array(*[F.lit(c) for c in excluded]).cast("array<string>").alias("excluded_features"),
@@ -239,8 +239,5 @@ def run_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
         "metrics",
         F.current_timestamp().alias("recorded_at"),
     )
-
-
-def run_run_manifest(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    """Write the manifest as JSON documents with NULL fields kept."""
-    RS.write_json(run_manifest(spark, base_dir).coalesce(1), f"{out_dir}/run_manifest")
+    # One record for each run, so one file is small.
+    return Outputs(spark, out_dir, "run-manifest").write("run_manifest", manifest.coalesce(1), "json")

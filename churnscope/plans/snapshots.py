@@ -1,49 +1,44 @@
 """Snapshot-table jobs: loading, merging, profiling, splits and data-quality reports.
 
-Each public function takes ``(spark, base_dir)`` and returns a DataFrame; the
-``run_*`` variants also write their outputs under an output folder.
+Each function takes ``(spark, base_dir)`` and returns a DataFrame.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions.columns import days_since_midnight_utc, iso_date, month_start, ratio
 from churnscope.operators import approx as A
+from churnscope.operators import curves as CV
 from churnscope.operators import features as FT
+from churnscope.operators import metrics as M
 from churnscope.operators import profiling as PR
+from churnscope.operators import ranking as R
 from churnscope.operators import splits as SP
 from churnscope.plans.inputs import Inputs
-from churnscope.sources import results as RS
+from churnscope.plans.slices import holdout_rows
 from churnscope.sources import snapshots as S
+from churnscope.sources.results import Outputs
 from churnscope.sources.tables import CATEGORICAL_COLUMNS, ROLES
 
 
-def load_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct clean snapshot rows (date parsed); fails at once on a schema mismatch."""
-    inp = Inputs(spark, base_dir)
-    return S.split_delivery(inp.raw_snapshots, inp.spec).clean
-
-
-@dataclass
-class LoadReport:
-    rows_read: int
-    rows_clean: int
-    rows_quarantined: int
+def load_snapshots(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct clean snapshot rows (date parsed); fails at once on a schema mismatch.
 
-
-def run_load_snapshots(spark: SparkSession, base_dir: str, out_dir: str) -> LoadReport:
-    """Write the clean table and the quarantine table (with the first failed rule); report counts."""
+    ``out_dir`` (here and below by default a fresh folder under the shared folder) gets the table
+    ``clean_snapshots``, the ``quarantined_snapshots`` with the first rule that each row broke, and
+    the numbers of rows as ``load_counts``.  Rows are counted while they are written.
+    """
     inp = Inputs(spark, base_dir)
-    result = S.split_delivery(inp.raw_snapshots, inp.spec)
-    RS.write_table(result.clean, f"{out_dir}/clean_snapshots")
-    RS.write_table(result.quarantine, f"{out_dir}/quarantined_snapshots")
-    clean = spark.read.parquet(f"{out_dir}/clean_snapshots").count()
-    quarantined = spark.read.parquet(f"{out_dir}/quarantined_snapshots").count()
-    return LoadReport(rows_read=inp.raw_snapshots.count(), rows_clean=clean, rows_quarantined=quarantined)
+    out = Outputs(spark, out_dir, "load-snapshots")
+    read = Observation()
+    raw = inp.raw_snapshots.observe(read, F.count(F.lit(1)).alias("rows"))
+    out.write("quarantined_snapshots", S.split_delivery(raw, inp.spec).quarantine)
+    clean = out.write("clean_snapshots", S.split_delivery(inp.raw_snapshots, inp.spec).clean)
+    counts = (read.get["rows"], out.rows["clean_snapshots"], out.rows["quarantined_snapshots"])
+    out.write("load_counts", spark.createDataFrame([counts], "rows_read bigint, rows_clean bigint, rows_quarantined bigint"), "json")
+    return clean
 
 
 def upsert_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,10 +47,6 @@ def upsert_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.merge_current(None, S.clean_rows(inp.raw_snapshots, inp.spec))
 
 
-def current_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Inputs(spark, base_dir).current
-
-
 def data_contract(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
     """Violations of the five dataset rules on the raw table, in rule order."""
     inp = Inputs(spark, base_dir)
@@ -65,26 +56,18 @@ def data_contract(spark: SparkSession, base_dir: str, strict: bool = False) -> D
     return report
 
 
-@dataclass
-class Inspection:
-    contract: DataFrame
-    profile: DataFrame
-    target_counts: DataFrame
-    policy_counts: DataFrame
+def inspect_snapshots(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Size, date range and target rate of the current table.
 
-
-def inspect(spark: SparkSession, base_dir: str) -> Inspection:
+    The dataset rules are checked first, on the raw table.  ``out_dir`` gets their report
+    (``data_contract``), the ``profile``, the ``target_counts`` and the ``policy_counts`` of columns.
+    """
     inp = Inputs(spark, base_dir)
-    contract = PR.data_contract(inp.raw_snapshots, inp.spec)
-    profile = PR.profile(inp.current, len(inp.raw_snapshots.columns))
-    targets = PR.value_counts(inp.current, [ROLES.target])
-    policies = inp.policy.groupBy("policy").agg(F.count(F.lit(1)).alias("column_count"))
-    return Inspection(contract, profile, targets, policies)
-
-
-def inspect_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Size, date range and target rate of the current table."""
-    return inspect(spark, base_dir).profile
+    out = Outputs(spark, out_dir, "inspection")
+    out.write("data_contract", PR.data_contract(inp.raw_snapshots, inp.spec), "csv")
+    out.write("target_counts", PR.value_counts(inp.current, [ROLES.target]), "csv")
+    out.write("policy_counts", inp.policy.groupBy("policy").agg(F.count(F.lit(1)).alias("column_count")), "csv")
+    return out.write("profile", PR.profile(inp.current, len(inp.raw_snapshots.columns)), "csv")
 
 
 def value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,12 +120,24 @@ def split_summary(spark: SparkSession, base_dir: str, check: bool = True) -> Dat
     return summary
 
 
-def overview_chart_data(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row counts per calendar month and split (the table behind the split timeline chart)."""
-    cur = Inputs(spark, base_dir).current_with_split
-    return cur.groupBy(month_start(ROLES.date).alias("snapshot_month"), "split").agg(
-        F.count(F.lit(1)).alias("record_count")
-    )
+def overview_chart_data(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Row counts per calendar month and split (the table behind the split timeline chart).
+
+    ``out_dir`` gets these ``monthly_split_counts`` and the other tables behind the overview charts:
+    ``target_counts``, and for the validly locked final-test runs ``confusion_matrix``,
+    ``risk_bands``, ``roc_curve`` and ``pr_curve``.
+    """
+    inp = Inputs(spark, base_dir)
+    out = Outputs(spark, out_dir, "overview-charts")
+    out.write("target_counts", PR.value_counts(inp.current, [ROLES.target]), "csv")
+    _, tested = holdout_rows(inp)
+    run = ["run_id"]
+    out.write("confusion_matrix", M.confusion_matrix(tested, run, "operating_threshold"), "csv")
+    out.write("risk_bands", R.risk_bands(R.equal_count_bins(tested, run), run), "csv")
+    out.write("roc_curve", CV.roc_curve(tested, run), "csv")
+    out.write("pr_curve", CV.pr_curve(tested, run), "csv")
+    monthly = inp.current_with_split.groupBy(month_start(ROLES.date).alias("snapshot_month"), "split")
+    return out.write("monthly_split_counts", monthly.agg(F.count(F.lit(1)).alias("record_count")), "csv")
 
 
 def label_maturity_report(spark: SparkSession, base_dir: str) -> DataFrame:

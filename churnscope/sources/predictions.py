@@ -30,18 +30,6 @@ def distinct_predictions(predictions: DataFrame) -> DataFrame:
     return predictions.dropDuplicates(["prediction_id"])
 
 
-def latest_predictions(predictions: DataFrame) -> DataFrame:
-    """Per run and employee, the prediction with the latest ``scored_at``, then highest id."""
-    latest = F.max(F.struct("scored_at", "prediction_id", "score", "snapshot_date")).alias("_p")
-    return predictions.groupBy("run_id", "employee_id").agg(latest).select(
-        "run_id",
-        "employee_id",
-        F.col("_p.prediction_id").alias("prediction_id"),
-        F.col("_p.scored_at").alias("scored_at"),
-        F.col("_p.score").alias("score"),
-        F.col("_p.snapshot_date").alias("logged_snapshot_date"),
-    )
-
 
 def latest_order_key() -> F.Column:
     """One sortable number for (``scored_at``, ``prediction_id``): later first, then higher id.
@@ -57,6 +45,11 @@ def latest_order_key() -> F.Column:
     return (micros * F.lit(Decimal(10**20)).cast("decimal(38,0)") + shifted).cast("decimal(38,0)")
 
 
+def latest_scores(predictions: DataFrame) -> DataFrame:
+    """Per run and employee, the score with the latest ``scored_at``, then the highest id."""
+    return predictions.groupBy("run_id", "employee_id").agg(F.max_by("score", latest_order_key()).alias("score"))
+
+
 def scored_rows(
     predictions: DataFrame,
     current: DataFrame,
@@ -75,10 +68,7 @@ def scored_rows(
         F.col(roles.target).alias("label"),
         *[F.col(c) for c in context],
     )
-    latest = predictions.groupBy("run_id", "employee_id").agg(
-        F.max_by("score", latest_order_key()).alias("score")
-    )
-    joined = latest.join(snaps, "employee_id", "inner")
+    joined = latest_scores(predictions).join(snaps, "employee_id", "inner")
     return joined.filter(is_binary_label("label") & is_valid_score("score")).select(
         *SCORED_COLUMNS, *context
     )

@@ -100,8 +100,3 @@ def current_after_ingest(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     if cur is None:
         raise RuntimeError("the current table has no complete version yet")
     return cur.select(*[c for c in cur.columns])
-
-
-def ingest_order(df: DataFrame) -> DataFrame:
-    """Columns of the current table in source order (``snapshot_date`` parsed)."""
-    return df.select(*[F.col(c) for c in df.columns if c != "failed_rule"]).orderBy(ROLES.id)

@@ -9,6 +9,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from churnscope.operators import explain as X
 from churnscope.operators import features as FT
@@ -38,12 +39,13 @@ def test_fitted_statistics(train, spec):
     pdf = train.toPandas()
     assert spec.medians["x1"] == pytest.approx(float(np.median(pdf["x1"].dropna())))
     assert spec.scales["k"] == 1.0  # constant column
-    assert spec.vocab["c"] == ["east", "north", "south"]
-    assert [s[1] for s in spec.slots()] == ["x1", "x2", "k", "c_east", "c_north", "c_south"]
+    slots = FT.lineage(train.sparkSession, spec).orderBy("position").collect()
+    assert [s.encoded_name for s in slots] == ["x1", "x2", "k", "c_east", "c_north", "c_south"]
+    assert [s.position for s in slots] == list(range(spec.width())) and slots[4].source_feature == spec.owner(4) == "c"
 
 
 def _design(train, spec):
-    enc = train.select(FT.encode(spec).alias("f"), "label").collect()
+    enc = FT.with_slots(train, spec, "f").orderBy("employee_id").select("f", "label").collect()
     x = np.array([r.f for r in enc])
     y = np.array([r.label for r in enc], dtype=float)
     return x, y
@@ -96,14 +98,14 @@ def test_tree_shap_is_exact_and_additive(spark, train, spec, tmp_path):
     raw = spec.unscaled()
     model = MD.fit_boosting(train, raw, trees=5, max_depth=3)
     saved = MD.save_model(spark, model, raw, MD.BOOSTING, str(tmp_path / "gbt"))
-    table = X.read_trees(spark, f"{saved.path}/model", model.treeWeights, len(raw.slots()))
+    table = X.read_trees(spark, f"{saved.path}/model", model.treeWeights, raw.width())
     x, _ = _design(train, raw)
     phi = X.shap_matrix(table, x[:25])
     brute = np.array([_brute_shap(table, row, table.leaves) for row in x[:25]])
     assert np.allclose(phi, brute, atol=1e-10)
-    lo = MD.log_odds(model, train, raw).select("log_odds").collect()[:25]
+    lo = MD.log_odds(model, train, raw).orderBy("employee_id").select("log_odds").collect()[:25]
     assert np.allclose(phi.sum(axis=1) + table.base_value, [r.log_odds for r in lo], atol=1e-6)
-    unused = [i for i in range(len(raw.slots())) if not any(i in leaf.features for leaf in table.leaves)]
+    unused = [i for i in range(raw.width()) if not any(i in leaf.features for leaf in table.leaves)]
     assert all(np.all(phi[:, i] == 0.0) for i in unused)
 
 
@@ -122,20 +124,69 @@ def test_saved_model_round_trip_and_tamper_check(spark, train, spec, tmp_path):
         MD.load_model(spark, saved)
 
 
-def test_permutation_importance_ranks_signal_and_zeroes_unused(spark, train, spec):
+def _average_precision(label: np.ndarray, score: np.ndarray) -> float:
+    total = 0.0
+    for s in np.unique(score):
+        total += label[score == s].sum() * label[score >= s].mean()
+    return total / label.sum()
+
+
+def test_permutation_importance_equals_scoring_again(spark, train, spec, tmp_path):
     raw = spec.unscaled()
-    model = MD.fit_boosting(train, raw, trees=10, max_depth=2)
-    imp = {r.feature: r for r in X.permutation_importance(
-        model, raw, train, ["x1", "x2", "c", "k"], repeats=4, buckets=8).collect()}
-    assert imp["x1"].rank == 1 and imp["x1"].importance_mean > 0
-    assert imp["k"].importance_mean == 0.0 and imp["k"].importance_std == 0.0
-    assert all(r.importance_std >= 0 for r in imp.values())
+    model = MD.fit_boosting(train, raw, trees=10, max_depth=3)
+    saved = MD.save_model(spark, model, raw, MD.BOOSTING, str(tmp_path / "gbt"))
+    table = X.read_trees(spark, f"{saved.path}/model", model.treeWeights, raw.width())
+    names = ["x1", "x2", "c", "k"]
+    got = {r.feature: r for r in X.permutation_importance(table, raw, train, names, repeats=3, buckets=8).collect()}
+    assert got["x1"].rank == 1 and (got["k"].importance_mean, got["k"].importance_std) == (0.0, 0.0)
+
+    rows = train.orderBy("employee_id").toPandas()
+    drops = {n: [] for n in names}
+    for repeat in range(3):
+        hashed = train.select("employee_id", F.xxhash64("employee_id", F.lit(repeat + 42)).alias("h"))
+        order = [r.employee_id for r in hashed.orderBy("h", "employee_id").collect()]
+        donors = rows.set_index("employee_id").loc[order]
+        for name in names:
+            changed = rows.assign(**{name: donors[name].to_numpy()})
+            both = []
+            for frame in (rows, changed):
+                table_rows = spark.createDataFrame(frame.astype(object).where(frame.notna(), None).values.tolist(), train.schema)
+                scored = MD.score(model, table_rows, raw).orderBy("employee_id").select("label", "score").toPandas()
+                both.append(_average_precision(scored["label"].to_numpy(), scored["score"].round(12).to_numpy()))
+            drops[name].append(both[0] - both[1])
+    for name in names:
+        assert got[name].importance_mean == pytest.approx(np.mean(drops[name]), abs=1e-9)
+        assert got[name].importance_std == pytest.approx(np.std(drops[name]), abs=1e-9)
+
+
+def test_a_feature_with_very_many_values(spark):
+    rows = spark.range(100_000).select(
+        F.col("id").cast("string").alias("employee_id"), F.concat(F.lit("v"), "id").alias("c"), (F.col("id") % 7).alias("x"),
+        (F.col("id") % 2).alias("label"),
+    )
+    spec = FT.fit_features(rows, ["x"], ["c"])
+    assert spec.width() == 100_001
+    vectors = MD.with_vector(rows, spec).select(MD.FEATURES)
+    assert vectors.count() == 100_000 and vectors.first()[0].numNonzeros() <= 2
+    assert FT.with_slots(rows, spec, "f", [0, 5, 100_000]).select(F.sum(F.col("f")[2])).first()[0] == 1.0
+
+
+def test_deep_forest_separates_what_a_shallow_one_cannot(spark):
+    # made up: labels that alternate along one number need many cuts
+    rows = spark.createDataFrame([(f"E{i:03d}", float(i), i // 16 % 2) for i in range(256)], "employee_id string, x double, label long")
+    spec = FT.fit_features(rows, ["x"], [])
+
+    def share(depth: int) -> float:
+        scored = MD.score(MD.fit_forest(rows, spec, trees=20, max_depth=depth), rows, spec)
+        return scored.select(F.avg(((F.col("score") > 0.5).cast("long") == F.col("label")).cast("double"))).first()[0]
+
+    assert share(20) > share(2)
 
 
 def test_unseen_category_encodes_to_zeros(spark, spec):
     df = spark.createDataFrame([("E9", 0.1, 0.2, "west", 0, 3.0)],
                                "employee_id string, x1 double, x2 double, c string, label long, k double")
-    vec = df.select(FT.encode(spec).alias("f")).first().f
+    vec = FT.with_slots(df, spec, "f").first().f
     assert vec[3:] == [0.0, 0.0, 0.0]
 
 
