@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from churnscope.llm import similar_sets
 from churnscope.llm.contamination import find_contamination, split_items
 from churnscope.llm.curve_shards import hilbert_index, hilbert_shards
 from churnscope.llm.repeated_passages import LENGTH, remove_repeats
@@ -61,6 +62,33 @@ def test_groups_are_exact(spark, texts):
     assert similar_groups(_table(spark, {}).limit(0)).count() == 0
 
 
+def test_pairs_grow_with_the_copies(spark, monkeypatch):
+    """Copies in random order that are similar to one text, but mostly not to each other."""
+    rng = random.Random(7)
+    compared: list[int] = []
+    verified = similar_sets._verified
+    monkeypatch.setattr(similar_sets, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+
+    def pairs(copies: int) -> int:
+        rows, ids = [], rng.sample(range(10**9), 3 * copies)
+        for group in range(3):
+            words = [f"g{group}w{i}" for i in range(200)]
+            for k in range(copies):
+                own = list(words)
+                for place in rng.sample(range(5, 195), 3 if k else 0):
+                    own[place] = f"new{rng.random()}"
+                rows.append((ids[group * copies + k], " ".join(own), group))
+        compared.clear()
+        found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string, origin long"))
+        origin = {i: g for i, _, g in rows}
+        components = {(origin[r.doc], r.component) for r in found.collect()}
+        assert len(components) == 3
+        return sum(compared)
+
+    few, many = pairs(60), pairs(120)
+    assert many < 3 * few and many < 12 * 3 * 120
+
+
 def test_texts_that_share_an_id_stay(spark):
     words = {k: " ".join(f"{k}{i}" for i in range(30)) for k in "abc"}
     rows = [(1, words["a"]), (2, words["a"]), (2, words["b"]), (2, words["b"]), (2, words["c"]), (None, words["a"])]
