@@ -4,10 +4,10 @@
   score whose rank is within ``N / accuracy`` of the requested rank; the default
   accuracy 10,000 gives a rank error of at most 0.0001 N.
 * ROC-AUC: scores are cut into ``grid`` equal-width buckets; pairs inside one
-  bucket count as ties (half credit).  The bucket table has at most ``grid + 1``
-  rows per group, so the running sums need no global sort.  The error is at most
-  half the share of positive-negative pairs that share a bucket without sharing
-  a score, reported per group as ``max_error``.
+  bucket count as ties (half credit).  Buckets with so many pairs that this could
+  matter are split into single scores.  The error is at most half the share of
+  positive-negative pairs that share a bucket without sharing a score, reported
+  per group as ``max_error``.
 * Distinct counts: HyperLogLog++ (``approx_count_distinct``).
 """
 
@@ -18,6 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnscope.functions.columns import join_on_keys
+from churnscope.operators.ordering import running_totals
+
 DEFAULT_PERCENTILES = (1, 5, 10, 25, 50, 75, 90, 95, 99)
 
 
@@ -36,26 +39,38 @@ def approx_percentiles(
     return per_group.select(*group_cols, F.inline(rows))
 
 
-def approx_roc_auc(scored: DataFrame, group_cols: Sequence[str], grid: int = 100_000) -> DataFrame:
-    """ROC-AUC from a bounded score histogram; counts are exact."""
+def approx_roc_auc(
+    scored: DataFrame, group_cols: Sequence[str], grid: int = 100_000, tolerance: float = 0.001
+) -> DataFrame:
+    """ROC-AUC from a score histogram, at most ``tolerance`` off; counts are exact.
+
+    A bucket counts as crowded if it holds more than ``tolerance ** 2`` of all positive-negative
+    pairs.  That can be true of ``1 / tolerance`` buckets at most; they are split into their
+    scores, and the pairs left inside the others are too few to matter.
+    """
     group_cols = list(group_cols)
-    bucket = F.least(F.floor(F.col("score") * F.lit(float(grid))), F.lit(grid)).cast("long")
     y = F.col("label").cast("long")
-    hist = scored.groupBy(*group_cols, bucket.alias("_b")).agg(
-        F.sum(y).alias("pos"), F.sum(1 - y).alias("neg"),
-        F.min("score").alias("_lo"), F.max("score").alias("_hi"),
-    )
+    rows = scored.withColumn("_b", F.least(F.floor(F.col("score") * F.lit(float(grid))), F.lit(grid)).cast("long"))
+    counts = [F.sum(y).alias("pos"), F.sum(1 - y).alias("neg"), (F.min("score") < F.max("score")).alias("_wide")]
+    hist = rows.groupBy(*group_cols, "_b").agg(*counts)
     # at most grid + 1 rows per group: a window per group is bounded by the grid, not the data
-    w = Window.partitionBy(*group_cols).orderBy(F.desc("_b")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cum = hist.withColumn("_tp", F.sum("pos").over(w))
-    pos, neg, tp = F.col("pos").cast("double"), F.col("neg").cast("double"), F.col("_tp").cast("double")
+    group = Window.partitionBy(*group_cols)
+    share = (F.col("pos") / F.sum("pos").over(group)) * (F.col("neg") / F.sum("neg").over(group))
+    crowded = hist.withColumn("_share", share).filter(F.col("_wide") & (F.col("_share") > tolerance**2))
+    crowded = crowded.select(*group_cols, "_b", F.lit(True).alias("_crowded"))
+    if crowded.isEmpty():
+        above = group.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cum = hist.withColumn("cum_pos", F.sum("pos").over(above))
+    else:
+        split = join_on_keys(rows, crowded, [*group_cols, "_b"], "left").withColumn("_s", F.when(F.col("_crowded"), F.col("score")))
+        order = [("_b", False), ("_s", False)]
+        cum = running_totals(split.groupBy(*group_cols, "_b", "_s").agg(*counts), group_cols, order, ["pos"], position=None)
+    pos, neg, tp = F.col("pos").cast("double"), F.col("neg").cast("double"), F.col("cum_pos").cast("double")
     agg = cum.groupBy(*group_cols).agg(
         F.sum("pos").alias("positive_count"),
         F.sum("neg").alias("negative_count"),
         F.sum(neg * (2.0 * tp - pos)).alias("_num"),
-        F.sum(F.when(F.col("_lo") < F.col("_hi"), pos * neg).otherwise(0.0)).alias("_mixed"),
+        F.sum(F.when(F.col("_wide"), pos * neg).otherwise(0.0)).alias("_mixed"),
     )
     p, q = F.col("positive_count").cast("double"), F.col("negative_count").cast("double")
     both = (F.col("positive_count") > 0) & (F.col("negative_count") > 0)

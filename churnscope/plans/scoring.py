@@ -18,12 +18,15 @@ from churnscope.operators import approx as A
 from churnscope.operators import bootstrap as B
 from churnscope.operators import calibration as C
 from churnscope.operators import curves as CV
+from churnscope.operators import features as FT
 from churnscope.operators import metrics as M
 from churnscope.operators import ranking as R
 from churnscope.operators import recalibration as RC
 from churnscope.operators import thresholds as T
+from churnscope.operators.profiling import changed_columns
 from churnscope.operators.splits import FINAL_TEST, UNASSIGNED, VALIDATION
 from churnscope.plans.inputs import Inputs
+from churnscope.sources import snapshots as S
 from churnscope.sources.predictions import distinct_predictions, latest_scores
 from churnscope.sources.results import Outputs
 from churnscope.sources.tables import ROLES
@@ -421,6 +424,48 @@ def approx_score_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
-    """ROC-AUC per run from a bounded score histogram (error bound in the operator's ``max_error``)."""
+    """ROC-AUC per run from a score histogram, at most 0.001 off."""
     r = A.approx_roc_auc(Inputs(spark, base_dir).scored([]), RUN)
     return r.select("run_id", "positive_count", "negative_count", "roc_auc")
+
+
+def stale_scores(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each run's latest scores with the state of the employee data behind them.
+
+    ``data_status`` is ``changed`` if a model feature differs between the version that was loaded
+    when the score was written and the current one, ``not_loaded`` if no version was there yet,
+    ``unknown`` without any version, else ``current``.  ``out_dir`` gets the list ``to_score_anew``
+    of changed and not loaded employees.
+    """
+    inp = Inputs(spark, base_dir)
+    selection = FT.select_features(spark, inp.raw_snapshots, inp.policy).filter("kept").orderBy("position")
+    features = [r.column_name for r in selection.collect()]
+    latest = inp.predictions.groupBy("run_id", "employee_id").agg(
+        F.max(F.struct("scored_at", "prediction_id")).alias("latest")
+    ).select("run_id", "employee_id", "latest.*")
+    versions = S.clean_rows(inp.raw_snapshots, inp.spec).select(
+        ROLES.id, F.col(ROLES.loaded_at).alias("loaded_at"), F.struct(*features).alias("version")
+    )
+    known = latest.join(versions, "employee_id", "left")
+    in_time = F.col("loaded_at") <= F.col("scored_at")
+    # Rows of one employee with the same loading time are copies, so each maximum names one version.
+    state = known.groupBy("run_id", "employee_id", "prediction_id", "scored_at").agg(
+        F.max(F.when(in_time, F.col("loaded_at"))).alias("used_loaded_at"),
+        F.max("loaded_at").alias("current_loaded_at"),
+        F.max_by("version", F.when(in_time, F.col("loaded_at"))).alias("used"),
+        F.max_by("version", "loaded_at").alias("now"),
+    )
+    differ = F.when(F.col("used_loaded_at").isNotNull(), changed_columns("used", "now", features))
+    state = state.withColumn("changed_features", F.coalesce(differ, F.array().cast("array<string>")))
+    status = (
+        F.when(F.col("current_loaded_at").isNull(), "unknown").when(F.col("used_loaded_at").isNull(), "not_loaded")
+        .when(F.size("changed_features") > 0, "changed").otherwise("current")
+    )
+    found = state.withColumn("data_status", status).select(
+        "run_id", "employee_id", "prediction_id", "scored_at", "used_loaded_at", "current_loaded_at", "data_status",
+        "changed_features",
+    )
+    out = Outputs(spark, out_dir, "stale-scores")
+    found = out.write("score_states", found)
+    out.write("to_score_anew", found.filter(F.col("data_status").isin("changed", "not_loaded")))
+    return found

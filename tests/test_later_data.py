@@ -11,10 +11,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from churnscope.operators.approx import approx_roc_auc
 from churnscope.operators.bootstrap import METRICS, confidence_intervals
 from churnscope.operators.drift import drift
+from churnscope.operators.metrics import ranking_metrics
 from churnscope.operators.recalibration import correct, fit_correction, pooled
-from churnscope.plans import modeling
+from churnscope.plans import modeling, scoring
 
 
 def _plain_correction(rows: list[tuple[float, int]]) -> dict[float, float]:
@@ -108,6 +110,38 @@ def test_drift_of_hand_worked_rows(spark):
             assert (row.record_count, row.missing_share) == (len(rows), pytest.approx(q["missing"]))
 
 
+def test_approximate_auc_of_crowded_scores(spark):
+    rng = random.Random(2)
+    rows = [(1, rng.choice([2e-6, 0.7]) + rng.randint(0, 300) * 1e-8, 0) for _ in range(1500)]
+    rows = [(g, s, int(rng.random() < (s * 1e8 % 1000) / 400)) for g, s, _ in rows] + [(2, i / 50, i % 2) for i in range(50)]
+    scored = spark.createDataFrame(rows, "run_id long, score double, label long")
+    exact = {r.run_id: r.roc_auc for r in ranking_metrics(scored, ["run_id"]).collect()}
+    for r in approx_roc_auc(scored, ["run_id"]).collect():
+        assert abs(r.roc_auc - exact[r.run_id]) <= r.max_error + 1e-12 and r.max_error <= 0.001
+
+
+def test_stale_scores_follow_their_data(spark, sf0001, tmp_path):
+    """Made-up deliveries: one employee corrected after scoring, one loaded late, one delivered again unchanged."""
+    for name in ["feature_policy", "column_catalog"]:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    one = spark.read.parquet(f"{sf0001}/employee_snapshots.parquet").filter(
+        "snapshot_date = '2025-03-03' and engagement_score between 1 and 99 and attrition_within_90_days = 0").limit(1)
+    made = [("a", 1, 30), ("a", 9, 31), ("b", 9, 30), ("c", 1, 30), ("c", 9, 30), ("c", 12, None)]
+    table = spark.createDataFrame(made, "id string, day int, years long")
+    rows = one.crossJoin(table).withColumn("employee_id", F.col("id")).withColumn("age", F.col("years"))
+    rows = rows.withColumn("loaded_at", F.make_timestamp(F.lit(2026), F.lit(1), "day", F.lit(0), F.lit(0), F.lit(0)))
+    # the last row breaks a rule, so it is no version
+    rows = rows.withColumn("engagement_score", F.when(F.col("day") < 12, F.col("engagement_score")))
+    rows.select(one.columns).write.parquet(f"{tmp_path}/employee_snapshots.parquet")
+    log = spark.read.parquet(f"{sf0001}/prediction_log.parquet").limit(1).crossJoin(
+        spark.createDataFrame([("a", 1, 4), ("a", 2, 5), ("b", 3, 5), ("c", 4, 5), ("d", 5, 5)], "id string, number long, day int"))
+    log = log.withColumn("employee_id", F.col("id")).withColumn("prediction_id", F.col("number")).withColumn(
+        "scored_at", F.make_timestamp(F.lit(2026), F.lit(1), "day", F.lit(0), F.lit(0), F.lit(0)))
+    log.drop("id", "number", "day").write.parquet(f"{tmp_path}/prediction_log.parquet")
+    got = {r.employee_id: (r.prediction_id, r.data_status, r.changed_features) for r in scoring.stale_scores(spark, str(tmp_path)).collect()}
+    assert got == {"a": (2, "changed", ["age"]), "b": (3, "not_loaded", []), "c": (4, "current", []), "d": (5, "unknown", [])}
+
+
 def test_walk_forward_ignores_rows_after_its_quarters(spark, sf0001, tmp_path):
     for name in ["feature_policy", "column_catalog"]:
         spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
