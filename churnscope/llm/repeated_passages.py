@@ -10,21 +10,23 @@ first ``SHALLOW`` bytes, then, for the groups that still agree, blind tries.  A
 stores only the place where its strings first differ and branches on that byte; all tries of
 a batch grow together, one level at a time.
 
-Anchors that occur once can't repeat anything.  They are ruled out by a filter of fixed size
-before any text moves; should the filter fill up on a huge corpus, more text moves, and the
-result stays the same.
+Little text has to move for that.  Anchors that occur once can't repeat anything; a filter of
+fixed size rules them out.  The strings of an anchor form one stretch in each text, and stretches
+with the same hash are equal, which settles most repeats without their text.  Only where
+different stretches share an anchor does their text go to the sort, again behind a filter.  Should
+the filters fill up on a huge corpus, more text moves, and the result stays the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.llm.hashing import mix, powers, prefix_hashes
+from churnscope.llm.hashing import mix, powers, prefix_hashes, span_hashes
 from churnscope.llm.storage import store, workers_ready
 
 LENGTH = 100
@@ -34,12 +36,14 @@ FILTER_BITS = 27
 SUFFIXES = 100_000  # sorted together; one anchor's strings always are
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each anchor, and the first and last start of the strings filed under it."""
+def anchors(text: bytes, prefix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each anchor, and the first and last start of the strings filed under it.
+
+    ``prefix`` are the running hashes of the text.
+    """
     count = len(text) - LENGTH + 1
     if count < 1:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    prefix = prefix_hashes(text)
     grams = mix((prefix[GRAM:] - prefix[:-GRAM]) * powers(len(prefix))[1][: len(prefix) - GRAM])
     # Upper half hash, lower half place: the least value names the leftmost least hash.
     least = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
@@ -96,55 +100,32 @@ def equal_strings(data: np.ndarray, start: np.ndarray, group: np.ndarray) -> tup
             new[open_] |= _grouped(own, byte[by])
 
 
-def _repeats(doc: np.ndarray, start: np.ndarray, texts: list[bytes], key: np.ndarray) -> list[np.ndarray]:
-    """Spans (document, start, end) that stand earlier too, from whole groups of equal ``key``.
+def _shared_strings(doc: np.ndarray, start: np.ndarray, texts: list[bytes], key: np.ndarray) -> np.ndarray:
+    """Spans (document, start, end) of strings that stand earlier too, from whole groups of equal ``key``.
 
-    ``texts`` are stretches of ``LENGTH`` bytes or more, whose every string belongs to the key.
+    ``texts`` are different stretches of ``LENGTH`` bytes or more, whose every string belongs to the key.
     """
-    names: dict[tuple[int, bytes], int] = {}
-    same = np.array([names.setdefault(x, len(names)) for x in zip(key.tolist(), texts)])
     size = np.array([len(t) for t in texts])
-    order = np.lexsort((start, doc, same))
-    lead = order[_grouped(same[order])]  # the earliest stretch of each content
-    best = lead[np.argsort(same[lead])][same]
-    later = (doc != doc[best]) | (start != start[best])
-    out = [np.stack((doc[later], start[later], (start + size)[later]), 1)]
-    # Different contents under one key may still share strings.
-    own, count = np.unique(key[lead], return_counts=True)
-    mixed = lead[count[np.searchsorted(own, key[lead])] > 1]
-    if len(mixed):
-        each = size[mixed] - LENGTH + 1
-        offset = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
-        data = np.frombuffer(b"".join(texts[i] for i in mixed), np.uint8)
-        at = np.repeat(np.cumsum(size[mixed]) - size[mixed], each) + offset
-        order, new = equal_strings(data, at, np.unique(key[mixed], return_inverse=True)[1].repeat(each))
-        d, s = np.repeat(doc[mixed], each)[order], (np.repeat(start[mixed], each) + offset)[order]
-        name = np.cumsum(new) - 1
-        by = np.lexsort((s, d, name))
-        head = by[np.flatnonzero(new)][name]
-        again = (d != d[head]) | (s != s[head])
-        d, s = d[again], s[again]
-        by = np.lexsort((s, d))
-        d, s = d[by], s[by]
-        edge = np.flatnonzero(_grouped(d, s - np.arange(len(s))))
-        last = np.append(edge[1:], len(s)) - 1 if len(s) else edge
-        out.append(np.stack((d[edge], s[edge], s[last] + LENGTH), 1))
-    return out
-
-
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Spans (``doc``, ``a``, ``b``) covered by strings that start earlier; spans may overlap.
-
-    ``docs`` has ``doc`` (long) and ``text``.  Earlier means a smaller id, or the same id and an
-    earlier start.
-    """
-    spark = workers_ready(docs.sparkSession)
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [anchors((t.as_py() or "").encode())[0] for t in batch.column(1)]
-            key = np.concatenate([np.empty(0, np.uint64), *found])
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64))], ["key"])
+    each = size - LENGTH + 1
+    offset = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    at = np.repeat(np.cumsum(size) - size, each) + offset
+    order, new = equal_strings(data, at, np.unique(key, return_inverse=True)[1].repeat(each))
+    d, s = np.repeat(doc, each)[order], (np.repeat(start, each) + offset)[order]
+    name = np.cumsum(new) - 1
+    by = np.lexsort((s, d, name))
+    head = by[np.flatnonzero(new)][name]
+    again = (d != d[head]) | (s != s[head])
+    d, s = d[again], s[again]
+    by = np.lexsort((s, d))
+    d, s = d[by], s[by]
+    edge = np.flatnonzero(_grouped(d, s - np.arange(len(s))))
+    last = np.append(edge[1:], len(s)) - 1 if len(s) else edge
+    return np.stack((d[edge], s[edge], s[last] + LENGTH), 1)
+
+
+def _filter(keys: DataFrame) -> np.ndarray:
+    """Bits of fixed number, set at the place of every key."""
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, np.ndarray] = {}
@@ -157,55 +138,45 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         for p, own in parts.items():
             yield pa.RecordBatch.from_arrays([pa.array([p]), pa.array([np.packbits(own).tobytes()])], ["part", "bits"])
 
-    twice = docs.mapInArrow(keys, "key long").groupBy("key").count().where("count > 1").select("key")
-    slices = twice.repartition(F.shiftrightunsigned("key", 56)).mapInArrow(bits, "part long, bits binary")
+    slices = keys.repartition(F.shiftrightunsigned("key", 56)).mapInArrow(bits, "part long, bits binary")
     seen = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     width = 1 << (FILTER_BITS - 11)
     for row in slices.toLocalIterator():
         seen[row["part"] * width : (row["part"] + 1) * width] |= np.frombuffer(bytes(row["bits"]), np.uint8)
-    shared = spark.sparkContext.broadcast(seen)
+    return seen
 
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns: list[list] = [[], [], [], []]
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = (text.as_py() or "").encode()
-                key, first, last = anchors(data)
-                place = (key >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                good = np.flatnonzero((shared.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1)
-                columns[0].append(key[good].view(np.int64))
-                columns[1].append(np.full(len(good), doc))
-                columns[2].append(first[good])
-                columns[3] += [data[a:b] for a, b in zip(first[good].tolist(), (last[good] + LENGTH).tolist())]
-            if columns[3]:
-                key, doc, start = (np.concatenate(c).astype(np.int64) for c in columns[:3])
-                texts = np.array([*columns[3], None], object)[:-1]
-                end = start + [len(t) for t in columns[3]]
-                # A stretch that this batch has earlier is settled here: it goes on without its
-                # text, and by document, so that one passage in very many documents spreads out.
-                names: dict[tuple[int, bytes], int] = {}
-                same = np.array([names.setdefault(x, len(names)) for x in zip(key.tolist(), columns[3])])
-                order = np.lexsort((start, doc, same))
-                best = order[_grouped(same[order])][same]
-                later = (doc != doc[best]) | (start != start[best])
-                texts[later] = None
-                key[later] = mix(doc[later].view(np.uint64)).view(np.int64)
-                arrays = [pa.array(c) for c in (key, doc, start, end)]
-                yield pa.RecordBatch.from_arrays([*arrays, pa.array(texts, pa.binary())], ["key", "doc", "start", "end", "text"])
-
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
 
-        def out(table: pa.Table) -> pa.RecordBatch:
-            settled = table.filter(table.column(4).is_null())
-            found = [np.stack([settled.column(i).to_numpy() for i in (1, 2, 3)], 1)]
-            table = table.filter(table.column(4).is_valid())
-            if table.num_rows:
-                key, doc, start = (table.column(i).to_numpy() for i in range(3))
-                found += _repeats(doc, start, table.column(4).to_pylist(), key)
-            found = np.concatenate(found)
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in found.T.astype(np.int64).copy()], ["doc", "a", "b"])
+def _within(filter_: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Numbers of the keys that the filter lets through."""
+    place = (key >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return np.flatnonzero((filter_[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1)
+
 
+def _filed(batch: pa.RecordBatch, filter_: np.ndarray) -> tuple:
+    """The stretches whose anchor passes the filter: anchor, content, document, start and end.
+
+    Then follow the row of each stretch in the batch and the bytes of all texts.
+    """
+    columns: list[list[np.ndarray]] = [[np.empty(0, np.uint64)], *([np.empty(0, np.uint64 if i == 0 else np.int64)] for i in range(5))]
+    data = [(t.as_py() or "").encode() for t in batch.column(1)]
+    for row, (doc, text) in enumerate(zip(batch.column(0).to_pylist(), data)):
+        prefix = prefix_hashes(text)
+        key, first, last = anchors(text, prefix)
+        good = _within(filter_, key)
+        if len(good):
+            start, end = first[good], last[good] + LENGTH
+            content = span_hashes(prefix, start, end)
+            size = len(good)
+            for column, new in zip(columns, (key[good], content, np.full(size, doc), start, end, np.full(size, row))):
+                column.append(new)
+    return *(np.concatenate(c) for c in columns), data
+
+
+def _whole_keys(work: Callable[[pa.Table], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Apply ``work`` to rows in order of their first column, many keys at a time and never to part of a key."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
             if sum(b.num_rows for b in held) * (LENGTH - GRAM) // 2 >= SUFFIXES:
@@ -213,13 +184,93 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 key = table.column(0).to_numpy()
                 cut = int(np.searchsorted(key, key[-1]))
                 if cut:
-                    yield out(table.slice(0, cut))
+                    yield work(table.slice(0, cut))
                 held = table.slice(cut).combine_chunks().to_batches()
-        if held:
-            yield out(pa.Table.from_batches(held))
+        if sum(b.num_rows for b in held):
+            yield work(pa.Table.from_batches(held))
+
+    return each
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """Spans (``doc``, ``a``, ``b``) covered by strings that start earlier; spans may overlap.
 
-    filed = docs.mapInArrow(stretches, "key long, doc long, start long, end long, text binary")
-    return filed.repartition("key").sortWithinPartitions("key").mapInArrow(sort, "doc long, a long, b long")
+    ``docs`` has ``doc`` (long) and ``text``.  Earlier means a smaller id, or the same id and an
+    earlier start.
+    """
+    spark = workers_ready(docs.sparkSession)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = [(t.as_py() or "").encode() for t in batch.column(1)]
+            found = [anchors(t, prefix_hashes(t))[0] for t in data]
+            key = np.concatenate([np.empty(0, np.uint64), *found])
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64))], ["key"])
+
+    twice = docs.mapInArrow(keys, "key long").groupBy("key").count().where("count > 1").select("key")
+    shared = spark.sparkContext.broadcast(_filter(twice))
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, content, doc, start, end = _filed(batch, shared.value)[:5]
+            # A stretch that this batch has earlier is settled here: it goes on by document, so
+            # that one passage in very many documents spreads out.
+            order = np.lexsort((start, doc, content, key))
+            best = np.empty(len(order), np.int64)
+            new = _grouped(key[order], content[order])
+            best[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+            settled = (doc != doc[best]) | (start != start[best])
+            key[settled] = mix(doc[settled].view(np.uint64))
+            arrays = [pa.array(c.view(np.int64)) for c in (key, content, doc, start, end)]
+            yield pa.RecordBatch.from_arrays([*arrays, pa.array(settled)], ["key", "content", "doc", "start", "end", "settled"])
+
+    def equal(table: pa.Table) -> pa.RecordBatch:
+        """Spans that repeat an earlier stretch as a whole, and as ``a`` the keys with different stretches."""
+        key, content, doc, start, end, settled = (c.to_numpy() for c in table.columns)
+        known = np.stack((doc[settled], start[settled], end[settled]), 1)
+        key, content, doc, start, end = (c[~settled] for c in (key, content, doc, start, end))
+        order = np.lexsort((start, doc, content, key))
+        key, content, doc, start, end = (c[order] for c in (key, content, doc, start, end))
+        new = _grouped(key, content)
+        first = np.flatnonzero(new)[np.cumsum(new) - 1]
+        again = (doc != doc[first]) | (start != start[first])
+        spans = np.concatenate((known, np.stack((doc[again], start[again], end[again]), 1)))
+        own, contents = np.unique(key[new], return_counts=True)
+        mixed = own[contents > 1]
+        columns = [np.concatenate((c, mixed)) for c in spans.T]
+        is_key = np.arange(len(columns[0])) >= len(spans)
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(is_key)], ["doc", "a", "b", "is_key"])
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, content, doc, start, end, row, data = _filed(batch, asked.value)
+            order = np.lexsort((start, doc, content, key))
+            lead = order[_grouped(key[order], content[order])]
+            own = [data[r][a:b] for r, a, b in zip(row[lead].tolist(), start[lead].tolist(), end[lead].tolist())]
+            arrays = [pa.array(c[lead].view(np.int64)) for c in (key, content, doc, start)]
+            yield pa.RecordBatch.from_arrays([*arrays, pa.array(own, pa.binary())], ["key", "content", "doc", "start", "text"])
+
+    def different(table: pa.Table) -> pa.RecordBatch:
+        """Spans of strings that different stretches under one key share."""
+        key, content, doc, start = (table.column(i).to_numpy() for i in range(4))
+        order = np.lexsort((start, doc, content, key))
+        lead = order[_grouped(key[order], content[order])]
+        own, contents = np.unique(key[lead], return_counts=True)
+        lead = lead[contents[np.searchsorted(own, key[lead])] > 1]
+        found = np.empty((0, 3), np.int64)
+        if len(lead):
+            found = _shared_strings(doc[lead], start[lead], table.column(4).take(pa.array(lead)).to_pylist(), key[lead])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in found.T.astype(np.int64).copy()], ["doc", "a", "b"])
+
+    def by_key(rows: DataFrame) -> DataFrame:
+        return rows.repartition("key").sortWithinPartitions("key")
+
+    filed = docs.mapInArrow(stretches, "key long, content long, doc long, start long, end long, settled boolean")
+    whole = store(by_key(filed).mapInArrow(_whole_keys(equal), "doc long, a long, b long, is_key boolean"), "equal-stretches")
+    asked = spark.sparkContext.broadcast(_filter(whole.where("is_key").select(F.col("a").alias("key"))))
+    moved = docs.mapInArrow(texts, "key long, content long, doc long, start long, text binary")
+    partly = by_key(moved).mapInArrow(_whole_keys(different), "doc long, a long, b long")
+    return whole.where("not is_key").drop("is_key").union(partly)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
