@@ -27,6 +27,7 @@ from churnscope.llm.subwords import normalised
 
 K1, B = 1.2, 0.75
 BLOCK = 4
+BOUNDS = 1 << 18  # upper bounds of passages and blocks of items that are held at once
 SLOTS = 20
 THRESHOLD = 0.7
 FREQUENT = 0.25
@@ -172,8 +173,16 @@ class ItemIndex:
                     best[item] = (self.ids[item], min(score, 1.0), *shares, int(a))
         return list(best.values())
 
-    def _promising(self, words: np.ndarray, threshold: float) -> list[int]:
-        """Starts of the passages that could reach the threshold with some item."""
+    def _promising(self, words: np.ndarray, threshold: float) -> Iterator[int]:
+        """Starts of the passages that could reach the threshold with some item.
+
+        A long text is judged in parts, so that memory doesn't grow with its length times the number of items.
+        """
+        size = max(1, BOUNDS * BLOCK // max(len(self.ids), 1)) * self.passage
+        for low in range(0, len(words), size):
+            yield from (low + a for a in self._starts(words[low : low + size + self.passage], threshold) if a < size)
+
+    def _starts(self, words: np.ndarray, threshold: float) -> list[int]:
         at = np.flatnonzero(self.known.take((words & np.uint64((1 << SLOTS) - 1)).astype(np.int64)))
         count, steps = -(-len(self.ids) // BLOCK), len(words) // self.passage + 2
         bound = np.zeros((steps, count))

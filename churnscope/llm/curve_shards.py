@@ -50,17 +50,21 @@ _FLIP = "aggregate({levels}, 0L, (t, bit) -> if(element_at(gray, -1) & bit <> 0,
 _PLACE = "aggregate({levels}, 0L, (p, bit) -> aggregate(gray, p, (q, v) -> q * 2 + if((v ^ flip) & bit <> 0, 1, 0)))"
 
 
+def _packed(df: DataFrame) -> DataFrame:
+    return df.select(F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("row"))
+
+
 def hilbert_index(df: DataFrame, columns: list[str], bits: int, name: str) -> DataFrame:
     """Add the place on the curve of integer ``columns`` with ``bits`` bits each."""
     levels = [1 << k for k in range(bits - 1, -1, -1)]
     steps = ", ".join(f"named_struct('bit', {b}L, 'axis', {i})" for b in levels[:-1] for i in range(len(columns)))
-    axes = ", ".join(f"cast(`{c}` as bigint)" for c in columns)
+    axes = ", ".join(f"cast(row.`{c}` as bigint)" for c in columns)
     listed = f"array({', '.join(f'{b}L' for b in levels)})"
-    kept = [F.col(f"`{c}`") for c in df.columns]
-    df = df.select(*kept, F.expr(_TURN.format(steps=f"array({steps})", axes=f"array({axes})")).alias("turned"))
-    df = df.select(*kept, F.expr(_GRAY).alias("gray"))
-    df = df.select(*kept, "gray", F.expr(_FLIP.format(levels=listed)).alias("flip"))
-    return df.select(*kept, F.expr(_PLACE.format(levels=listed)).alias(name))
+    # The rows travel as one column, so that no name in them can clash with a step's.
+    df = _packed(df).select("row", F.expr(_TURN.format(steps=f"array({steps})", axes=f"array({axes})")).alias("turned"))
+    df = df.select("row", F.expr(_GRAY).alias("gray"))
+    df = df.select("row", "gray", F.expr(_FLIP.format(levels=listed)).alias("flip"))
+    return df.select("row.*", F.expr(_PLACE.format(levels=listed)).alias(name))
 
 
 def hilbert_shards(df: DataFrame, columns: list[str], id_col: str, shards: int, bits: int = 5) -> DataFrame:
@@ -74,14 +78,15 @@ def hilbert_shards(df: DataFrame, columns: list[str], id_col: str, shards: int,
     cuts = _cuts(df, columns, (1 << bits) - 1)
 
     def cell(c: str) -> Column:
-        value = F.col(c) if isinstance(df.schema[c].dataType, StringType) else F.col(c).cast("double")
+        value = F.col(f"row.`{c}`")
+        value = value if isinstance(df.schema[c].dataType, StringType) else value.cast("double")
         below = F.filter(F.array(*map(F.lit, cuts[c])), lambda cut: cut < value)
         return F.when(value.isNull(), 0).otherwise(1 + F.size(below))
 
     cells = {f"_cell{i}": cell(c) for i, c in enumerate(columns)}
-    placed = hilbert_index(df.withColumns(cells), list(cells), bits, "curve")
-    placed = placed.drop(*cells)
-    ordered = placed.repartitionByRange("curve", id_col).sortWithinPartitions("curve", id_col)
+    placed = hilbert_index(_packed(df).withColumns(cells), list(cells), bits, "curve")
+    id_ = F.col(f"row.`{id_col}`")
+    ordered = placed.drop(*cells).repartitionByRange("curve", id_).sortWithinPartitions("curve", id_)
     ordered = store(
         ordered.withColumns({
             "_part": F.spark_partition_id(),
@@ -97,7 +102,7 @@ def hilbert_shards(df: DataFrame, columns: list[str], id_col: str, shards: int,
     ranked = ordered.join(offsets, "_part").withColumn("_rank", F.col("_before") + F.col("_at"))
     cut = ranked.withColumn("shard", F.expr(f"cast(_rank * {shards} div {total} as int)"))
     first = F.expr(f"(cast(shard as bigint) * {total} + {shards - 1}) div {shards}")
-    return cut.withColumn("slot", F.col("_rank") - first).drop("_part", "_at", "_before", "_rank")
+    return cut.withColumn("slot", F.col("_rank") - first).select("row.*", "curve", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

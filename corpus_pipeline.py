@@ -7,7 +7,7 @@ the last returns encoded text.  ``base_dir`` holds the tables that a stage needs
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm.contamination import find_contamination, split_items
@@ -20,8 +20,16 @@ from churnscope.llm.storage import store
 LEAST_KNOWN = 0.1  # share of a text's n-grams that its language must know
 
 
+def _row() -> Column:
+    """Key that tells apart different texts under one id."""
+    return F.xxhash64("doc_id", "text")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop texts in no known language, such as empty ones, numbers and noise."""
+    """Drop texts in no known language, such as null and empty ones, numbers and noise.
+
+    Each row is judged by its text alone, so repeated rows stay or go together.
+    """
     found = predict_languages(docs, fit_languages(docs))
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= LEAST_KNOWN)).select(docs.columns)
 
@@ -32,19 +40,24 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     Different texts under one id are different documents; rows equal in both count once.  Rows
     without an id can't be compared and stay.
     """
-    named = docs.where("doc_id is not null").withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = similar_groups(named, id_col="_row").select(F.col("doc").alias("_row"), "component")
-    ids = named.select("_row", "doc_id").distinct()
-    first = groups.join(ids, "_row").groupBy("component").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
-    kept = named.join(first.select("first._row"), "_row", "left_semi").dropDuplicates(["_row"])
-    return kept.select(docs.columns).union(docs.where("doc_id is null"))
+    named = docs.where("doc_id is not null")
+    groups = similar_groups(named.select(_row().alias("row"), "text"), id_col="row").select(F.col("doc").alias("row"), "component")
+    ids = named.select(_row().alias("row"), "doc_id").distinct()
+    first = groups.join(ids, "row").groupBy("component").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    first = first.select(F.col("first.row").alias("kept_row"))
+    kept = named.join(first, _row() == F.col("kept_row"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.union(docs.where("doc_id is null"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item; null texts contain none.
+
+    Rows that share an id are judged one by one, by their texts.
+    """
     items = split_items(spark.read.parquet(f"{base_dir.rstrip('/')}/benchmark.parquet"))
-    leaks = store(find_contamination(docs, items).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    found = find_contamination(docs.select(_row().alias("doc_id"), "text"), items)
+    leaks = store(found.select(F.col("doc_id").alias("leaking_row")).distinct(), "leaks")
+    return docs.join(leaks, _row() == F.col("leaking_row"), "left_anti")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -54,7 +67,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 
 def encoded(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Sampled subword segmentations of every text."""
+    """Sampled subword segmentations of every row's text; null texts count as empty."""
     return encode_samples(docs, read_pieces())
 
 
@@ -68,7 +81,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``base_dir``."""
+    """Apply all stages to the documents in ``base_dir``.  An empty table gives an empty result."""
     docs = spark.read.parquet(f"{base_dir.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
         docs = store(stage(spark, docs, base_dir), name.replace(" ", "-"))

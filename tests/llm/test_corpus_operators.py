@@ -7,12 +7,12 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from churnscope.llm import similar_sets
+from churnscope.llm import contamination, similar_sets
 from churnscope.llm.contamination import find_contamination, split_items
 from churnscope.llm.curve_shards import hilbert_index, hilbert_shards
 from churnscope.llm.repeated_passages import LENGTH, remove_repeats
 from churnscope.llm.similar_sets import similar_groups
-from corpus_pipeline import one_of_each_group
+from corpus_pipeline import one_of_each_group, without_benchmarks
 
 SCHEMA = "doc_id long, text string, component int, key string"
 
@@ -97,6 +97,28 @@ def test_texts_that_share_an_id_stay(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_a_clean_text_outlives_a_leaking_one_with_its_id(spark, tmp_path):
+    clean, item = (" ".join(f"{k}{i}" for i in range(40)) for k in "ab")
+    spark.createDataFrame([(1, f"{item}. {item[:60]}.")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, clean), (1, f"{clean} {item}. {item[:60]}."), (None, clean), (2, None)], "doc_id long, text string")
+    kept = without_benchmarks(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, clean), (None, clean), (2, None)], key=str)
+
+
+def test_long_texts_are_searched_in_parts(spark, monkeypatch):
+    words = [f"w{i}" for i in range(3000)]
+    items = spark.createDataFrame([(i, " ".join(words[50 * i : 50 * i + 20]), words[50 * i + 20]) for i in range(60)], "item_id long, question string, answer string")
+    docs = _table(spark, {7: " ".join(words)})
+    whole = sorted(map(tuple, find_contamination(docs, items).collect()))
+    assert len(whole) == 60
+    known = contamination.ItemWords()
+    rows = [tuple(r) for r in items.collect()]
+    known.add(rows)
+    monkeypatch.setattr(contamination, "BOUNDS", 1)
+    parts = contamination.ItemIndex(rows, known).matches(" ".join(words), contamination.THRESHOLD, contamination.OVERLAP)
+    assert sorted((7, *m) for m in parts) == whole
+
+
 def test_repeats_are_removed_exactly(spark, texts):
     seen: set[bytes] = set()
     expected = {}
@@ -152,6 +174,14 @@ def test_shards(spark):
     assert hilbert_shards(df.limit(0), ["source", "size"], "id", 8).count() == 0
 
 
+def test_shards_keep_columns_of_any_name(spark):
+    names = ["id", "gray", "turned", "flip", "_part", "row", "_cell0", "a.b"]
+    df = spark.createDataFrame([tuple(range(i, i + 8)) for i in range(20)], names)
+    sharded = hilbert_shards(df, ["gray", "row"], "id", 4)
+    assert sharded.columns == [*names, "curve", "shard", "slot"]
+    assert sorted(tuple(r)[:8] for r in sharded.collect()) == [tuple(range(i, i + 8)) for i in range(20)]
+
+
 def test_shards_tell_long_texts_apart(spark):
     rows = [(i, f"https://www.example.org/{i % 20:02}", 1) for i in range(200)] + [(200, "archive", 1)]
     sharded = hilbert_shards(spark.createDataFrame(rows, "id long, source string, size long"), ["source", "size"], "id", 10)
