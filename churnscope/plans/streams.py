@@ -25,7 +25,7 @@ def ingest_snapshots_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     q = SS.start_ingest(spark, paths, inp.catalog, inp.raw_snapshots.schema)
     q.awaitTermination()
-    return SS.current_after_ingest(spark, paths)
+    return SS.read_current(spark, paths, inp.raw_snapshots.schema)
 
 
 def dedupe_prediction_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,4 +45,4 @@ def monitor_scores_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     q = SP.start_monitor(spark, table_path(base_dir, PREDICTIONS), inp.predictions.schema, inp.runs,
                          f"{root}/summary", f"{root}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/summary")
+    return SP.read_summary(spark, f"{root}/summary")

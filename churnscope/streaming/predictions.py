@@ -3,23 +3,46 @@
 * ``start_dedupe``: lands the feed into a Parquet table holding each prediction
   once.  Deduplication is stateful on ``prediction_id`` with no watermark, so a
   copy arriving any time later is still recognised; the file sink and the
-  checkpoint make the output exactly-once across restarts.  On large feeds use
-  the RocksDB state store provider so the id state lives off-heap.
+  checkpoint make the output exactly-once across restarts.
 * ``start_monitor``: per run and scoring day (UTC), counts each prediction once
   and keeps running totals.  State is one row per (run, day) -- bounded by runs x
   days -- and late rows update their own day; nothing is dropped for lateness.
+
+The ids seen so far lie in a RocksDB state store, outside the executors' heap.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from churnscope.functions.columns import is_valid_score, utc_day
+from churnscope.streaming.batches import BatchTable
 
 PREDICTION_COLUMNS = ["prediction_id", "run_id", "employee_id", "snapshot_date", "scored_at", "score"]
 
 
+SUMMARY = (
+    "run_id bigint, scored_day date, prediction_count bigint, valid_count bigint, average_score double, flagged_count bigint"
+)
+MANY_FILES = 1000  # read in one batch at most
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    """Start with the state on disk; a query keeps the settings that it starts with."""
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def stream_source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
     """Folder to watch and reader options: a dataset folder as is, a single file via its parent and a filter."""
     jvm = spark._jvm
@@ -30,7 +53,7 @@ def stream_source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
     return str(p.getParent().toString()), {"pathGlobFilter": p.getName()}
 
 
-def read_feed(spark: SparkSession, source: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def read_feed(spark: SparkSession, source: str, schema, max_files_per_trigger: int = MANY_FILES) -> DataFrame:
     folder, options = stream_source(spark, source)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     for k, v in options.items():
@@ -45,8 +68,7 @@ def start_dedupe(spark: SparkSession, source: str, schema, target: str, checkpoi
         once.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return _start(spark, writer, available_now)
 
 
 def daily_summary(feed: DataFrame, runs: DataFrame) -> DataFrame:
@@ -71,12 +93,17 @@ def finish_summary(summary: DataFrame) -> DataFrame:
 
 def start_monitor(spark: SparkSession, source: str, schema, runs: DataFrame, target: str, checkpoint: str,
                   available_now: bool = True):
-    """Keep the per-day summary table current; each batch rewrites it from the query state."""
+    """Keep the per-day summary current: each batch replaces the :class:`BatchTable` at ``target``."""
     summary = daily_summary(read_feed(spark, source, schema), runs)
+    table = BatchTable(spark, target)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        finish_summary(batch).write.mode("overwrite").parquet(target)
+        if not table.has(batch_id):
+            table.write(batch_id, finish_summary(batch))
 
     writer = summary.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return _start(spark, writer, available_now)
+
+
+def read_summary(spark: SparkSession, target: str) -> DataFrame:
+    return BatchTable(spark, target).read(StructType.fromDDL(SUMMARY))

@@ -4,17 +4,11 @@ Deliveries are read as a file stream.  Each micro-batch is checked with the
 snapshot row rules; bad rows go to a quarantine folder and clean rows are merged
 into the current table (latest clean row per employee).
 
-Restart safety comes from two facts:
-
-* the stream's checkpoint records which files each batch read, so a restarted
-  query resumes where it stopped and replays an unfinished batch with the same
-  files and the same batch id;
-* every write of a batch is keyed by its batch id (``batch=<id>`` folders for the
-  quarantine, ``version=<id>`` folders for the current table) and overwritten on
-  replay, and the merge itself is idempotent, so a replayed batch changes nothing.
-
-The current table is the newest complete version folder.  Lateness never drops a
-row: there is no watermark, and the merge compares ``loaded_at`` values only.
+The current table is split into ``PARTS`` by a hash of the employee id, and a batch rewrites
+only the parts that its employees lie in.  The stream's checkpoint records which files each
+batch read, so a restarted query resumes where it stopped, and :mod:`churnscope.streaming.batches`
+makes each batch count once.  Lateness never drops a row: there is no watermark, and the merge
+compares ``loaded_at`` values only.
 """
 
 from __future__ import annotations
@@ -23,12 +17,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from churnscope.sources import snapshots as S
-from churnscope.streaming.predictions import read_feed
 from churnscope.sources.tables import ROLES
+from churnscope.streaming.batches import PART, BatchTable
+from churnscope.streaming.predictions import MANY_FILES, read_feed
 
-VERSION_PREFIX = "version="
+PARTS = 64
 
 
 @dataclass
@@ -39,39 +35,24 @@ class IngestPaths:
     checkpoint: str    # stream checkpoint
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete versions under ``root`` (folders with a success marker), ascending."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith(VERSION_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
-
-
-def read_current(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version of the current table (optionally older than ``before``)."""
-    versions = [v for v in _versions(spark, root) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{root}/{VERSION_PREFIX}{versions[-1]:012d}")
+def _clean_schema(schema: StructType) -> StructType:
+    return StructType([StructField(f.name, DateType() if f.name == ROLES.date else f.dataType) for f in schema])
 
 
 def _merge_batch(spark: SparkSession, spec: S.CatalogSpec, paths: IngestPaths):
+    current, quarantine = BatchTable(spark, paths.current), BatchTable(spark, paths.quarantine)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("failed_rule", S.failed_rule(spec.ranges))
-        bad = tagged.filter(F.col("failed_rule").isNotNull())
-        bad.write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id:012d}")
+        if not quarantine.has(batch_id):
+            quarantine.write(batch_id, tagged.filter(F.col("failed_rule").isNotNull()))
+        if current.has(batch_id):
+            return
         clean = S.with_parsed_date(tagged.filter(F.col("failed_rule").isNull()).drop("failed_rule"))
-        previous = read_current(spark, paths.current, before=batch_id)
-        merged = S.merge_current(previous, clean)
-        merged.write.mode("overwrite").parquet(f"{paths.current}/{VERSION_PREFIX}{batch_id:012d}")
+        part = F.pmod(F.xxhash64(ROLES.id), F.lit(PARTS)).cast("int")
+        touched = [r[0] for r in clean.select(part).distinct().collect()]
+        merged = S.merge_current(current.read(clean.schema, touched), clean)
+        current.write(batch_id, merged.withColumn(PART, part).repartition(PART), touched)
 
     return handle
 
@@ -81,7 +62,7 @@ def start_ingest(
     paths: IngestPaths,
     catalog: DataFrame,
     schema,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = MANY_FILES,
     available_now: bool = True,
 ):
     """Start the ingestion query; returns the ``StreamingQuery``."""
@@ -95,8 +76,11 @@ def start_ingest(
     return writer.start()
 
 
-def current_after_ingest(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    cur = read_current(spark, paths.current)
-    if cur is None:
-        raise RuntimeError("the current table has no complete version yet")
-    return cur.select(*[c for c in cur.columns])
+def read_current(spark: SparkSession, paths: IngestPaths, schema: StructType) -> DataFrame:
+    """The current table after the last complete batch; ``schema`` is that of the deliveries."""
+    return BatchTable(spark, paths.current).read(_clean_schema(schema))
+
+
+def read_quarantine(spark: SparkSession, paths: IngestPaths, schema: StructType) -> DataFrame:
+    """Every bad row with the first rule it broke."""
+    return BatchTable(spark, paths.quarantine).history(StructType([*schema, StructField("failed_rule", StringType())]))

@@ -8,6 +8,7 @@ import os
 from churnscope.sources import snapshots as S
 from churnscope.streaming import predictions as SP
 from churnscope.streaming import snapshots as SS
+from churnscope.streaming.batches import BatchTable
 
 SPEC_COLUMNS = ("employee_id string, snapshot_date string, department string, attrition_within_90_days long, "
                 "engagement_score double, loaded_at timestamp")
@@ -64,14 +65,14 @@ def test_ingest_resumes_after_a_stop(spark, scratch_dir):
                 os.link(os.path.join(staged, f"d{i}", f), os.path.join(source, f"d{i}-{f}"))
         SS.start_ingest(spark, paths, catalog(spark), schema).awaitTermination()
     SS.start_ingest(spark, paths, catalog(spark), schema).awaitTermination()  # nothing new: no change
-    current = SS.current_after_ingest(spark, paths)
+    current = SS.read_current(spark, paths, schema)
     every = spark.createDataFrame([r for rows in batches for r in rows], SPEC_COLUMNS)
     expected = S.current_snapshots(every, S.catalog_spec(catalog(spark)))
     assert rows_of(current) == rows_of(expected)
     got = {r.employee_id: r for r in current.collect()}
     assert got["E1"].engagement_score == 45.0 and got["E2"].engagement_score == 60.0 and "E3" not in got
-    quarantined = spark.read.parquet(paths.quarantine)
-    assert quarantined.count() == 2
+    rules = [r.failed_rule for r in SS.read_quarantine(spark, paths, schema).collect()]
+    assert sorted(rules) == ["invalid_snapshot_date", "out_of_range:engagement_score"]
 
 
 def test_landing_keeps_each_prediction_once(spark, scratch_dir):
@@ -87,6 +88,7 @@ def test_landing_keeps_each_prediction_once(spark, scratch_dir):
     os.makedirs(source)
     target, ckpt = os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "ckpt")
     struct = spark.createDataFrame(files[0], schema).schema
+    runs = spark.createDataFrame([(10, 0.1), (11, 0.1)], "run_id long, operating_threshold double")
     for i, rows in enumerate(files):
         staged = os.path.join(scratch_dir, f"s{i}")
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(staged)
@@ -94,5 +96,22 @@ def test_landing_keeps_each_prediction_once(spark, scratch_dir):
             if f.endswith(".parquet"):
                 os.link(os.path.join(staged, f), os.path.join(source, f"p{i}-{f}"))
         SP.start_dedupe(spark, source, struct, target, ckpt).awaitTermination()
+        SP.start_monitor(spark, source, struct, runs, f"{scratch_dir}/summary", f"{scratch_dir}/monitor").awaitTermination()
     landed = spark.read.parquet(target)
     assert sorted(r.prediction_id for r in landed.collect()) == [1, 2, 3, 4]
+    # restarted for every file, the summary counts each prediction once
+    day = t.date()
+    assert sorted(map(tuple, SP.read_summary(spark, f"{scratch_dir}/summary").collect())) == [
+        (10, day, 3, 1, 0.2, 1), (11, day, 1, 0, None, 0)]
+
+
+def test_an_unfinished_batch_leaves_no_trace(spark, scratch_dir):
+    table = BatchTable(spark, scratch_dir)
+    rows = spark.createDataFrame([(i, i % 3) for i in range(9)], "n int, part int")
+    schema = rows.drop("part").schema
+    assert table.read(schema).count() == 0
+    table.write(0, rows, [0, 1, 2])
+    rows.write.partitionBy("part").parquet(f"{scratch_dir}/000000000001-stopped")  # written, but without a commit
+    assert table.read(schema).count() == 9 and not table.has(1)
+    table.write(1, rows.filter("n = 1"), [1])
+    assert sorted(r.n for r in table.read(schema).collect()) == [0, 1, 2, 3, 5, 6, 8] and table.has(1)
