@@ -36,11 +36,12 @@ from dataclasses import dataclass, replace
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.operators import metrics as M
-from churnscope.operators.features import FeatureSpec, with_slots
+from churnscope.operators.features import FeatureSpec, read_vocabulary, with_slots
 from churnscope.operators.ordering import running_totals
 from churnscope.session import ship_package
 
@@ -324,3 +325,85 @@ def permutation_importance(
         "feature", F.coalesce("mean", F.lit(0.0)).alias("importance_mean"), F.coalesce("std", F.lit(0.0)).alias("importance_std")
     )
     return found.select(F.row_number().over(w).cast("long").alias("rank"), "feature", "importance_mean", "importance_std")
+
+
+def trial_scores(
+    table: TreeTable, x: np.ndarray, columns: dict[str, list[int]], trials: list[tuple[str, dict[int, float]]]
+) -> list[float]:
+    """Summed probabilities of all rows: as they are, then with one feature set to each trial's values.
+
+    ``columns`` names each feature's columns in ``x``; a trial gives its feature and the columns that aren't 0.
+    """
+    met = [[_satisfied(x, f, c) for f, c in zip(leaf.features, leaf.conditions)] for leaf in table.leaves]
+    whole = sum((leaf.value * np.logical_and.reduce([np.ones(len(x), bool), *m]) for leaf, m in zip(table.leaves, met)), np.zeros(len(x)))
+    sums = [float((1 / (1 + np.exp(-whole))).sum())]
+    for name in dict.fromkeys(name for name, _ in trials):
+        own = set(columns[name])
+        touched = [(leaf, m) for leaf, m in zip(table.leaves, met) if own & set(leaf.features)]
+        rest, others = whole.copy(), []
+        for leaf, m in touched:
+            rest -= leaf.value * np.logical_and.reduce(m)
+            outside = [ok for f, ok in zip(leaf.features, m) if f not in own]
+            others.append(leaf.value * np.logical_and.reduce([np.ones(len(x), bool), *outside]))
+        for trial, values in trials:
+            if trial == name:
+                margin = rest.copy()
+                for (leaf, _), value in zip(touched, others):
+                    asked = [(values.get(f, 0.0), c) for f, c in zip(leaf.features, leaf.conditions) if f in own]
+                    if all((v <= t) if left else (v > t) for v, c in asked for t, left in c):
+                        margin += value
+                sums.append(float((1 / (1 + np.exp(-margin))).sum()))
+    return sums
+
+
+def partial_dependence(table: TreeTable, spec: FeatureSpec, rows: DataFrame, cuts: dict[str, list[float]]) -> DataFrame:
+    """Mean probability over all rows when one feature has the same value in each of them.
+
+    Numbers are tried at ``cuts``, texts at every training category.  Categories that no tree asks
+    for give the same scores, so they are scored once.
+    """
+    spark, slots, narrow = rows.sparkSession, table.used(), table.narrowed()
+    starts = {c: start for c, start, _ in spec.blocks()}
+    columns: dict[str, list[int]] = {}
+    for i, slot in enumerate(slots):
+        columns.setdefault(spec.owner(slot), []).append(i)
+    trials: list[tuple[str, dict[int, float]]] = []
+    numbers, seen, unseen = [], [], []
+    for c, own in sorted(columns.items()):
+        if c in spec.numeric:
+            center, scale = (spec.means.get(c) or 0.0, spec.scales.get(c) or 1.0) if spec.standardize else (0.0, 1.0)
+            trials += [(c, {own[0]: (v - center) / scale}) for v in cuts.get(c, [])]
+        else:
+            unseen.append((c, len(trials) + 1))
+            seen += [(c, slots[i] - starts[c], len(trials) + 2 + k) for k, i in enumerate(own)]
+            trials += [(c, {}), *((c, {i: 1.0}) for i in own)]
+    for c in spec.numeric:
+        first = next((i for i, (name, _) in enumerate(trials, 1) if name == c), None)
+        numbers += [(c, k + 1, float(v), 0 if first is None else first + k) for k, v in enumerate(cuts.get(c, []))]
+    ship_package(spark)
+
+    def each(batches):
+        for pdf in batches:
+            if len(pdf):
+                sums = trial_scores(narrow, np.vstack(pdf["_x"].to_numpy()).astype(np.float64), columns, trials)
+                yield pd.DataFrame({"trial": range(len(sums)), "total": sums, "size": len(pdf)})
+
+    scored = with_slots(rows, spec, "_x", slots).select("_x").mapInPandas(each, "trial int, total double, size long")
+    scored = scored.groupBy("trial").agg((F.sum("total") / F.sum("size")).alias("average_score"))
+    # one row for each trial: a window over this table is small
+    unchanged = F.max(F.when(F.col("trial") == 0, F.col("average_score"))).over(Window.partitionBy(F.lit(1)))
+    scored = scored.withColumn("_unchanged", unchanged)
+    tried = spark.createDataFrame(numbers, "feature string, position bigint, numeric_value double, trial int")
+    tried = tried.withColumn("category", F.lit(None).cast("string"))
+    if any(spec.sizes.values()):
+        words = read_vocabulary(spark, spec.vocabulary)
+        words = words.join(spark.createDataFrame(seen, "feature string, category_index bigint, own int"), ["feature", "category_index"], "left")
+        words = words.join(spark.createDataFrame(unseen, "feature string, other int"), "feature", "left")
+        tried = tried.unionByName(words.select(
+            "feature", (F.col("category_index") + 1).alias("position"), F.lit(None).cast("double").alias("numeric_value"),
+            F.coalesce("own", "other", F.lit(0)).alias("trial"), "category",
+        ))
+    return tried.join(scored, "trial").select(
+        "feature", "position", "numeric_value", "category", "average_score",
+        (F.col("average_score") - F.col("_unchanged")).alias("score_change"),
+    )

@@ -365,6 +365,13 @@ def feature_importance_report(
     return Outputs(spark, out_dir, "feature-importance").write("permutation_importance", ranked, "csv")
 
 
+def partial_dependence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean predicted risk of the validation rows when one feature is set to the same value in all of them."""
+    m = Modeling(spark, base_dir)
+    cuts = DR.tenths(m.train(), m.kinds()[0])
+    return X.partial_dependence(m.tree_table(), m.fitted(MD.BOOSTING).spec, m.validation(), cuts)
+
+
 def _validation_arrays(m: Modeling) -> DataFrame:
     return m.shap_arrays(m.validation())
 

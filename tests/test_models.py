@@ -159,6 +159,20 @@ def test_permutation_importance_equals_scoring_again(spark, train, spec, tmp_pat
         assert got[name].importance_std == pytest.approx(np.std(drops[name]), abs=1e-9)
 
 
+def test_partial_dependence_equals_setting_the_value(spark, train, spec, tmp_path):
+    raw = spec.unscaled()
+    model = MD.fit_boosting(train, raw, trees=8, max_depth=3)
+    saved = MD.save_model(spark, model, raw, MD.BOOSTING, str(tmp_path / "gbt"))
+    table = X.read_trees(spark, f"{saved.path}/model", model.treeWeights, raw.width())
+    got = X.partial_dependence(table, raw, train, {"x1": [-1.0, 0.5], "x2": [0.0], "k": [3.0]}).collect()
+    assert len(got) == 7
+    mean = lambda df: MD.score(model, df, raw).agg(F.avg("score")).first()[0]
+    for r in got:
+        value = r.category if r.feature == "c" else r.numeric_value
+        assert r.average_score == pytest.approx(mean(train.withColumn(r.feature, F.lit(value))), abs=1e-9)
+        assert r.average_score - r.score_change == pytest.approx(mean(train), abs=1e-9)
+
+
 def test_a_feature_with_very_many_values(spark):
     rows = spark.range(100_000).select(
         F.col("id").cast("string").alias("employee_id"), F.concat(F.lit("v"), "id").alias("c"), (F.col("id") % 7).alias("x"),
