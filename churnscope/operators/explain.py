@@ -52,6 +52,7 @@ class Leaf:
     features: list[int]          # distinct features on the path
     z: list[float]               # cover-ratio product per feature
     conditions: list[list[tuple[float, bool]]]  # per feature: (threshold, goes_left)
+    tree: int = 0                # place of its tree in the ensemble
 
 
 @dataclass
@@ -102,7 +103,7 @@ def read_trees(spark: SparkSession, model_path: str, tree_weights: Sequence[floa
                     per[feat] = (z * ratio, conds + [(thr, left)])
                 feats = sorted(per)
                 v = weight * float(node.prediction)
-                leaves.append(Leaf(v, feats, [per[f][0] for f in feats], [per[f][1] for f in feats]))
+                leaves.append(Leaf(v, feats, [per[f][0] for f in feats], [per[f][1] for f in feats], tid))
                 base += v * float(node.impurityStats[0]) / root_cover
                 return
             if node.numCategories is not None and node.numCategories > 0:
@@ -247,6 +248,31 @@ def local_explanations(examples: DataFrame, rolled: DataFrame, top_n: int = 5) -
     )
 
 
+def scores_by_size(table: TreeTable, spec: FeatureSpec, rows: DataFrame, sizes: Sequence[int], label: str = "label") -> DataFrame:
+    """Score every row with the first trees of an ensemble only, for each number of trees in ``sizes``.
+
+    Boosting without subsampling adds trees one by one, so these are the scores of the smaller models.
+    """
+    ship_package(rows.sparkSession)
+    slots, narrow = table.used(), table.narrowed()
+
+    def each(batches):
+        for pdf in batches:
+            if len(pdf):
+                x = np.vstack(pdf["_x"].to_numpy()).astype(np.float64)
+                sums = np.zeros((len(x), len(sizes)), np.int64)
+                for leaf in narrow.leaves:
+                    met = [_satisfied(x, f, c) for f, c in zip(leaf.features, leaf.conditions)]
+                    reached = np.logical_and.reduce([np.ones(len(x), bool), *met])
+                    sums += np.outer(reached * round(leaf.value * UNIT), [leaf.tree < size for size in sizes])
+                yield pd.DataFrame({"label": pdf["label"], "scores": list(1 / (1 + np.exp(-sums / UNIT)))})
+
+    encoded = with_slots(rows, spec, "_x", slots).select(F.col(label).cast("long").alias("label"), "_x")
+    scored = encoded.mapInPandas(each, "label long, scores array<double>")
+    counts = F.array(*[F.lit(s) for s in sizes])
+    return scored.select("label", F.inline(F.arrays_zip(counts.alias("tree_count"), F.col("scores").alias("score"))))
+
+
 UNIT = 2.0**40  # leaf values are summed as whole multiples of 1 / UNIT, so equal leaves give equal scores
 
 

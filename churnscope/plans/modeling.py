@@ -345,6 +345,61 @@ def walk_forward_evaluation(
     return found
 
 
+def tune_boosted_model(
+    spark: SparkSession,
+    base_dir: str,
+    depths: Sequence[int] = (2, 3, 4),
+    sizes: Sequence[int] = (50, 100, 200),
+    quarters: Sequence[dt.date] = QUARTERS[:2],
+    maturity_days: int = 90,
+    parallel: int = 3,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Depth and number of trees of the boosted model, ranked by trials in time order within the training rows.
+
+    Each trial fits on what was known at a quarter's start and tests on that quarter.  One fit for
+    each depth serves all numbers of trees.  The best candidate is fitted again on all training rows
+    and saved as ``saved_model`` in ``out_dir``, which also gets the ``candidates`` and a
+    ``run_record`` with the chosen parameters and the model's digest.
+    """
+    m = Modeling(spark, base_dir)
+    numeric, categorical = m.kinds()
+    out = Outputs(spark, out_dir, "tuned-model")
+    date, rows = F.col(ROLES.date), m.train()
+
+    def tried(trial: tuple[int, int]) -> list[tuple]:
+        quarter, depth = quarters[trial[0]], depths[trial[1]]
+        train = rows.filter(date <= F.lit(quarter - dt.timedelta(days=maturity_days)))
+        test = rows.filter((date >= F.lit(quarter)) & (date < F.add_months(F.lit(quarter), 3)))
+        spec = FT.fit_features(train, numeric, categorical).unscaled()
+        model = MD.fit_boosting(train, spec, trees=max(sizes), max_depth=depth)
+        saved = MD.save_model(spark, model, spec, MD.BOOSTING, new_job_dir(spark, "trial-model"))
+        table = X.read_trees(spark, f"{saved.path}/model", model.treeWeights, spec.width())
+        found = M.ranking_metrics(X.scores_by_size(table, spec, test, sizes), ["tree_count"]).collect()
+        return [(depth, r.tree_count, r.positive_count + r.negative_count, r.positive_count, r.pr_auc) for r in found]
+
+    trials = [(q, d) for q in range(len(quarters)) for d in range(len(depths))]
+    with ThreadPool(parallel) as pool:
+        found = [row for part in pool.map(inheritable_thread_target(spark)(tried), trials) for row in part]
+    table = spark.createDataFrame(found, "max_depth bigint, tree_count bigint, rows bigint, positives bigint, pr_auc double")
+    mean = F.when(F.count("pr_auc") == len(quarters), F.avg("pr_auc"))
+    per = table.groupBy("max_depth", "tree_count").agg(
+        F.sum("rows").alias("test_count"), F.sum("positives").alias("positive_count"), mean.alias("mean_pr_auc"))
+    # one row for each candidate
+    best = Window.partitionBy(F.lit(1)).orderBy(F.desc_nulls_last("mean_pr_auc"), "tree_count", "max_depth")
+    ranked = out.write("candidates", per.select(
+        F.row_number().over(best).cast("long").alias("rank"), "max_depth", "tree_count", "test_count", "positive_count", "mean_pr_auc"))
+    pick = ranked.filter("rank = 1").first()
+    if pick is not None:
+        spec = m.spec().unscaled()
+        model = MD.fit_boosting(rows, spec, trees=pick.tree_count, max_depth=pick.max_depth)
+        saved = MD.save_model(spark, model, spec, MD.BOOSTING, f"{out.folder}/saved_model")
+        record = [(MD.BOOSTING, saved.path, saved.sha256, pick.max_depth, pick.tree_count, pick.mean_pr_auc, True)]
+        out.write("run_record", spark.createDataFrame(record, "model_name string, model_path string, model_sha256 string, "
+                  "max_depth bigint, tree_count bigint, mean_pr_auc double, hyperparameter_tuning_performed boolean"), "json")
+    return ranked
+
+
 def model_score_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact score percentiles of each freshly fitted model on the same validation rows."""
     m = Modeling(spark, base_dir)

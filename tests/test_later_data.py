@@ -11,12 +11,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from churnscope.operators import models as MD
 from churnscope.operators.approx import approx_roc_auc
 from churnscope.operators.bootstrap import METRICS, confidence_intervals
 from churnscope.operators.drift import drift
 from churnscope.operators.metrics import ranking_metrics
 from churnscope.operators.recalibration import correct, fit_correction, pooled
 from churnscope.plans import modeling, scoring
+from churnscope.sources.results import Outputs
 
 
 def _plain_correction(rows: list[tuple[float, int]]) -> dict[float, float]:
@@ -142,6 +144,16 @@ def test_stale_scores_follow_their_data(spark, sf0001, tmp_path):
     assert got == {"a": (2, "changed", ["age"]), "b": (3, "not_loaded", []), "c": (4, "current", []), "d": (5, "unknown", [])}
 
 
+def test_tuning_saves_the_best_candidate(spark, sf0001, tmp_path):
+    ranked = modeling.tune_boosted_model(spark, sf0001, depths=(1, 2), sizes=(2, 5), out_dir=str(tmp_path)).orderBy("rank").collect()
+    assert [r["rank"] for r in ranked] == [1, 2, 3, 4]
+    assert [r.mean_pr_auc for r in ranked] == sorted((r.mean_pr_auc for r in ranked), reverse=True)
+    record = Outputs(spark, str(tmp_path)).read()["run_record"].first()
+    assert (record.max_depth, record.tree_count) == (ranked[0].max_depth, ranked[0].tree_count)
+    model, _ = MD.load_model(spark, MD.SavedModel(record.model_path, record.model_name, record.model_sha256))
+    assert model.getNumTrees == record.tree_count and record.hyperparameter_tuning_performed
+
+
 def test_walk_forward_ignores_rows_after_its_quarters(spark, sf0001, tmp_path):
     for name in ["feature_policy", "column_catalog"]:
         spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")

@@ -173,6 +173,18 @@ def test_partial_dependence_equals_setting_the_value(spark, train, spec, tmp_pat
         assert r.average_score - r.score_change == pytest.approx(mean(train), abs=1e-9)
 
 
+def test_first_trees_score_like_a_smaller_model(spark, train, spec, tmp_path):
+    raw = spec.unscaled()
+    model = MD.fit_boosting(train, raw, trees=6, max_depth=3)
+    saved = MD.save_model(spark, model, raw, MD.BOOSTING, str(tmp_path / "gbt"))
+    table = X.read_trees(spark, f"{saved.path}/model", model.treeWeights, raw.width())
+    got = X.scores_by_size(table, raw, train, [2, 6])
+    for size in (2, 6):
+        smaller = MD.score(MD.fit_boosting(train, raw, trees=size, max_depth=3), train, raw)
+        wanted = sorted(r.score for r in smaller.collect())
+        assert sorted(r.score for r in got.filter(F.col("tree_count") == size).collect()) == pytest.approx(wanted, abs=1e-9)
+
+
 def test_a_feature_with_very_many_values(spark):
     rows = spark.range(100_000).select(
         F.col("id").cast("string").alias("employee_id"), F.concat(F.lit("v"), "id").alias("c"), (F.col("id") % 7).alias("x"),
