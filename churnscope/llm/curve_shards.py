@@ -106,5 +106,8 @@ def hilbert_shards(df: DataFrame, columns: list[str], id_col: str, shards: int,
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder per shard, rows in slot order."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write one folder per shard; each file holds a run of slots in order.
+
+    The rows lie along the curve already, so tasks write their own part of a shard, however large it is.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

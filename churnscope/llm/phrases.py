@@ -122,7 +122,8 @@ def _merge(runs: DataFrame, least: int) -> DataFrame:
         columns = [np.concatenate(([0], w[often].view(np.int64))) for w in words]
         total = np.concatenate(([counts[single].sum()], total[total >= least]))
         texts = [None, *(t and t.decode() for t in text[often])]
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(total)), *map(pa.array, columns), pa.array(total), pa.array(texts, pa.string())], names)
+        columns = [pa.array([lang] * len(total)), *map(pa.array, columns), pa.array(total), pa.array(texts, pa.string())]
+        return pa.RecordBatch.from_arrays(columns, names)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (tuple(c[i].as_py() for c in b.columns) for b in batches for i in range(b.num_rows))

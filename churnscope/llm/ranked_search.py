@@ -56,7 +56,8 @@ def _query_terms(items: DataFrame, item_col: str, text_col: str) -> DataFrame:
             for item, text in zip(batch.column(0), batch.column(1)):
                 for part in _terms(text.as_py()):
                     terms = list(set(part))
-                    yield pa.RecordBatch.from_arrays([pa.array([item.as_py()] * len(terms), item.type), pa.array(terms, pa.binary())], ["item", "term"])
+                    columns = [pa.array([item.as_py()] * len(terms), item.type), pa.array(terms, pa.binary())]
+                    yield pa.RecordBatch.from_arrays(columns, ["item", "term"])
 
     return rows.mapInArrow(each, f"item {rows.schema['item'].dataType.simpleString()}, term binary").distinct()
 
@@ -169,7 +170,8 @@ def _search(counted: DataFrame, queries: list[tuple[np.ndarray, np.ndarray]], te
                     found[q] = _best(np.concatenate((score, exact[good])), np.concatenate((best, ids[docs[good]])), top)
                 weight[asked] = 0
         for q, (score, best) in enumerate(found):
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(best), q, np.int32)), pa.array(best), pa.array(score)], ["query", "doc_id", "score"])
+            columns = [pa.array(np.full(len(best), q, np.int32)), pa.array(best), pa.array(score)]
+            yield pa.RecordBatch.from_arrays(columns, ["query", "doc_id", "score"])
 
     return counted.mapInArrow(each, "query int, doc_id long, score long")
 
@@ -217,7 +219,8 @@ def _search_group(docs: DataFrame, asked: DataFrame, top: int, id_col: str, text
     number = {t: i for i, t in enumerate(terms)}
     places = [np.array([number[bytes(t)] for t in r["terms"]], np.int64) for r in rows]
     found = _search(counted.where("doc_id is not null"), [(p, weight[p]) for p in places], len(terms), (texts, length), top)
-    names = spark.createDataFrame([(q, r["item"]) for q, r in enumerate(rows)], f"query int, item {asked.schema['item'].dataType.simpleString()}")
+    kind = asked.schema["item"].dataType.simpleString()
+    names = spark.createDataFrame([(q, r["item"]) for q, r in enumerate(rows)], f"query int, item {kind}")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
     best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return best.join(names, "query").select("item", "rank", "doc_id", "score")

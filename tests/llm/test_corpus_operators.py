@@ -9,7 +9,7 @@ import pytest
 
 from churnscope.llm import contamination, similar_sets
 from churnscope.llm.contamination import find_contamination, split_items
-from churnscope.llm.curve_shards import hilbert_index, hilbert_shards
+from churnscope.llm.curve_shards import hilbert_index, hilbert_shards, write_shards
 from churnscope.llm.repeated_passages import LENGTH, remove_repeats
 from churnscope.llm.similar_sets import similar_groups
 from corpus_pipeline import one_of_each_group, without_benchmarks
@@ -107,7 +107,8 @@ def test_a_clean_text_outlives_a_leaking_one_with_its_id(spark, tmp_path):
 
 def test_long_texts_are_searched_in_parts(spark, monkeypatch):
     words = [f"w{i}" for i in range(3000)]
-    items = spark.createDataFrame([(i, " ".join(words[50 * i : 50 * i + 20]), words[50 * i + 20]) for i in range(60)], "item_id long, question string, answer string")
+    parts = [(i, " ".join(words[50 * i : 50 * i + 20]), words[50 * i + 20]) for i in range(60)]
+    items = spark.createDataFrame(parts, "item_id long, question string, answer string")
     docs = _table(spark, {7: " ".join(words)})
     whole = sorted(map(tuple, find_contamination(docs, items).collect()))
     assert len(whole) == 60
@@ -174,6 +175,14 @@ def test_shards(spark):
     assert hilbert_shards(df.limit(0), ["source", "size"], "id", 8).count() == 0
 
 
+def test_written_shards_hold_their_rows(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id", "id % 7 as size")
+    sharded = hilbert_shards(rows, ["size"], "id", 4)
+    write_shards(sharded, f"{tmp_path}/shards")
+    back = spark.read.parquet(f"{tmp_path}/shards").select(sharded.columns)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, sharded.collect()))
+
+
 def test_shards_keep_columns_of_any_name(spark):
     names = ["id", "gray", "turned", "flip", "_part", "row", "_cell0", "a.b"]
     df = spark.createDataFrame([tuple(range(i, i + 8)) for i in range(20)], names)

@@ -152,7 +152,8 @@ def test_quality_scores_of_odd_tables(spark):
     bad = [(100 + i, f"#$% <{i}> | & " * 9, "en", *["x"] * 5) for i in range(60)]
     odd = [(200, None, None, *["x"] * 5), (201, "", None, *["x"] * 5), (201, "", None, *["x"] * 5), (None, "a", None, *["x"] * 5)]
     docs = spark.createDataFrame(good + bad + odd, DOCS)
-    labels = spark.createDataFrame([(i, int(i < 100), 0) for i in [*range(40), *range(100, 140)]] + [(5, None, 0), (None, 1, 0)], "doc_id long, quality int, toxic int")
+    known = [(i, int(i < 100), 0) for i in [*range(40), *range(100, 140)]] + [(5, None, 0), (None, 1, 0)]
+    labels = spark.createDataFrame(known, "doc_id long, quality int, toxic int")
     model = fit_quality(docs, labels)
     rows = score_quality(docs, model).collect()
     assert len(rows) == len(good + bad + odd) and all(0 <= r["quality_score"] <= 1 for r in rows)
