@@ -423,7 +423,8 @@ def partial_dependence(table: TreeTable, spec: FeatureSpec, rows: DataFrame, cut
     tried = tried.withColumn("category", F.lit(None).cast("string"))
     if any(spec.sizes.values()):
         words = read_vocabulary(spark, spec.vocabulary)
-        words = words.join(spark.createDataFrame(seen, "feature string, category_index bigint, own int"), ["feature", "category_index"], "left")
+        asked = spark.createDataFrame(seen, "feature string, category_index bigint, own int")
+        words = words.join(asked, ["feature", "category_index"], "left")
         words = words.join(spark.createDataFrame(unseen, "feature string, other int"), "feature", "left")
         tried = tried.unionByName(words.select(
             "feature", (F.col("category_index") + 1).alias("position"), F.lit(None).cast("double").alias("numeric_value"),

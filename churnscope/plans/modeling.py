@@ -192,9 +192,10 @@ def logistic_model(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Modeling(spark, base_dir)
     f = m.fitted(MD.LOGISTIC)
     weights = [(i, float(c)) for i, c in enumerate(f.model.coefficients.toArray())]
-    slots = FT.lineage(spark, f.spec).join(spark.createDataFrame(weights, "position bigint, coefficient double"), "position")
-    intercept = spark.createDataFrame([(-1, "intercept", float(f.model.intercept))], "position bigint, encoded_name string, coefficient double")
-    return intercept.unionByName(slots.drop("source_feature"))
+    weights = spark.createDataFrame(weights, "position bigint, coefficient double")
+    slots = FT.lineage(spark, f.spec).drop("source_feature").join(weights, "position")
+    intercept = [(-1, "intercept", float(f.model.intercept))]
+    return spark.createDataFrame(intercept, slots.schema).unionByName(slots)
 
 
 def _non_train_scores(m: Modeling, kind: str, splits: list[str] | None = None) -> DataFrame:

@@ -61,7 +61,10 @@ def test_holdout_reports_refused_runs_and_reloads(spark, sf0001, tmp_path):
 
 
 def test_outputs_keep_types_nulls_and_blanks(spark, tmp_path):
-    df = spark.sql("select ' a ' as s, cast(null as long) as n, date'2026-01-02' as d, true as b, 0.1D as x union all select 'b,\"', 1, null, null, null")
+    df = spark.sql("""
+        select ' a ' as s, cast(null as long) as n, date'2026-01-02' as d, true as b, 0.1D as x
+        union all select 'b,"', 1, null, null, null
+    """)
     out = Outputs(spark, str(tmp_path))
     for fmt in ("csv", "json", "parquet"):
         assert sorted(out.write(fmt, df, fmt).collect(), key=str) == sorted(df.collect(), key=str)

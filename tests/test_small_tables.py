@@ -64,7 +64,8 @@ def test_examples_to_explain(spark):
 def test_extreme_and_ranked_subgroups(spark):
     groups = [("x", 0.5, 0.1), (None, 0.5, None), ("y", 0.9, 0.3), ("z", 0.0, 0.3)]
     df = spark.createDataFrame([(1, "team", v, 60, r, f) for v, r, f in groups],
-                               "run_id long, group_column string, group_value string, record_count long, recall double, false_positive_rate double")
+                               "run_id long, group_column string, group_value string, record_count long, "
+                               "recall double, false_positive_rate double")
     found = {(r.extreme_type, r.extreme_rank): r.group_value for r in SL.subgroup_extremes(df).collect()}
     assert [found["highest_recall", k] for k in (1, 2, 3)] == ["y", "x", None]
     assert [found["lowest_recall", k] for k in (1, 2, 3)] == ["z", "x", None]
@@ -79,6 +80,7 @@ def test_summary_and_local_contributions(spark):
     summary = [tuple(r) for r in X.shap_summary(rolled).orderBy("rank").collect()]
     assert summary == [(1, "p", 2.0, 1.0, pytest.approx(2 / 3)), (2, "q", 1.0, -1.0, pytest.approx(1 / 3)), (3, "r", 0.0, 0.0, 0.0)]
     example = spark.createDataFrame([("HIGHEST_RISK", 1, "b", 1, 0.7)],
-                                    "example_type string, example_rank long, employee_id string, actual_target long, predicted_probability double")
+                                    "example_type string, example_rank long, employee_id string, "
+                                    "actual_target long, predicted_probability double")
     local = X.local_explanations(example, rolled, 2).orderBy("local_rank").collect()
     assert [(r.feature, r.shap_value, r.direction) for r in local] == [("p", -1.0, "decreases_risk"), ("q", -1.0, "decreases_risk")]
