@@ -9,6 +9,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from churnscope.operators import explain as X
@@ -197,6 +198,30 @@ def test_a_feature_with_very_many_values(spark):
     assert FT.with_slots(rows, spec, "f", [0, 5, 100_000]).select(F.sum(F.col("f")[2])).first()[0] == 1.0
 
 
+def test_boosted_trees_are_those_of_mllib(train, spec):
+    raw = spec.unscaled()
+    rows = MD.with_vector(train, raw).withColumn("label", F.col("label").cast("double"))
+    mllib = GBTClassifier(featuresCol=MD.FEATURES, maxIter=12, maxDepth=3, stepSize=0.1, seed=42).fit(rows)
+    got, wanted = (
+        [r.score for r in MD.score(m, train, raw).orderBy("employee_id").collect()]
+        for m in (MD.fit_boosting(train, raw, trees=12), mllib)
+    )
+    assert got == pytest.approx(wanted, abs=1e-9)
+
+
+def test_boosting_with_very_many_categories(spark):
+    # made up: one number per row for each of 50,001 indicators would take 20 GB
+    rows = spark.range(100_000).select(
+        F.col("id").cast("string").alias("employee_id"), F.concat(F.lit("v"), F.greatest(F.col("id") - 50_000, F.lit(0))).alias("c"),
+        (F.col("id") % 7).cast("double").alias("x"), (F.col("id") <= 50_000).cast("long").alias("label"),
+    )
+    spec = FT.fit_features(rows, ["x"], ["c"]).unscaled()
+    model = MD.fit_boosting(rows, spec, trees=2, max_depth=2)
+    scores = MD.score(model, rows, spec).groupBy("label").agg(F.min("score").alias("low"), F.max("score").alias("high"))
+    low, high = (scores.filter(F.col("label") == y).first() for y in (0, 1))
+    assert low.high < 0.2 and high.low > 0.8
+
+
 def test_deep_forest_separates_what_a_shallow_one_cannot(spark):
     # made up: labels that alternate along one number need many cuts
     rows = spark.createDataFrame([(f"E{i:03d}", float(i), i // 16 % 2) for i in range(256)], "employee_id string, x double, label long")
