@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnscope.plans import modeling, scoring
 from churnscope.plans.inputs import Inputs
+from churnscope.session import shared_dir
 
 
 def _plan(df, capsys) -> str:
@@ -31,6 +34,17 @@ def test_selection_scans_only_its_runs(spark, sf0001, capsys):
     assert re.search(r"PushedFilters: .*In\(run_id", plan)
 
 
+@pytest.mark.parametrize("job", [modeling.impute_median])
+def test_fill_values_need_no_copy_of_the_rows(spark, sf0001, tmp_path, job):
+    for name in ["employee_snapshots", "feature_policy", "column_catalog"]:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    shared = shared_dir(spark).removeprefix("file:")
+    os.makedirs(shared, exist_ok=True)
+    before = set(os.listdir(shared))
+    assert job(spark, str(tmp_path)).count() > 0
+    assert not [name for name in set(os.listdir(shared)) - before if name.startswith("labelled-snapshots")]
+
+
 def test_statistics_follow_new_deliveries(spark, sf0001, tmp_path):
     for name in ["employee_snapshots", "feature_policy", "column_catalog"]:
         spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
