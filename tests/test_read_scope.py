@@ -34,7 +34,7 @@ def test_selection_scans_only_its_runs(spark, sf0001, capsys):
     assert re.search(r"PushedFilters: .*In\(run_id", plan)
 
 
-@pytest.mark.parametrize("job", [modeling.impute_median])
+@pytest.mark.parametrize("job", [modeling.impute_median, modeling.impute_mode])
 def test_fill_values_need_no_copy_of_the_rows(spark, sf0001, tmp_path, job):
     for name in ["employee_snapshots", "feature_policy", "column_catalog"]:
         spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
