@@ -20,7 +20,7 @@ Every comparison that counts is made on whole sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,7 @@ PERCENT = 75
 COMMON_SAMPLE = 16  # one in so many documents is read to find common shingles
 COMMON_LEAST = 4  # documents of that sample that must share one
 COMMON_MOST = 200_000  # bound on the list that goes to all executors
+LEAST_KEYS = 16  # of a document's keys, to tell where a pair has been met before
 
 
 def shingles(text: str | bytes | None, words: int = WORDS) -> np.ndarray:
@@ -163,24 +164,48 @@ def nearest_pairs(pairs: Iterator[tuple[int, np.ndarray, np.ndarray]], size: int
         yield i, partner[i : i + 1], least[i : i + 1]
 
 
-def _likely_within_keys(percent: int, nearest: bool):
-    """Compares the documents of each key in memory, so that only likely pairs leave the task."""
+def nearest_partners(key: np.ndarray, size: np.ndarray, doc: np.ndarray, part: np.ndarray, parities: list, percent: int) -> list[np.ndarray]:
+    """Pairs of one key: each document with its most similar partner in another group."""
+    pairs = list(nearest_pairs(likely_pairs(size, parities, part, percent), len(size)))
+    i, j = (np.array([int(x) for x in side], np.int64) for side in ([p[0] for p in pairs], [p[1][0] for p in pairs]))
+    return [np.minimum(doc[i], doc[j]), np.maximum(doc[i], doc[j])]
+
+
+def partnered(key: np.ndarray, size: np.ndarray, doc: np.ndarray, part: np.ndarray, parities: list, percent: int) -> list[np.ndarray]:
+    """The documents of one key that may be similar to one in another group."""
+    found = np.zeros(len(doc), bool)
+    for i, j, _ in likely_pairs(size, parities, part, percent):
+        found[i] = found[j] = True
+    return [doc[found]]
+
+
+def new_partners(
+    key: np.ndarray, size: np.ndarray, doc: np.ndarray, part: np.ndarray, parities: list, least: list, percent: int
+) -> list[np.ndarray]:
+    """All pairs of one key that may be similar, but for those that an earlier key is known to hold.
+
+    ``least`` has some of each document's smallest keys.  The smallest key of a pair always returns it.
+    """
+    earlier = [{k for k in keys if k < key[0]} for keys in least]
+    pairs = [(i, j) for i, js, _ in likely_pairs(size, parities, part, percent) for j in js.tolist() if earlier[i].isdisjoint(earlier[j])]
+    i, j = np.array(pairs, np.int64).reshape(-1, 2).T
+    return [np.minimum(doc[i], doc[j]), np.maximum(doc[i], doc[j])]
+
+
+def _within_keys(compare: Callable[..., list[np.ndarray]], names: list[str], percent: int):
+    """Compares the documents of each key in memory, so that only what ``compare`` finds leaves the task."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
         def out(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            key, size, doc, part = (table.column(i).to_numpy() for i in range(4))
-            parity_ = table.column(4).to_pylist()
+            columns = [table.column(i).to_numpy() for i in range(4)] + [c.to_pylist() for c in table.columns[4:]]
+            key = columns[0]
             edge = np.concatenate(([0], np.flatnonzero(key[1:] != key[:-1]) + 1, [len(key)]))
             for a, b in zip(edge[:-1].tolist(), edge[1:].tolist()):
-                likely = likely_pairs(size[a:b], parity_[a:b], part[a:b], percent)
-                pairs = [(doc[a + i], doc[a + j]) for i, j, _ in (nearest_pairs(likely, b - a) if nearest else likely)]
-                if pairs:
-                    left = np.concatenate([np.full(len(y), x) for x, y in pairs])
-                    right = np.concatenate([y for _, y in pairs])
-                    ends = [pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))]
-                    yield pa.RecordBatch.from_arrays(ends, ["a", "b"])
+                found = compare(*(c[a:b] for c in columns), percent)
+                if len(found[0]):
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names)
 
         for batch in batches:
             held.append(batch)
@@ -243,8 +268,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, pe
     return found.mapInArrow(each, "a long, b long")
 
 
-def _still_apart(shared: DataFrame, groups: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The documents of each key that lie in different groups, side by side and in order of size."""
+def _still_apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents of each key that lie in different groups."""
     same = Window.partitionBy("key")
     lone = shared.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
     lone = lone.select("key", "doc", F.coalesce("component", "doc").alias("part"))
@@ -252,11 +277,28 @@ def _still_apart(shared: DataFrame, groups: DataFrame, sizes: DataFrame) -> Data
     apart = store(apart.select("key", "doc", "part"), "apart")
     # Keys with the same documents say the same.
     sets = apart.groupBy("key").agg(F.sum(F.xxhash64("doc").cast("decimal(38,0)")).alias("s"), F.count("*").alias("n"))
-    apart = apart.join(sets.groupBy("s", "n").agg(F.min("key").alias("key")).select("key"), "key")
-    rows = apart.join(sizes.select("doc", "n_shingles", "parity"), "doc").select("key", "n_shingles", "doc", "part", "parity")
+    return apart.join(sets.groupBy("s", "n").agg(F.min("key").alias("key")).select("key"), "key")
+
+
+def _side_by_side(apart: DataFrame, sizes: DataFrame, *more: str) -> DataFrame:
+    """The documents of each key in order of size, with their parities."""
+    rows = apart.join(sizes.select("doc", "n_shingles", "parity"), "doc").select("key", "n_shingles", "doc", "part", "parity", *more)
     return rows.repartition("key").sortWithinPartitions("key", "n_shingles")
 
 
+def _all_partners(apart: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """All pairs in different groups that may be similar.
+
+    Copies of one text share most of their keys.  So only documents leave the first comparison, and
+    the few that have a partner then tell under which key each pair is new.
+    """
+    near = _side_by_side(apart, sizes).mapInArrow(_within_keys(partnered, ["doc"], percent), "doc long").distinct()
+    apart = store(apart.join(store(near, "partnered"), "doc", "left_semi"), "apart")
+    least = apart.groupBy("doc").agg(F.slice(F.sort_array(F.collect_set("key")), 1, LEAST_KEYS).alias("least"))
+    rows = _side_by_side(apart.join(least, "doc"), sizes, "least")
+    return rows.mapInArrow(_within_keys(new_partners, ["a", "b"], percent), "a long, b long")
+
+
 def similar_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -320,9 +362,12 @@ def similar_groups(
 
     checked = stars
     for nearest in (True, False):
-        rows = _still_apart(shared, groups, sizes)
-        found = rows.mapInArrow(_likely_within_keys(percent, nearest), "a long, b long").distinct()
-        found = store(found.join(checked, ["a", "b"], "left_anti"), "pairs")
+        apart = _still_apart(shared, groups)
+        if nearest:
+            found = _side_by_side(apart, sizes).mapInArrow(_within_keys(nearest_partners, ["a", "b"], percent), "a long, b long")
+        else:
+            found = _all_partners(apart, sizes, percent)
+        found = store(found.distinct().join(checked, ["a", "b"], "left_anti"), "pairs")
         more = store(_verified(found, sizes, docs, words, percent), "links")
         checked = checked.union(found)
         if not more.isEmpty():

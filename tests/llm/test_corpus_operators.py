@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
 from churnscope.llm import contamination, similar_sets
@@ -89,6 +90,16 @@ def test_pairs_grow_with_the_copies(spark, monkeypatch):
     assert many < 3 * few and many < 12 * 3 * 120
 
 
+def test_a_pair_leaves_the_comparison_once(spark):
+    """However many keys two documents share."""
+    tokens = np.arange(200, dtype=np.uint64)
+    docs = [(i, len(tokens), similar_sets.parity(tokens)) for i in range(4)]
+    sizes = spark.createDataFrame(docs, "doc long, n_shingles long, parity binary")
+    apart = spark.createDataFrame([(key, i, i) for key in range(-25, 25) for i in range(4)], "key long, doc long, part long")
+    found = similar_sets._all_partners(apart, sizes, 75).collect()
+    assert sorted((r.a, r.b) for r in found) == list(combinations(range(4), 2))
+
+
 def test_texts_that_share_an_id_stay(spark):
     words = {k: " ".join(f"{k}{i}" for i in range(30)) for k in "abc"}
     rows = [(1, words["a"]), (2, words["a"]), (2, words["b"]), (2, words["b"]), (2, words["c"]), (None, words["a"])]
