@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.operators.ordering import running_totals
+from churnscope.session import new_job_dir
 
 LEAST_SHARE = 0.0001  # smaller shares count as this much
 MISSING, UNSEEN = "missing", "unseen"
@@ -34,8 +35,10 @@ def _bin(c: str, cuts: list[float] | None) -> Column:
     if cuts is None:
         return F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit(MISSING))
     value = F.col(c).cast("double")
-    above = sum(((value > cut).cast("int") for cut in cuts), F.lit(0))
-    return F.when(value.isNull() | F.isnan(value), F.lit(MISSING)).otherwise(above.cast("string"))
+    found = F.when(value.isNull() | F.isnan(value), F.lit(MISSING))
+    for i, cut in enumerate(cuts):
+        found = found.when(value <= cut, F.lit(str(i)))
+    return found.otherwise(F.lit(str(len(cuts))))
 
 
 def _moved(now: Column, then: Column) -> Column:
@@ -50,9 +53,16 @@ def drift(rows: DataFrame, train: Column, period: str, numeric: Sequence[str], c
     """
     cuts = tenths(rows.filter(train), numeric) if numeric else {}
     bins = {**{c: _bin(c, cuts.get(c, [])) for c in numeric}, **{c: _bin(c, None) for c in categorical}}
-    cells = F.array(*[F.struct(F.lit(c).alias("feature"), b.alias("bin")) for c, b in bins.items()])
-    counts = rows.select(train.alias("_train"), F.when(~train, F.col(period)).alias(period), F.inline(cells))
-    counts = counts.groupBy("_train", period, "feature", "bin").agg(F.count(F.lit(1)).alias("n"))
+    names = F.array(*[F.lit(c) for c in bins])
+    # what a row says is worked out before it becomes one row for each feature
+    binned = rows.select(train.alias("_train"), F.when(~train, F.col(period)).alias(period), F.array(*bins.values()).alias("_bins"))
+    cells = binned.select("_train", period, F.posexplode("_bins").alias("_at", "bin"))
+    counts = cells.groupBy("_train", period, "_at", "bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.select("_train", period, names[F.col("_at")].alias("feature"), "bin", "n")
+    # all that follows reads these few rows several times
+    path = new_job_dir(rows.sparkSession, "bin-counts")
+    counts.write.parquet(path)
+    counts = rows.sparkSession.read.schema(counts.schema).parquet(path)
 
     size = counts.filter("_train").groupBy("feature").agg(F.sum("n").alias("size"))
     then = counts.filter("_train").join(size, "feature").select("feature", "bin", (F.col("n") / F.col("size")).alias("then"))
