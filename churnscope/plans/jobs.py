@@ -70,7 +70,7 @@ def develop(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> D
     """
     out = Outputs(spark, out_dir, "development")
     m = MO.Modeling(spark, base_dir)
-    SP.check_split_summary(SP.split_summary(m.inp.current_with_split, ROLES.target))
+    SP.check_split_summary(SP.split_summary(m.current(), ROLES.target))
     scores, chosen = _selection(m, out)
     lock = chosen.select(
         F.lit(LOCK_STATUS).alias("status"),

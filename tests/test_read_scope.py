@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from churnscope.plans import modeling, scoring
+from churnscope.plans import modeling, scoring, slices
 from churnscope.plans.inputs import Inputs
 from churnscope.session import shared_dir
 
@@ -42,7 +42,15 @@ def test_fill_values_need_no_copy_of_the_rows(spark, sf0001, tmp_path, job):
     os.makedirs(shared, exist_ok=True)
     before = set(os.listdir(shared))
     assert job(spark, str(tmp_path)).count() > 0
-    assert not [name for name in set(os.listdir(shared)) - before if name.startswith("labelled-snapshots")]
+    assert not [name for name in set(os.listdir(shared)) - before if name.startswith(("labelled-snapshots", "current-snapshots"))]
+
+
+def test_model_jobs_share_one_copy_of_the_current_rows(spark, sf0001, tmp_path, capsys):
+    for name in ["employee_snapshots", "feature_policy", "column_catalog"]:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (modeling.prevalence_baseline, modeling.assemble_features):
+        plan = _plan(job(spark, str(tmp_path)), capsys)
+        assert "current-snapshots" in plan and "employee_snapshots" not in plan
 
 
 def test_statistics_follow_new_deliveries(spark, sf0001, tmp_path):
@@ -59,6 +67,18 @@ def test_statistics_follow_new_deliveries(spark, sf0001, tmp_path):
     assert before < 0.5 and after == 1.0
 
 
+def test_diagnostic_tables_share_one_copy_of_the_scored_rows(spark, sf0001, monkeypatch):
+    computed = []
+    scored = Inputs.scored
+    monkeypatch.setattr(Inputs, "scored", lambda self, *rest: computed.append(rest) or scored(self, *rest))
+    tables = []
+    write = slices.Outputs.write
+    monkeypatch.setattr(slices.Outputs, "write", lambda self, name, df, *rest: tables.append(df.inputFiles()) or write(self, name, df, *rest))
+    assert slices.diagnostic_chart_data(spark, sf0001).count() > 0
+    assert len(computed) == 1 and len(tables) == 4
+    assert not [f for files in tables for f in files if "employee_snapshots" in f or "prediction_log" in f]
+
+
 def test_appending_scores_twice_adds_them_once(spark, tmp_path):
     scores = spark.range(5).select(
         F.col("id").alias("prediction_id"), F.lit(7).cast("long").alias("run_id"),
