@@ -12,6 +12,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
+from churnscope.operators import boosting
 from churnscope.operators import explain as X
 from churnscope.operators import features as FT
 from churnscope.operators import models as MD
@@ -245,3 +246,20 @@ def test_medians_ignore_nan_and_null(spark):
     df = spark.createDataFrame([(1.0,), (float("nan"),), (None,), (4.0,), (3.0,), (2.0,)], "v double")
     got = FT.exact_medians(df, ["v"], buckets=5).first()
     assert got.median == 2.5
+
+
+def test_only_the_smaller_side_of_a_split_is_counted():
+    rng = np.random.default_rng(5)
+    columns = [rng.integers(0, 4, 1000).astype(np.uint8), rng.integers(0, 3, 1000).astype(np.uint8)]
+    block = boosting.Block(np.where(rng.random(1000) < 0.3, 1, -1).astype(np.int8), columns, np.zeros(1000))
+    tree = boosting.Tree(np.array([0, -1, -1]), np.array([0, 0, 0]), np.zeros((3, 3)), np.zeros(3))
+    root = boosting.level_sums([block], [], tree, 0, 2, [-4, 3], True, 1.0)
+    left = columns[0] == 0
+    tree.stats[:, 0] = [1000, left.sum(), 1000 - left.sum()]
+    part = boosting.level_sums([block], [], tree, 1, 2, [-4, 3], True, 1.0)
+    assert [p[0].sum() for p in part] == [left.sum()] * 2
+    for f, (p, whole) in enumerate(zip(part, root)):
+        both = boosting.both_sides(p, whole, tree.smaller_sides(1))
+        for node, rows in enumerate((left, ~left)):
+            assert both[0, node].tolist() == np.bincount(columns[f][rows], minlength=both.shape[2]).tolist()
+            assert both[1, node].tolist() == np.bincount(columns[f][rows], block.sign[rows], both.shape[2]).tolist()
