@@ -248,6 +248,30 @@ def test_medians_ignore_nan_and_null(spark):
     assert got.median == 2.5
 
 
+def _leaves(splits: int) -> X.TreeTable:
+    """A made-up ensemble of depth-2 trees over four slots."""
+    leaves = []
+    for t in range(splits):
+        a, b = t % 4, (t + 1) % 4
+        for i, (left, then) in enumerate([(True, True), (True, False), (False, True), (False, False)]):
+            leaves.append(X.Leaf(0.1 * (t + i - 3), [a, b], [0.3 if left else 0.7, 0.6 if then else 0.4], [[(t % 3, left)], [(1.0, then)]], t))
+    return X.TreeTable(leaves, 0.0, 4)
+
+
+def test_explanations_look_each_split_up_once():
+    table = _leaves(30)
+    assert len(table.groups) < 30 and all(len(g.splits) <= X.SPLITS for g in table.groups)
+    assert [leaf for g in table.groups for leaf in g.leaves] == table.leaves
+    x = np.random.default_rng(3).integers(0, 4, (50, 4)).astype(float)
+    phi = np.zeros((50, 4))
+    for leaf in table.leaves:
+        (a, b), (za, zb) = leaf.features, leaf.z
+        oa, ob = ((x[:, f] <= c[0][0]) == c[0][1] for f, c in zip(leaf.features, leaf.conditions))
+        phi[:, a] += leaf.value * (oa - za) * (ob + zb) / 2
+        phi[:, b] += leaf.value * (ob - zb) * (oa + za) / 2
+    assert np.allclose(X.shap_matrix(table, x), phi, atol=1e-12)
+
+
 def test_only_the_smaller_side_of_a_split_is_counted():
     rng = np.random.default_rng(5)
     columns = [rng.integers(0, 4, 1000).astype(np.uint8), rng.integers(0, 3, 1000).astype(np.uint8)]
