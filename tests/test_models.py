@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from churnscope.operators import boosting
 from churnscope.operators import explain as X
 from churnscope.operators import features as FT
+from churnscope.operators import forest
 from churnscope.operators import models as MD
 
 
@@ -235,6 +236,47 @@ def test_deep_forest_separates_what_a_shallow_one_cannot(spark):
     assert share(20) > share(2)
 
 
+def test_forest_is_the_same_however_rows_are_spread(spark, train, spec, monkeypatch, tmp_path):
+    raw = spec.unscaled()
+
+    def scores(rows, spec, model=None) -> list[float]:
+        model = model or MD.fit_forest(rows, spec, trees=5, max_depth=8)
+        return [r.score for r in MD.score(model, rows, spec).orderBy("employee_id").collect()]
+
+    model = MD.fit_forest(train, raw, trees=5, max_depth=8)
+    wanted = scores(train, raw, model)
+    assert scores(train.repartition(5), raw) == wanted
+    saved = MD.save_model(spark, model, raw, MD.FOREST, str(tmp_path / "forest"))
+    loaded, loaded_spec = MD.load_model(spark, saved)
+    assert scores(train, loaded_spec, loaded) == wanted
+    # with a single slot nothing is left to chance, so nodes that all blocks split together give the same trees
+    single = FT.fit_features(train, ["x1"], []).unscaled()
+    wanted = scores(train, single)
+    monkeypatch.setattr(forest, "LARGE", 40)
+    assert scores(train, single) == wanted
+    # with several slots the large nodes draw others, but the trees fit their rows as well
+    labels = [r.label for r in train.orderBy("employee_id").collect()]
+    assert np.mean((np.array(scores(train, raw)) > 0.5) == labels) > 0.8
+
+
+def test_forest_splits_where_impurity_drops_most():
+    rng = np.random.default_rng(2)
+    encoding = forest.Encoding([[0.5, 1.5, 2.5]], [3])
+    data = np.stack([rng.integers(0, 4, 300), rng.integers(0, 4, 300)], 1).astype(np.uint8)
+    times, label = rng.integers(1, 4, 300), ((data[:, 1] == 2) ^ (rng.random(300) < 0.1)).astype(int)
+
+    def cost(right: np.ndarray) -> float:
+        sides = [(times[s].sum(), (times * label)[s].sum()) for s in (right, ~right)]
+        return sum(p * (n - p) / n for n, p in sides)
+
+    ways = {(0, c): cost(data[:, 0] > c) for c in range(3)} | {(1, c): cost(data[:, 1] == c) for c in range(3)}
+    for seed in range(8):
+        slots = forest.picked(np.random.default_rng(seed), 1, 4)[0]
+        drawn = {w: c for w, c in ways.items() if (0 if w[0] == 0 else 1 + w[1]) in slots}
+        root = forest.grown(data, (2 * times + label).astype(np.uint8), encoding, 1, np.random.default_rng(seed))[0]
+        assert len(set(slots)) == 2 and (root["feature"], root["cut"]) == min(drawn, key=drawn.get)
+
+
 def test_unseen_category_encodes_to_zeros(spark, spec):
     df = spark.createDataFrame([("E9", 0.1, 0.2, "west", 0, 3.0)],
                                "employee_id string, x1 double, x2 double, c string, label long, k double")
