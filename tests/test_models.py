@@ -6,12 +6,16 @@ import itertools
 import math
 import os
 import random
+import time
+from multiprocessing.pool import ThreadPool
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
+from churnscope import session
 from churnscope.operators import boosting
 from churnscope.operators import explain as X
 from churnscope.operators import features as FT
@@ -329,3 +333,17 @@ def test_only_the_smaller_side_of_a_split_is_counted():
         for node, rows in enumerate((left, ~left)):
             assert both[0, node].tolist() == np.bincount(columns[f][rows], minlength=both.shape[2]).tolist()
             assert both[1, node].tolist() == np.bincount(columns[f][rows], block.sign[rows], both.shape[2]).tolist()
+
+
+def test_jobs_side_by_side_ship_the_package_once(monkeypatch):
+    added = []
+
+    def add(path: str) -> None:
+        time.sleep(0.05)
+        added.append(path)
+
+    application = SimpleNamespace(sparkContext=SimpleNamespace(applicationId="made-up", addPyFile=add))
+    monkeypatch.setattr(session, "_SHIPPED", set())
+    with ThreadPool(4) as pool:
+        pool.map(session.ship_package, [application] * 4)
+    assert len(added) == 1
